@@ -4,10 +4,17 @@ from __future__ import annotations
 
 import json
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The Arrow-batched helpers below run on executors; ship this module's code
+# with them so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # from_json options: JSON proper, not the single-quoted dialect Spark allows by default.
 STRICT_JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 

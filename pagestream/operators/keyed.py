@@ -66,10 +66,10 @@ def user_daily_counts(events: DataFrame, day: Column) -> DataFrame:
 
 def _ranked(stored: DataFrame, new: DataFrame, order: Column, cols: list[str]) -> DataFrame:
     """Stored rows (rank 0) and new events (rank 1, then arrival) in one frame."""
-    old = stored.select(*cols, F.struct(F.lit(0).alias("r"), F.lit(None).alias("s")).alias("_order"))
     fresh = new.select(*cols, F.struct(F.lit(1).alias("r"), order.alias("s")).alias("_order"))
-    # Align the arrival type of the stored side with that of the new side.
-    old = old.withColumn("_order", F.col("_order").cast(fresh.schema["_order"].dataType))
+    arrival_type = fresh.schema["_order"].dataType["s"].dataType
+    old = stored.select(*cols, F.struct(F.lit(0).alias("r"),
+                                        F.lit(None).cast(arrival_type).alias("s")).alias("_order"))
     return old.unionByName(fresh)
 
 

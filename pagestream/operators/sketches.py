@@ -13,10 +13,17 @@ hour is guaranteed to rank in its top 20.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The Arrow-batched helpers below run on executors; ship this module's code
+# with them so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 from pagestream.functions.timefn import floor_hour
 
 SUMMARY_SCHEMA = "time_start timestamp, user_id long, c long"

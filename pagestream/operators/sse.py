@@ -58,8 +58,8 @@ def frame_fields(framed: DataFrame) -> DataFrame:
     events, ids, data = values("event"), values("id"), values("data")
     return out.select(
         *[c for c in framed.columns if c != "lines"],
-        F.coalesce(F.element_at(events, -1), F.lit("message")).alias("event_type"),
-        F.element_at(ids, -1).alias("last_id"),
+        F.coalesce(F.try_element_at(events, F.lit(-1)), F.lit("message")).alias("event_type"),
+        F.try_element_at(ids, F.lit(-1)).alias("last_id"),
         F.when(F.size(data) > 0, F.array_join(data, "\n")).alias("data"))
 
 
