@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # The Arrow-batched helpers below run on executors; ship this module's code
 # with them so executors need not have the package installed.
@@ -53,7 +54,7 @@ def _json_kind(text) -> str | None:
     return "number"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def json_kind(values: pd.Series) -> pd.Series:
     """Kind of the single JSON value a text (or UTF-8 bytes) holds, else null.
 
