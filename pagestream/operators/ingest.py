@@ -23,8 +23,8 @@ _JSON_WHITESPACE = " \t\n\r"
 
 def is_json_object(text: Column) -> Column:
     """True when the text parses as JSON and its value is an object."""
-    return (F.ltrim(text, F.lit(_JSON_WHITESPACE)).startswith("{")
-            & F.try_parse_json(text).isNotNull())
+    return F.coalesce(F.ltrim(text, F.lit(_JSON_WHITESPACE)).startswith("{")
+                      & F.try_parse_json(text).isNotNull(), F.lit(False))
 
 
 def parse_raw(df: DataFrame, value: str = "value") -> DataFrame:
