@@ -27,6 +27,16 @@ def is_json_object(text: Column) -> Column:
                       & F.try_parse_json(text).isNotNull(), F.lit(False))
 
 
+def parsed_once(parsed: Column) -> Column:
+    """Wrap a parse so filters on its fields are not pushed beneath it.
+
+    Catalyst would otherwise copy the whole ``from_json`` into every pushed
+    predicate, parsing each message once per tested field.  A generator is a
+    barrier for that rewrite, so the message is parsed exactly once.
+    """
+    return F.explode(F.array(parsed))
+
+
 def parse_raw(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``event``: the message decoded with the nested raw event schema.
 
@@ -34,8 +44,8 @@ def parse_raw(df: DataFrame, value: str = "value") -> DataFrame:
     wrong JSON type is null and anything that is not a JSON object gives a
     struct of nulls.
     """
-    return df.withColumn(
-        "event", F.from_json(decode_utf8(F.col(value)), RAW_EVENT, STRICT_JSON_OPTIONS))
+    parsed = F.from_json(decode_utf8(F.col(value)), RAW_EVENT, STRICT_JSON_OPTIONS)
+    return df.select("*", parsed_once(parsed).alias("event"))
 
 
 def flatten_raw(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -74,13 +84,12 @@ def parse_clean(df: DataFrame, value: str = "value", keep: list[str] | None = No
     """Decode clean-topic JSON into the eight fields the loader reads.
 
     A JSON ``true`` in the bot flag reads as the text ``'true'``; strings are
-    kept as they are.  Keeps ``raw`` (the decoded text) and ``is_object``
-    for rejection reasons.
+    kept as they are.  Keeps ``raw`` (the decoded text) for rejection reasons.
     """
     text = decode_utf8(F.col(value))
     parsed = df.select(*(keep or []), text.alias("raw")).select(
-        "*", F.from_json("raw", CLEAN_EVENT_READ, STRICT_JSON_OPTIONS).alias("event"))
-    return parsed.select(*(keep or []), "raw", is_json_object(F.col("raw")).alias("is_object"),
+        "*", parsed_once(F.from_json("raw", CLEAN_EVENT_READ, STRICT_JSON_OPTIONS)).alias("event"))
+    return parsed.select(*(keep or []), "raw",
                          *[F.col("event")[f.name].alias(f.name) for f in CLEAN_EVENT_READ.fields])
 
 
@@ -106,19 +115,27 @@ def normalize(df: DataFrame) -> DataFrame:
     })
 
 
-def reject_reason(df: DataFrame) -> Column:
-    """First reason a parsed clean message is not loaded, null when accepted.
+def _reason(text: Column) -> Column:
+    """'bad_json', 'missing_field' or 'bad_time' for parsed fields, null when accepted.
 
-    Needs the columns made by ``parse_clean``.
+    A message whose required fields all parsed is a JSON object, so the
+    second, validating parse only runs for messages with a missing field.
     """
     missing = F.lit(False)
     for name in REQUIRED_FIELDS:
         missing = missing | F.col(name).isNull()
-    return (F.when(~F.col("is_object"), F.lit("bad_json"))
-            .when(missing, F.lit("missing_field"))
+    return (F.when(missing, F.when(is_json_object(text), F.lit("missing_field")).otherwise(F.lit("bad_json")))
             .when(parse_event_time(F.col("created_at")).isNull(), F.lit("bad_time")))
 
 
+def reject_reason(df: DataFrame) -> Column:
+    """First reason a parsed clean message is not loaded, null when accepted.
+
+    Needs the columns made by ``parse_clean``.
+    """
+    return _reason(F.col("raw"))
+
+
 def classify_clean(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parse clean messages and tag each with its rejection ``reason``."""
     parsed = parse_clean(df, keep=keep)
@@ -153,12 +170,6 @@ def raw_to_events(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def raw_rejects(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Raw messages that ``raw_to_events`` does not accept, with a reason."""
     flat = flatten_raw(parse_raw(df), keep + ["value"] if keep else ["value"])
-    missing = F.lit(False)
-    for name in REQUIRED_FIELDS:
-        missing = missing | F.col(name).isNull()
     text = decode_utf8(F.col("value"))
-    reason = (F.when(~is_json_object(text), F.lit("bad_json"))
-              .when(missing, F.lit("missing_field"))
-              .when(parse_event_time(F.col("created_at")).isNull(), F.lit("bad_time")))
-    return (flat.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return (flat.withColumn("reason", _reason(text)).where(F.col("reason").isNotNull())
             .select(*(keep or []), "reason", text.alias("raw")))

@@ -35,7 +35,9 @@ def log_hour_spine(log: DataFrame) -> DataFrame:
 
 def nest_by_hour(rows: DataFrame, entry: list[str], sort: list[Column], name: str) -> DataFrame:
     """Gather each hour's rows into one ordered list of ``entry`` records."""
-    keys = [c.alias(f"_k{i}") for i, c in enumerate(sort)]
+    keys = []
+    for i, c in enumerate(sort):  # nulls sort last
+        keys += [c.isNull().alias(f"_n{i}"), c.alias(f"_k{i}")]
     items = F.array_sort(F.collect_list(F.struct(*keys, F.struct(*entry).alias("e"))))
     return rows.groupBy("time_start").agg(F.transform(items, lambda x: x["e"]).alias(name))
 

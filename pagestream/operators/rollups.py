@@ -48,27 +48,26 @@ def trailing_hours(log: DataFrame, as_of, hours: int = 6, lag: int = 1) -> DataF
 
 def hourly_domain_counts(log: DataFrame) -> DataFrame:
     """Events per (hour, domain); bots and repeated rows count."""
-    return (with_hour(log).where(F.col("domain").isNotNull())
-            .groupBy("time_start", "domain").agg(F.count(F.lit(1)).alias("page_count")))
+    return (with_hour(log).groupBy("time_start", "domain")
+            .agg(F.count(F.lit(1)).alias("page_count")))
 
 
 def hourly_bot_counts(log: DataFrame) -> DataFrame:
     """Bot events per (hour, domain); domains without a bot event get no row."""
-    return (with_hour(log).where(F.col("user_is_bot") & F.col("domain").isNotNull())
+    return (with_hour(log).where(F.col("user_is_bot"))
             .groupBy("time_start", "domain").agg(F.count(F.lit(1)).alias("created_by_bots")))
 
 
 def bot_share(log: DataFrame) -> DataFrame:
     """All events, bot events and the bot share per (hour, domain)."""
     bots = F.sum(F.when(F.col("user_is_bot"), 1).otherwise(0)).cast("long")
-    return (with_hour(log).where(F.col("domain").isNotNull())
-            .groupBy("time_start", "domain")
+    return (with_hour(log).groupBy("time_start", "domain")
             .agg(F.count(F.lit(1)).alias("page_count"), bots.alias("created_by_bots"))
             .withColumn("bot_share", F.col("created_by_bots") / F.col("page_count")))
 
 
 def _named(log: DataFrame) -> DataFrame:
-    return with_hour(log).where(F.col("user_name").isNotNull() & F.col("user_id").isNotNull())
+    return with_hour(log).where(F.col("user_name").isNotNull())
 
 
 def titles_in_order(order: str = "id"):
@@ -81,6 +80,7 @@ def hourly_user_pages(log: DataFrame, order: str = "id") -> DataFrame:
     """Per (hour, user_id, user_name): event count and titles in arrival order.
 
     Rows without a name are left out; a renamed performer forms two groups.
+    A null user_id with a name forms a group of its own, like any key.
     """
     return (_named(log).groupBy("time_start", "user_id", "user_name")
             .agg(F.count(F.lit(1)).alias("page_count"), titles_in_order(order).alias("page_titles")))
@@ -89,24 +89,30 @@ def hourly_user_pages(log: DataFrame, order: str = "id") -> DataFrame:
 def top_user_groups(log: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` largest (user_id, user_name) groups of each hour, with ``rank``.
 
-    Order: count descending, then user_id, then user_name; ties at rank ``k``
-    are cut.  Spark plans the rank filter as a per-partition group limit
+    Order: count descending, then user_id, then user_name (nulls last); ties
+    at rank ``k`` are cut.  Spark plans the rank filter as a per-partition group limit
     before the window's shuffle.
     """
     counts = (_named(log).groupBy("time_start", "user_id", "user_name")
               .agg(F.count(F.lit(1)).alias("page_count")))
-    w = Window.partitionBy("time_start").orderBy(F.desc("page_count"), "user_id", "user_name")
+    w = Window.partitionBy("time_start").orderBy(
+        F.desc("page_count"), F.asc_nulls_last("user_id"), F.asc_nulls_last("user_name"))
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
 def top_users_per_hour(log: DataFrame, k: int = 20, order: str = "id") -> DataFrame:
     """Top ``k`` performer groups per hour with their titles in arrival order."""
-    winners = top_user_groups(log, k)
     keys = ["time_start", "user_id", "user_name"]
+    winners = top_user_groups(log, k).alias("w")
+    rows = _named(log).alias("r")
     # Winners are at most k rows per hour; the join lets AQE broadcast them
     # when their measured size is small, else it shuffles both sides.
-    rows = _named(log).join(winners.select(*keys), keys, "left_semi")
-    titles = rows.groupBy(*keys).agg(titles_in_order(order).alias("page_titles"))
-    return (winners.join(titles, keys)
+    # Keys compare null-safe: a named performer without an id is a group too.
+    on = [F.col(f"r.{c}").eqNullSafe(F.col(f"w.{c}")) for c in keys]
+    picked = rows.join(winners, on, "inner").select(
+        *[F.col(f"w.{c}").alias(c) for c in keys], "w.rank", "w.page_count", F.col(f"r.{order}"),
+        "r.page_title")
+    return (picked.groupBy(*keys, "rank", "page_count")
+            .agg(titles_in_order(order).alias("page_titles"))
             .select("time_start", F.col("rank").cast("int").alias("rank"), "user_id", "user_name",
                     "page_count", "page_titles"))

@@ -63,6 +63,5 @@ def approx_top_users_per_hour(log: DataFrame, k: int = 20, counters: int = 1000)
 
 
 def approx_distinct_users_per_hour(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    return (log.where(F.col("domain").isNotNull())
-            .groupBy(floor_hour(F.col("created_at")).alias("time_start"), "domain")
+    return (log.groupBy(floor_hour(F.col("created_at")).alias("time_start"), "domain")
             .agg(F.approx_count_distinct("user_id", rsd).alias("est_users")))

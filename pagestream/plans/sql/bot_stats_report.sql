@@ -3,7 +3,7 @@ WITH hours AS (
 ), counts AS (
   SELECT time_bucket(INTERVAL 1 HOUR, created_at) AS time_start, domain, count(*)::BIGINT AS created_by_bots
   FROM page_log
-  WHERE domain IS NOT NULL AND user_is_bot AND created_at >= TIMESTAMPTZ '2026-02-04 05:00:00+00'
+  WHERE user_is_bot AND created_at >= TIMESTAMPTZ '2026-02-04 05:00:00+00'
     AND created_at < TIMESTAMPTZ '2026-02-04 11:00:00+00'
   GROUP BY 1, 2
 ), nested AS (

@@ -5,7 +5,7 @@ WITH bounds AS (
   SELECT unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS time_start FROM bounds WHERE lo IS NOT NULL
 ), counts AS (
   SELECT time_bucket(INTERVAL 1 HOUR, created_at) AS time_start, domain, count(*)::BIGINT AS page_count
-  FROM page_log WHERE domain IS NOT NULL GROUP BY 1, 2
+  FROM page_log GROUP BY 1, 2
 ), nested AS (
   SELECT time_start, list({'domain': domain, 'page_count': page_count} ORDER BY domain) AS statistics
   FROM counts GROUP BY time_start

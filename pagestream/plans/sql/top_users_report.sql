@@ -4,7 +4,7 @@ WITH hours AS (
   SELECT time_bucket(INTERVAL 1 HOUR, created_at) AS time_start, user_id, user_name,
          count(*)::BIGINT AS page_count, list(page_title ORDER BY id) AS page_titles
   FROM page_log
-  WHERE user_name IS NOT NULL AND user_id IS NOT NULL
+  WHERE user_name IS NOT NULL
     AND created_at >= TIMESTAMPTZ '2026-02-04 05:00:00+00' AND created_at < TIMESTAMPTZ '2026-02-04 11:00:00+00'
   GROUP BY 1, 2, 3
 ), ranked AS (

@@ -18,8 +18,7 @@ from pagestream.session import work_dir
 from pagestream.sources import sinks, snapshots
 from pagestream.sources.tables import read_log, read_table
 
-ROLLUP_MARKERS = {"domain_stats_by_hour": "domain", "bot_stats_by_hour": "domain",
-                  "top_users_by_hour": "user_id"}
+ROLLUPS = ["domain_stats_by_hour", "bot_stats_by_hour", "top_users_by_hour"]
 
 
 def _rollups(log: DataFrame, k: int = 20) -> dict[str, DataFrame]:
@@ -33,11 +32,11 @@ def _rollups(log: DataFrame, k: int = 20) -> dict[str, DataFrame]:
 def write_rollups(log: DataFrame, spine: DataFrame, out_root: str, run_id: str) -> None:
     """Write the three rollups for the hours of ``spine``, each hour replaced whole."""
     for table, df in _rollups(log).items():
-        sinks.write_hours(df, spine, out_root, table, run_id, ROLLUP_MARKERS[table])
+        sinks.write_hours(df, spine, out_root, table, run_id)
 
 
 def read_rollup(spark: SparkSession, out_root: str, table: str) -> DataFrame:
-    return sinks.read_hours(spark, out_root, table, ROLLUP_MARKERS[table])
+    return sinks.read_hours(spark, out_root, table)
 
 
 def refresh_rollups(spark: SparkSession, data_dir: str, as_of: str = AS_OF,

@@ -28,24 +28,25 @@ def write_table(df: DataFrame, root: str, table: str, run_id: str) -> str:
     return snapshots.write_snapshot(df, root, table, run_id)
 
 
-def write_hours(df: DataFrame, spine: DataFrame, root: str, table: str, run_id: str,
-                marker: str) -> str:
+def write_hours(df: DataFrame, spine: DataFrame, root: str, table: str, run_id: str) -> str:
     """Replace the hours of ``spine`` in a rollup, leaving other hours alone.
 
-    Each hour of the spine gets one marker row (``marker`` column null), so
-    an hour that recomputes to no rows still replaces its older rows.
-    Readers drop marker rows (see ``read_hours``).
+    Each hour of the spine also gets one filler row (``_filler`` true), so an
+    hour that recomputes to no rows still replaces its older rows.  Readers
+    drop filler rows (see ``read_hours``).
     """
     filler = spine.select("time_start")
     for name, dtype in df.dtypes:
         if name != "time_start":
             filler = filler.withColumn(name, F.lit(None).cast(dtype))
+    rows = (df.withColumn("_filler", F.lit(False))
+            .unionByName(filler.select(*df.columns).withColumn("_filler", F.lit(True))))
     # Rollups are small per hour: one task per hour keeps one file per hour.
-    rows = df.unionByName(filler.select(*df.columns)).repartition("time_start")
-    return snapshots.write_snapshot(rows, root, table, run_id, partition_by=["time_start"])
+    return snapshots.write_snapshot(rows.repartition("time_start"), root, table, run_id,
+                                    partition_by=["time_start"])
 
 
-def read_hours(spark, root: str, table: str, marker: str) -> DataFrame:
-    """Current rows of a rollup: per hour the newest run, marker rows dropped."""
+def read_hours(spark, root: str, table: str) -> DataFrame:
+    """Current rows of a rollup: per hour the newest run, filler rows dropped."""
     rows = snapshots.read_latest_per_key(spark, root, table, "time_start")
-    return rows.where(F.col(marker).isNotNull())
+    return rows.where(~F.col("_filler")).drop("_filler")

@@ -44,7 +44,7 @@ def rerank_batch(batch: DataFrame, batch_id: int, out_root: str, k: int = 20) ->
     current = stored.join(F.broadcast(touched), "time_start", "left_semi")
     ranked = rollups.top_users_per_hour(current, k, order="seq")
     run_id = f"{batch_id:012d}-{attempt}"
-    sinks.write_hours(ranked, touched, out_root, RANKED, run_id, marker="user_id")
+    sinks.write_hours(ranked, touched, out_root, RANKED, run_id)
 
 
 def start_top_users_stream(clean: DataFrame, out_root: str, checkpoint: str, *, k: int = 20,
@@ -60,5 +60,5 @@ def start_top_users_stream(clean: DataFrame, out_root: str, checkpoint: str, *,
 
 def read_top_users(spark: SparkSession, out_root: str) -> DataFrame:
     """Stored ranking: per hour the newest re-ranked rows."""
-    return sinks.read_hours(spark, out_root, RANKED, "user_id").select(
+    return sinks.read_hours(spark, out_root, RANKED).select(
         "time_start", "rank", "user_id", "user_name", "page_count", "page_titles")
