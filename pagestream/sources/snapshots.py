@@ -54,7 +54,7 @@ def read_latest_per_key(spark: SparkSession, root: str, table: str, key: str) ->
 
 def write_batch(df: DataFrame, root: str, table: str, batch_id: int, attempt: str,
                 partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows of ``table`` (see ``read_batches``)."""
+    """Write one micro-batch's rows of ``table`` (see ``commit_batch``, ``read_batches``)."""
     path = f"{root.rstrip('/')}/{table}/batch_id={batch_id}/attempt={attempt}"
     writer = df.write.mode("errorifexists")
     if partition_by:
@@ -62,15 +62,33 @@ def write_batch(df: DataFrame, root: str, table: str, batch_id: int, attempt: st
     writer.parquet(path)
 
 
-def read_batches(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """All micro-batches of ``table``, one attempt per batch (the newest)."""
+def commit_batch(spark: SparkSession, root: str, batch_id: int, attempt: str) -> None:
+    """Record that every table of ``attempt`` of ``batch_id`` is fully written.
+
+    Readers only see committed attempts, so an attempt that failed half way
+    through its writes is ignored and its batch's replay takes its place.
+    """
+    marker = spark.range(1).select(F.lit(batch_id).alias("batch_id"), F.lit(attempt).alias("attempt"))
+    marker.coalesce(1).write.mode("errorifexists").parquet(
+        f"{root.rstrip('/')}/_commits/batch_id={batch_id}/attempt={attempt}")
+
+
+def committed(spark: SparkSession, root: str) -> DataFrame:
+    """The newest committed attempt of each batch: one small row per batch."""
+    base = f"{root.rstrip('/')}/_commits"
+    marks = spark.read.option("basePath", base).parquet(base).select("batch_id", "attempt")
+    return marks.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+
+
+def read_batches(spark: SparkSession, root: str, table: str, commits: str | None = None) -> DataFrame:
+    """All committed micro-batches of ``table``, one attempt per batch.
+
+    ``commits`` names the folder whose ``_commits`` apply (default ``root``).
+    """
     base = f"{root.rstrip('/')}/{table}"
-    reader = spark.read.option("basePath", base)
-    df = reader.parquet(base)
-    pairs = df.select("batch_id", "attempt").distinct()
-    newest = pairs.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return df.join(newest, ["batch_id", "attempt"]).drop("attempt")
+    df = spark.read.option("basePath", base).parquet(base)
+    return df.join(committed(spark, commits or root), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 __all__ = ["new_run_id", "write_snapshot", "read_snapshot", "read_latest_per_key",
-           "write_batch", "read_batches", "Window"]
+           "write_batch", "commit_batch", "committed", "read_batches"]

@@ -8,9 +8,11 @@ Each micro-batch is parsed and validated once (persisted), then:
   (last/first write per key with its arrival key, or a count);
 * a one-row report records the batch's message, accepted and rejected counts.
 
-Every write lands in ``<table>/batch_id=N/attempt=A``.  A batch that Spark
-replays after a failure writes a new attempt, and readers keep one attempt
-per batch, so every message counts once however often its batch ran.
+Every write lands in ``<table>/batch_id=N/attempt=A``, and a commit record
+is written once all tables of the attempt are in place.  A batch that Spark
+replays after a failure writes a new attempt; readers keep the newest
+committed attempt per batch, so every message counts once however often its
+batch ran, and a half-written attempt is never read.
 Readers merge the partials with the same ``max_by``/``min_by``/``sum`` the
 batch jobs use, so the tables do not depend on how the stream was batched.
 """
@@ -89,6 +91,7 @@ def materialize_batch(batch: DataFrame, batch_id: int, out_root: str) -> dict[st
                                 F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
                                 F.count(F.col("reason")).alias("rejected"))
         snapshots.write_batch(report, out_root, "batch_reports", batch_id, attempt)
+        snapshots.commit_batch(batch.sparkSession, out_root, batch_id, attempt)
         row = report.first()
         counts = {"messages": row["messages"], "accepted": row["accepted"], "rejected": row["rejected"]}
         log.info("batch %s: %s", batch_id, counts)

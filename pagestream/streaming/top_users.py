@@ -38,7 +38,8 @@ def rerank_batch(batch: DataFrame, batch_id: int, out_root: str, k: int = 20) ->
     rows = _named_rows(batch)
     snapshots.write_batch(rows, out_root, ROWS, batch_id, attempt, partition_by=["time_start"])
     touched = rows.select("time_start").distinct()
-    stored = snapshots.read_batches(spark, out_root, ROWS)
+    snapshots.commit_batch(spark, f"{out_root}/{ROWS}", batch_id, attempt)
+    stored = snapshots.read_batches(spark, out_root, ROWS, commits=f"{out_root}/{ROWS}")
     # The touched hours are few; joining on the partition column lets Spark
     # prune the store's other hour partitions.
     current = stored.join(F.broadcast(touched), "time_start", "left_semi")
