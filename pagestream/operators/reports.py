@@ -161,3 +161,8 @@ def top_users_all_time(log: DataFrame, k: int = 20, order: str = "id") -> DataFr
     w = Window.orderBy(F.desc("page_count"), F.asc("user_id"))  # at most k rows
     return top.select(F.row_number().over(w).alias("rank"), "user_id", "user_name",
                       "page_count", "bot_share")
+
+
+def preview(table: DataFrame, n: int = 5, order: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows of a table, by ``order`` when given (a top-k), else any ``n``."""
+    return (table.orderBy(*order) if order else table).limit(n)

@@ -35,15 +35,25 @@ def as_of_ts(as_of):
     return as_of
 
 
+def _between(log: DataFrame, start, end) -> DataFrame:
+    rows = log.where((F.col("created_at") >= start) & (F.col("created_at") < end))
+    if "event_date" in log.columns:
+        # The log is partitioned by the date written in each event, which is
+        # within a day of its UTC date: bound it too so whole days are pruned.
+        rows = rows.where((F.col("event_date") >= F.date_sub(F.to_date(start), 1))
+                          & (F.col("event_date") <= F.date_add(F.to_date(end), 1)))
+    return rows
+
+
 def time_range(log: DataFrame, start, end) -> DataFrame:
     """Rows with ``start <= created_at < end`` (a pushed-down range filter)."""
-    return log.where((F.col("created_at") >= as_of_ts(start)) & (F.col("created_at") < as_of_ts(end)))
+    return _between(log, as_of_ts(start), as_of_ts(end))
 
 
 def trailing_hours(log: DataFrame, as_of, hours: int = 6, lag: int = 1) -> DataFrame:
     """Rows of the ``hours`` complete hours before the latest complete hour."""
     start, end = window_bounds(as_of, hours, lag)
-    return log.where((F.col("created_at") >= start) & (F.col("created_at") < end))
+    return _between(log, start, end)
 
 
 def hourly_domain_counts(log: DataFrame) -> DataFrame:

@@ -75,3 +75,16 @@ def kafka_sink_options(servers: str, topic: str, extra: dict[str, str] | None =
 def to_kafka_frame(df: DataFrame, value: str = "value") -> DataFrame:
     """Only the message value: records are published without a key."""
     return df.select(F.col(value).cast("binary").alias("value"))
+
+
+def publish(df: DataFrame, *, servers: str | None = None, topic: str | None = None,
+            path: str | None = None, value: str = "value") -> None:
+    """Publish rows' ``value`` as a batch: to Kafka (unkeyed, ``acks=all``) or as
+    Parquet message files appended to a file topic folder."""
+    if servers:
+        (to_kafka_frame(df, value).write.format("kafka")
+         .options(**kafka_sink_options(servers, topic or "input")).save())
+    elif path:
+        df.write.mode("append").parquet(path)
+    else:
+        raise ValueError("publish needs Kafka servers or a path")
