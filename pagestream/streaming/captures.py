@@ -41,6 +41,27 @@ def read_captures(spark: SparkSession, path: str, *, streaming: bool = False,
     return reader.parquet(path)
 
 
+def read_capture_text(spark: SparkSession, path: str, *, streaming: bool = False,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed raw event-stream text files, one capture per file.
+
+    ``capture_id`` is a 64-bit hash of the file path and ``opened_at`` the
+    file's modification time, so a re-read names each capture the same way.
+    """
+    use_utc(spark)
+    if streaming:
+        reader = spark.readStream.option("wholetext", "true")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        df = reader.text(path)
+    else:
+        df = spark.read.text(path, wholetext=True)
+    return df.select(F.xxhash64("_metadata.file_path").alias("capture_id"),
+                     F.lit("page-create").alias("stream"),
+                     F.col("_metadata.file_modification_time").alias("opened_at"),
+                     F.col("value").alias("body"))
+
+
 def start_capture_stream(captures: DataFrame, checkpoint: str, *, topic_path: str | None = None,
                          kafka_servers: str | None = None, kafka_topic: str = "input",
                          trigger: dict | None = None, name: str | None = None) -> StreamingQuery:

@@ -80,3 +80,13 @@ def test_frames_match_plain_python(spark, data_root, folder):
                 want_pub[(c["capture_id"], f["pos"])] = (f["data"], mid if isinstance(mid, str) else "no_id")
     assert got_frames == want_frames
     assert got_pub == want_pub
+
+
+def test_text_captures_read_one_per_file(spark, tmp_path):
+    from pagestream.streaming.captures import read_capture_text
+    for i in range(2):
+        (tmp_path / f"cap-{i}.sse").write_text(CAPTURE)
+    caps = read_capture_text(spark, str(tmp_path))
+    assert caps.count() == 2
+    pub = sse.publishable(caps).collect()
+    assert sorted(r["payload"] for r in pub) == sorted(['{"a":1}', '{"a":\n3}'] * 2)
