@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from pagestream.functions.jsonfn import STRICT_JSON_OPTIONS, decode_utf8
 from pagestream.functions.timefn import local_date, parse_event_time
-from pagestream.schemas import (CLEAN_EVENT_READ, CLEAN_FIELDS, RAW_EVENT,
-                                REQUIRED_FIELDS)
+from pagestream.schemas import (CLEAN_EVENT_READ, CLEAN_FIELDS, EVENT_COLUMNS,
+                                RAW_EVENT, REQUIRED_FIELDS)
 
 _JSON_WHITESPACE = " \t\n\r"
 
@@ -144,7 +144,6 @@ def classify_clean(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 def accepted_events(classified: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed events of the messages the loader accepts."""
-    from pagestream.schemas import EVENT_COLUMNS
     ok = classified.where(F.col("reason").isNull())
     return normalize(ok).select(*(keep or []), *EVENT_COLUMNS)
 
@@ -161,7 +160,6 @@ def load_clean(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 def raw_to_events(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Raw-topic messages straight to accepted typed events."""
-    from pagestream.schemas import EVENT_COLUMNS
     flat = drop_incomplete(flatten_raw(parse_raw(df), keep))
     typed = normalize(flat)
     return typed.where(F.col("created_at").isNotNull()).select(*(keep or []), *EVENT_COLUMNS)

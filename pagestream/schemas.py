@@ -45,10 +45,6 @@ REQUIRED_FIELDS = ["domain", "created_at", "page_id", "page_title", "user_id"]
 EVENT_COLUMNS = ["domain", "created_at", "event_date", "page_id", "page_title",
                  "user_id", "user_name", "comment", "user_is_bot"]
 
-# Columns the hourly rollups read from the log.
-ROLLUP_COLUMNS = ["id", "domain", "created_at", "user_id", "user_name",
-                  "page_title", "comment", "user_is_bot"]
-
 # Topic message envelope (Kafka-style).
 MESSAGE_KEY = ["msg_partition", "msg_offset"]
 ARRIVAL_ORDER = ["msg_time", "msg_partition", "msg_offset"]
