@@ -80,10 +80,32 @@ def _named(log: DataFrame) -> DataFrame:
     return with_hour(log).where(F.col("user_name").isNotNull())
 
 
-def titles_in_order(order: str = "id"):
-    """Titles of a group, ordered by arrival, repeats kept."""
-    return F.transform(F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), "page_title"))),
-                       lambda x: x["page_title"])
+CHUNK_ROWS = 1 << 16  # arrival ids per chunk when a group's titles are gathered
+CHUNK_SECONDS = 60   # arrival seconds per chunk when arrival is a (time, ...) struct
+
+
+def _chunk(order: str, df: DataFrame):
+    """A coarse arrival key, increasing with ``order``, that splits big groups."""
+    dtype = df.schema[order].dataType.simpleString()
+    if dtype.startswith("struct"):
+        return F.floor(F.unix_seconds(F.col(order).getField(df.schema[order].dataType.names[0]))
+                       / CHUNK_SECONDS)
+    return F.floor(F.col(order) / CHUNK_ROWS)
+
+
+def gather_titles(rows: DataFrame, keys: list[str], order: str = "id",
+                  name: str = "page_titles") -> DataFrame:
+    """Per group of ``keys``: titles in arrival order, repeats kept.
+
+    Titles are first collected and sorted per (group, arrival chunk), so a
+    group holding a large share of the rows is sorted in many tasks; the
+    sorted chunks are then concatenated in chunk order.
+    """
+    first = (rows.withColumn("_chunk", _chunk(order, rows))
+             .groupBy(*keys, "_chunk")
+             .agg(F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), "page_title"))).alias("_t")))
+    pieces = F.array_sort(F.collect_list(F.struct("_chunk", F.transform("_t", lambda x: x["page_title"]).alias("t"))))
+    return first.groupBy(*keys).agg(F.flatten(F.transform(pieces, lambda p: p["t"])).alias(name))
 
 
 def hourly_user_pages(log: DataFrame, order: str = "id") -> DataFrame:
@@ -92,8 +114,10 @@ def hourly_user_pages(log: DataFrame, order: str = "id") -> DataFrame:
     Rows without a name are left out; a renamed performer forms two groups.
     A null user_id with a name forms a group of its own, like any key.
     """
-    return (_named(log).groupBy("time_start", "user_id", "user_name")
-            .agg(F.count(F.lit(1)).alias("page_count"), titles_in_order(order).alias("page_titles")))
+    keys = ["time_start", "user_id", "user_name"]
+    titles = gather_titles(_named(log), keys, order)
+    # Every row adds one title (null titles included), so the list size is the count.
+    return titles.select(*keys, F.size("page_titles").cast("long").alias("page_count"), "page_titles")
 
 
 def top_user_groups(log: DataFrame, k: int = 20) -> DataFrame:
@@ -122,7 +146,6 @@ def top_users_per_hour(log: DataFrame, k: int = 20, order: str = "id") -> DataFr
     picked = rows.join(winners, on, "inner").select(
         *[F.col(f"w.{c}").alias(c) for c in keys], "w.rank", "w.page_count", F.col(f"r.{order}"),
         "r.page_title")
-    return (picked.groupBy(*keys, "rank", "page_count")
-            .agg(titles_in_order(order).alias("page_titles"))
+    return (gather_titles(picked, keys + ["rank", "page_count"], order)
             .select("time_start", F.col("rank").cast("int").alias("rank"), "user_id", "user_name",
                     "page_count", "page_titles"))

@@ -59,3 +59,11 @@ def test_distinct_estimate(spark):
     df = spark.createDataFrame(rows, "created_at timestamp, domain string, user_id long")
     est = sketches.approx_distinct_users_per_hour(df).collect()[0]["est_users"]
     assert abs(est - 700) <= 0.05 * 700
+
+
+def test_titles_gathered_in_chunks_keep_arrival_order(spark, small_dir, monkeypatch):
+    from compare import duck, duck_rows, spark_rows, sql_of
+    from pagestream.operators import rollups
+    monkeypatch.setattr(rollups, "CHUNK_ROWS", 3)  # many chunks per group
+    log = spark.read.parquet(f"{small_dir}/page_log.parquet")
+    assert spark_rows(rollups.hourly_user_pages(log)) == duck_rows(duck(small_dir), sql_of("hourly_user_pages"))
