@@ -12,8 +12,10 @@ def build_session(app_name: str = "pagestream", master: str | None = None,
     """Create (or reuse) a session configured the way the jobs expect.
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions
-    at run time; skew-join handling splits partitions of hot keys.  The UI
-    stays off for batch runs.
+    at run time; skew-join handling splits partitions of hot keys.  Streaming
+    state lives in RocksDB, off the JVM heap, because the running tables keep
+    one state row per page, performer and domain.  The UI stays off for
+    batch runs.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -23,6 +25,8 @@ def build_session(app_name: str = "pagestream", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
     }
     settings.update(conf or {})
