@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,15 +81,43 @@ def committed(spark: SparkSession, root: str) -> DataFrame:
     return marks.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
 
 
-def read_batches(spark: SparkSession, root: str, table: str, commits: str | None = None) -> DataFrame:
+def read_batches(spark: SparkSession, root: str, table: str, commits: str | None = None,
+                 after: int | None = None) -> DataFrame:
     """All committed micro-batches of ``table``, one attempt per batch.
 
-    ``commits`` names the folder whose ``_commits`` apply (default ``root``).
+    ``commits`` names the folder whose ``_commits`` apply (default ``root``);
+    ``after`` keeps only batches with a larger id (those not yet compacted).
     """
     base = f"{root.rstrip('/')}/{table}"
     df = spark.read.option("basePath", base).parquet(base)
+    if after is not None:
+        df = df.where(F.col("batch_id") > after)  # prunes the batch_id partitions
     return df.join(committed(spark, commits or root), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
+def write_compaction(df: DataFrame, root: str, table: str, upto: int) -> None:
+    """Store the combined state of ``table`` over batches ``<= upto``."""
+    path = f"{root.rstrip('/')}/_compacted/{table}/upto={upto}/run={new_run_id()}"
+    df.write.mode("errorifexists").parquet(path)
+
+
+def latest_compaction(spark: SparkSession, root: str, table: str):
+    """``(rows, upto)`` of the newest compaction of ``table``, or ``(None, None)``.
+
+    Only the folder names are read to find ``upto``: one small value.
+    """
+    base = f"{root.rstrip('/')}/_compacted/{table}"
+    try:
+        marks = spark.read.option("basePath", base).parquet(base)
+    except AnalysisException:  # no compaction written yet
+        return None, None
+    upto = marks.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, None
+    rows = marks.where(F.col("upto") == upto)
+    newest = rows.agg(F.max("run")).first()[0]
+    return rows.where(F.col("run") == newest).drop("upto", "run"), upto
+
+
 __all__ = ["new_run_id", "write_snapshot", "read_snapshot", "read_latest_per_key",
            "write_batch", "commit_batch", "committed", "read_batches"]

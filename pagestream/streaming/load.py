@@ -58,24 +58,36 @@ def batch_partials(events: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def merge_partials(name: str, parts: DataFrame) -> DataFrame:
-    """Combine the partials of all batches into the current table."""
+def combine_partials(name: str, parts: DataFrame) -> DataFrame:
+    """Combine partials (of any batches, or earlier combinations) into one partial per key.
+
+    The combination is associative, so compacted state plus newer batches
+    gives the same table as all batches at once.
+    """
     if name == "pages_by_user":
-        return parts.groupBy("user_id", "page_id").agg(F.max_by("dt", "seq").alias("dt"))
+        return parts.groupBy("user_id", "page_id").agg(F.max("seq").alias("seq"), F.max_by("dt", "seq").alias("dt"))
     if name == "pages_by_id":
-        w = parts.groupBy("page_id").agg(F.max_by("w", "seq").alias("w"))
-        return w.select("page_id", "w.page_title", "w.domain", "w.dt")
+        return parts.groupBy("page_id").agg(F.max("seq").alias("seq"), F.max_by("w", "seq").alias("w"))
     if name == "domains_created":
-        return parts.groupBy("domain").agg(F.min_by("created_at", "seq").alias("created_at"))
+        return parts.groupBy("domain").agg(F.min("seq").alias("seq"),
+                                           F.min_by("created_at", "seq").alias("created_at"))
     if name == "domain_page_counts":
         return parts.groupBy("domain").agg(F.sum("page_count").cast("long").alias("page_count"))
     if name == "user_page_counts_by_date":
         return parts.groupBy("dt", "user_id").agg(F.sum("page_count").cast("long").alias("page_count"))
     if name == "users":
-        return parts.groupBy("user_id").agg(F.max_by("user_name", "seq").alias("user_name"))
+        return parts.groupBy("user_id").agg(F.max("seq").alias("seq"), F.max_by("user_name", "seq").alias("user_name"))
     raise KeyError(name)
 
 
+def merge_partials(name: str, parts: DataFrame) -> DataFrame:
+    """The current table from partials: combined, then projected to its columns."""
+    combined = combine_partials(name, parts)
+    if name == "pages_by_id":
+        return combined.select("page_id", "w.page_title", "w.domain", "w.dt")
+    return combined.drop("seq")
+
+
 def materialize_batch(batch: DataFrame, batch_id: int, out_root: str) -> dict[str, int]:
     """Apply one micro-batch of clean-topic messages to the log and the tables."""
     attempt = snapshots.new_run_id()
@@ -119,9 +131,32 @@ def read_loaded_log(spark: SparkSession, out_root: str) -> DataFrame:
     return rows.select(*ARRIVAL_ORDER, *EVENT_COLUMNS)
 
 
+def _current_partials(spark: SparkSession, out_root: str, name: str) -> tuple[DataFrame, int | None]:
+    compacted, upto = snapshots.latest_compaction(spark, out_root, name)
+    newer = snapshots.read_batches(spark, out_root, name, after=upto).drop("batch_id")
+    return (newer if compacted is None else compacted.unionByName(newer)), upto
+
+
 def read_loaded_table(spark: SparkSession, out_root: str, name: str) -> DataFrame:
-    """One of the six tables, merged over all loaded batches."""
-    return merge_partials(name, snapshots.read_batches(spark, out_root, name))
+    """One of the six tables: the newest compaction plus the batches after it."""
+    parts, _ = _current_partials(spark, out_root, name)
+    return merge_partials(name, parts)
+
+
+def compact_tables(spark: SparkSession, out_root: str, upto: int) -> None:
+    """Fold all committed batches ``<= upto`` of the six tables into one compaction each.
+
+    Run it now and then (outside the stream, or from a batch job); later
+    reads then merge one compacted table plus the few newer batches.
+    """
+    for name in TABLES:
+        compacted, done = snapshots.latest_compaction(spark, out_root, name)
+        if done is not None and done >= upto:
+            continue
+        newer = (snapshots.read_batches(spark, out_root, name, after=done)
+                 .where(F.col("batch_id") <= upto).drop("batch_id"))
+        parts = newer if compacted is None else compacted.unionByName(newer)
+        snapshots.write_compaction(combine_partials(name, parts), out_root, name, upto)
 
 
 def read_rejects(spark: SparkSession, out_root: str) -> DataFrame:
