@@ -10,13 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagestream.operators import ingest, keyed, reports, rollups
+from pyspark.errors import AnalysisException
+
+from pagestream.operators import ingest, keyed, reports, rollups, sse
 from pagestream.plans import merge_jobs
 from pagestream.plans.log_jobs import AS_OF
 from pagestream.schemas import EVENT_COLUMNS, MESSAGE_KEY
 from pagestream.session import work_dir
 from pagestream.sources import sinks, snapshots
 from pagestream.sources.tables import read_log, read_table
+from pagestream.sources.topics import publish
 
 ROLLUPS = ["domain_stats_by_hour", "bot_stats_by_hour", "top_users_by_hour"]
 
@@ -155,3 +158,29 @@ def ingest_raw_topic(spark: SparkSession, data_dir: str, out_root: str | None =
     sinks.append_log(ingest.raw_to_events(raw, keep=MESSAGE_KEY), out_root, run_id)
     sinks.quarantine(ingest.raw_rejects(raw, keep=MESSAGE_KEY), out_root, run_id)
     return snapshots.read_snapshot(spark, out_root, "log").select(*MESSAGE_KEY, *EVENT_COLUMNS)
+
+
+def publish_captures(spark: SparkSession, data_dir: str, out_root: str | None = None,
+                     kafka_servers: str | None = None, topic: str = "input") -> DataFrame:
+    """Publish the payloads of landed captures, each capture once.
+
+    With Kafka the payloads go to ``topic`` (unkeyed, ``acks=all``) and the
+    published capture ids are recorded under ``out_root``; without Kafka the
+    file topic under ``out_root`` is itself the record.  Captures already
+    recorded are skipped, so a rerun after a failure publishes nothing twice.
+    Returns the recorded payloads.
+    """
+    out_root = out_root or work_dir(spark, "captures")
+    record = f"{out_root}/raw_topic"
+    captures = read_table(spark, data_dir, "feed_captures", ["capture_id", "body"])
+    try:
+        done = spark.read.parquet(record).select("capture_id").distinct()
+        captures = captures.join(done, "capture_id", "left_anti")
+    except AnalysisException:  # nothing published yet
+        pass
+    payloads = sse.publishable(captures)
+    if kafka_servers:
+        payloads = payloads.cache()
+        publish(payloads, servers=kafka_servers, topic=topic, value="payload")
+    publish(payloads, path=record)
+    return spark.read.parquet(record).select("capture_id", "frame_no", "payload", "meta_id")

@@ -82,3 +82,13 @@ def test_merged_tables_are_stored(spark, small_dir):
     log = store_jobs.ingest_raw_topic(spark, small_dir, out_root=out)
     assert log.count() > 0
     assert spark.read.parquet(f"{out}/rejects").count() >= 0
+
+
+def test_publishing_captures_twice_publishes_each_once(spark, small_dir):
+    from pagestream.plans import topic_jobs
+    out = scratch()
+    first = store_jobs.publish_captures(spark, small_dir, out_root=out)
+    again = store_jobs.publish_captures(spark, small_dir, out_root=out)
+    want = spark_rows(topic_jobs.capture_publish(spark, small_dir))
+    assert spark_rows(first) == want
+    assert spark_rows(again) == want
