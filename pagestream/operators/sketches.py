@@ -1,7 +1,8 @@
 """Approximate hourly aggregates with bounded error.
 
 ``approx_top_users_per_hour`` keeps a Misra-Gries summary of each hour in each
-input partition (at most ``counters`` performers), ships only those
+input partition (at most ``counters`` performers), folding one Arrow batch
+at a time into it, ships only those
 summaries through the shuffle and merges them per hour: counters are summed
 and the (counters+1)-th largest sum is subtracted.  Every estimate is at most
 the true count and at least the true count minus N/(counters+1), N being the
@@ -29,21 +30,36 @@ from pagestream.functions.timefn import floor_hour
 SUMMARY_SCHEMA = "time_start timestamp, user_id long, c long"
 
 
+def _reduce(counts: pd.Series, counters: int) -> pd.Series:
+    """Keep at most ``counters`` entries: subtract the (counters+1)-th largest count."""
+    if len(counts) <= counters:
+        return counts
+    cut = counts.nlargest(counters + 1).iloc[-1]
+    counts = counts - cut
+    return counts[counts > 0]
+
+
 def _summaries(counters: int):
-    """Misra-Gries summary per (partition, hour): exact partition counts, then
-    the (counters+1)-th largest is subtracted and non-positive ones dropped."""
+    """Misra-Gries summary per (input partition, hour).
+
+    Each Arrow batch is counted exactly and folded into the running summary
+    of its hour, which is cut back to ``counters`` entries; memory stays at
+    about ``counters`` entries per hour however large the partition is.
+    """
     def summarize(batches):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        part = pd.concat(frames, ignore_index=True)
-        counts = part.groupby(["time_start", "user_id"], sort=False).size().rename("c").reset_index()
-        for _, group in counts.groupby("time_start", sort=False):
-            if len(group) > counters:
-                cut = group["c"].nlargest(counters + 1).iloc[-1]
-                group = group.assign(c=group["c"] - cut)
-                group = group[group["c"] > 0]
-            yield group.astype({"c": "int64"})[["time_start", "user_id", "c"]]
+        running: dict = {}
+        for batch in batches:
+            if not len(batch):
+                continue
+            counts = batch.groupby(["time_start", "user_id"], sort=False).size()
+            for hour, per_user in counts.groupby(level=0, sort=False):
+                per_user = per_user.droplevel(0)
+                if hour in running:
+                    per_user = running[hour].add(per_user, fill_value=0)
+                running[hour] = _reduce(per_user, counters)
+        for hour, per_user in running.items():
+            yield pd.DataFrame({"time_start": hour, "user_id": per_user.index.astype("int64"),
+                                "c": per_user.to_numpy().astype("int64")})
     return summarize
 
 
