@@ -9,7 +9,9 @@ the true count and at least the true count minus N/(counters+1), N being the
 hour's rows; with the default 1000 counters every performer holding 5% of an
 hour is guaranteed to rank in its top 20.
 
-``approx_distinct_users_per_hour`` uses Spark's HyperLogLog++ aggregate.
+``approx_distinct_users_per_hour`` uses Spark's HyperLogLog++ aggregate with a
+2% relative standard deviation: 4096 registers (about 3 KB) per hour and
+domain, and 99.7% of estimates within 6%.
 """
 
 from __future__ import annotations
@@ -78,6 +80,6 @@ def approx_top_users_per_hour(log: DataFrame, k: int = 20, counters: int = 1000)
     return estimated.select("time_start", "user_id", F.col("est_count").cast("long"))
 
 
-def approx_distinct_users_per_hour(log: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_users_per_hour(log: DataFrame, rsd: float = 0.02) -> DataFrame:
     return (log.groupBy(floor_hour(F.col("created_at")).alias("time_start"), "domain")
             .agg(F.approx_count_distinct("user_id", rsd).alias("est_users")))
