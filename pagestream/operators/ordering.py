@@ -24,8 +24,12 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position",
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Range bounds come from sampling, so two evaluations could split rows
+    # differently.  A reliable checkpoint (in the cluster's checkpoint dir)
+    # fixes each row's partition and index once; the counts and the numbers
+    # below both read it, and a lost executor cannot change them.
     tagged = ranged.withColumns({"_part": F.spark_partition_id(),
-                                 "_mid": F.monotonically_increasing_id()})
+                                 "_mid": F.monotonically_increasing_id()}).checkpoint(eager=True)
     local = tagged.withColumn("_local", F.col("_mid") - F.col("_part").cast("long") * _ID_SHIFT + 1)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
