@@ -1,4 +1,4 @@
-"""Every log job with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every log job with a SQL statement of its result returns the same rows as DuckDB running that SQL."""
 
 import pytest
 
@@ -10,7 +10,7 @@ NAMES = sql_names()
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_its_sql(spark, data_root, folder, name):
     data_dir = str(data_root / folder)
     job = getattr(log_jobs, name)
     got = job(spark, data_dir)

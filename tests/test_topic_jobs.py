@@ -5,7 +5,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-import reference as ref
+import plain_python as ref
 from compare import norm
 from pagestream.plans import merge_jobs, topic_jobs
 from pagestream.schemas import EVENT_COLUMNS
