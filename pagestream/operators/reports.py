@@ -46,11 +46,13 @@ def fill_hours(spine: DataFrame, nested: DataFrame, name: str) -> DataFrame:
     """Spine left-joined to the lists; an hour without rows gets an empty list."""
     entry_type = nested.schema[name].dataType
     joined = spine.join(nested, "time_start", "left")
+    # One row per spine hour: a bounded result, sorted in a single task
+    # instead of through a sampled range exchange.
     return joined.select(
         hour_text(F.col("time_start")).alias("time_start"),
         hour_text(F.col("time_start") + _hour()).alias("time_end"),
         F.coalesce(F.col(name), F.array().cast(entry_type)).alias(name),
-    ).orderBy("time_start")
+    ).coalesce(1).sortWithinPartitions("time_start")
 
 
 def domain_stats_report(log: DataFrame, as_of, hours: int = 6, lag: int = 1) -> DataFrame:
