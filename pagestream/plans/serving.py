@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pagestream.operators import reports, rollups
 from pagestream.plans.log_jobs import AS_OF
+from pagestream.plans import store_jobs
 from pagestream.plans.store_jobs import read_rollup
 from pagestream.session import use_utc
 from pagestream.sources import snapshots
@@ -86,3 +87,22 @@ def user_activity(spark: SparkSession, tables_root: str, start_date, end_date,
     daily = _table(spark, tables_root, "user_page_counts_by_date", source)
     names = _table(spark, tables_root, "users", source)
     return reports.user_activity(reports.user_totals(daily, start_date, end_date), names)
+
+
+def domain_stats_from_rollups(spark: SparkSession, data_dir: str, as_of=AS_OF,
+                              out_root: str | None = None) -> DataFrame:
+    """The hourly job then the report, as deployed: refresh the stored rollups
+    for ``as_of`` and serve the six-hour domain report from them."""
+    from pagestream.session import work_dir
+    out_root = out_root or work_dir(spark, "rollups")
+    store_jobs.refresh_rollups(spark, data_dir, as_of=as_of, out_root=out_root)
+    return domain_stats(spark, out_root, as_of)
+
+
+def user_activity_from_tables(spark: SparkSession, data_dir: str, start_date="2026-02-03",
+                              end_date="2026-02-04", out_root: str | None = None) -> DataFrame:
+    """Rebuild the keyed tables from the log, then serve the activity lookup from them."""
+    from pagestream.session import work_dir
+    out_root = out_root or work_dir(spark, "tables")
+    store_jobs.rebuild_tables_from_log(spark, data_dir, out_root=out_root)
+    return user_activity(spark, out_root, start_date, end_date)

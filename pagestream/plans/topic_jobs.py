@@ -63,6 +63,11 @@ def raw_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.raw_to_events(_raw(spark, data_dir), keep=KEY)
 
 
+def raw_reject_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw ingest's quarantine: raw messages not accepted, with the first reason."""
+    return ingest.raw_rejects(_raw(spark, data_dir), keep=KEY)
+
+
 def raw_to_domain_stats(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """From the raw topic to the six-hour domain report in one job."""
     events = ingest.raw_to_events(_raw(spark, data_dir))

@@ -45,3 +45,10 @@ def test_lookups_from_tables(spark, odd_dir, stored):
             spark_rows(log_jobs.page_by_id(spark, odd_dir, pid))
     got = serving.user_activity(spark, tables_root, "2026-02-03", "2026-02-04")
     assert spark_rows(got) == spark_rows(log_jobs.user_activity(spark, odd_dir))
+
+
+def test_deployed_paths(spark, small_dir):
+    assert spark_rows(serving.domain_stats_from_rollups(spark, small_dir, out_root=scratch())) == \
+        spark_rows(log_jobs.domain_stats_report(spark, small_dir))
+    assert spark_rows(serving.user_activity_from_tables(spark, small_dir, out_root=scratch())) == \
+        spark_rows(log_jobs.user_activity(spark, small_dir))

@@ -174,3 +174,27 @@ def test_merges_apply_events_in_arrival_order(spark, data_root, folder):
     assert got(merge_jobs.merge_domain_firsts(spark, d), 1) == {norm(k): norm((v,)) for k, v in firsts.items()}
     assert got(merge_jobs.merge_domain_counts(spark, d), 1) == {norm(k): norm((v,)) for k, v in counts.items()}
     assert got(merge_jobs.merge_user_day_counts(spark, d), 2) == {norm(k): norm((v,)) for k, v in daily.items()}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_raw_rejects_complement_raw_to_log(spark, data_root, folder):
+    d = str(data_root / folder)
+    rejected = {(r["msg_partition"], r["msg_offset"]): r["reason"]
+                for r in topic_jobs.raw_reject_rows(spark, d).collect()}
+    accepted = {(r["msg_partition"], r["msg_offset"]) for r in topic_jobs.raw_to_log(spark, d).collect()}
+    want = {}
+    for m in _messages(data_root, folder, "raw_events"):
+        o = ref.loads(m["value"])
+        f = ref.flatten_raw(m["value"])
+        if not isinstance(o, dict):
+            reason = "bad_json"
+        elif any(f[k] is None for k in ref.REQUIRED):
+            reason = "missing_field"
+        elif ref.instant(f["created_at"]) is None:
+            reason = "bad_time"
+        else:
+            continue
+        want[(m["msg_partition"], m["msg_offset"])] = reason
+    assert rejected == want
+    assert not set(rejected) & accepted
+    assert len(rejected) + len(accepted) == len(_messages(data_root, folder, "raw_events"))
