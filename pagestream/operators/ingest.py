@@ -128,7 +128,7 @@ def _reason(text: Column) -> Column:
             .when(parse_event_time(F.col("created_at")).isNull(), F.lit("bad_time")))
 
 
-def reject_reason(df: DataFrame) -> Column:
+def reject_reason() -> Column:
     """First reason a parsed clean message is not loaded, null when accepted.
 
     Needs the columns made by ``parse_clean``.
@@ -139,7 +139,7 @@ def reject_reason(df: DataFrame) -> Column:
 def classify_clean(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parse clean messages and tag each with its rejection ``reason``."""
     parsed = parse_clean(df, keep=keep)
-    return parsed.withColumn("reason", reject_reason(parsed))
+    return parsed.withColumn("reason", reject_reason())
 
 
 def accepted_events(classified: DataFrame, keep: list[str] | None = None) -> DataFrame:
