@@ -88,3 +88,30 @@ def publish(df: DataFrame, *, servers: str | None = None, topic: str | None = No
         df.write.mode("append").parquet(path)
     else:
         raise ValueError("publish needs Kafka servers or a path")
+
+
+def read_landed_lines(spark: SparkSession, path: str, *, streaming: bool = False,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed JSON-lines files as topic messages, one message per non-empty line.
+
+    A text source has no line numbers, so each file is read whole and split:
+    ``msg_partition`` is a hash of the file path, ``msg_offset`` the line's
+    position in its file and ``msg_time`` the file's modification time, which
+    together give a repeatable arrival order.  Files are expected to be small
+    landed chunks.
+    """
+    use_utc(spark)
+    if streaming:
+        reader = spark.readStream.option("wholetext", "true")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        files = reader.text(path)
+    else:
+        files = spark.read.text(path, wholetext=True)
+    lines = files.select(
+        F.pmod(F.xxhash64("_metadata.file_path"), F.lit(1 << 31)).cast("int").alias("msg_partition"),
+        F.col("_metadata.file_modification_time").alias("msg_time"),
+        F.posexplode(F.split("value", "\n")).alias("pos", "line"))
+    return lines.where(F.length("line") > 0).select(
+        "msg_partition", F.col("pos").cast("long").alias("msg_offset"), "msg_time",
+        F.col("line").cast("binary").alias("value"))

@@ -198,3 +198,16 @@ def test_raw_rejects_complement_raw_to_log(spark, data_root, folder):
     assert rejected == want
     assert not set(rejected) & accepted
     assert len(rejected) + len(accepted) == len(_messages(data_root, folder, "raw_events"))
+
+
+def test_landed_json_lines_become_messages(spark, tmp_path):
+    from pagestream.operators import ingest
+    from pagestream.sources.topics import read_landed_lines
+    # Made-up raw events for the test, one JSON document per line.
+    lines = ['{"meta":{"domain":"a.org","dt":"2024-03-02T01:00:00Z"},"page_id":1,"page_title":"A",'
+             '"performer":{"user_id":1,"user_text":"ann"}}', '', '{"meta":', 'null']
+    (tmp_path / "chunk-0.jsonl").write_text("\n".join(lines) + "\n")
+    msgs = read_landed_lines(spark, str(tmp_path))
+    assert sorted(r["msg_offset"] for r in msgs.collect()) == [0, 2, 3]
+    events = ingest.raw_to_events(msgs).collect()
+    assert [(e["domain"], e["page_id"], e["user_name"]) for e in events] == [("a.org", 1, "ann")]
