@@ -7,6 +7,7 @@ arrives after it.  Arrival order inside the stretch is
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,9 +63,16 @@ def clean_pages_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_activity_with_history(spark: SparkSession, data_dir: str, start_date: str = "2026-01-30",
                                end_date: str = "2026-02-05") -> DataFrame:
     """Events per performer over a date range from the merged counters, with merged names."""
-    daily = merge_user_day_counts(spark, data_dir)
+    # Both merges read the same new events: parse the topic once for both.
+    events = (new_events(spark, data_dir)
+              .select(*ARRIVAL_ORDER, "user_id", "user_name", "event_date")
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    stored_days = read_table(spark, data_dir, "user_day_tallies", ["dt", "user_id", "page_count"])
+    stored_names = read_table(spark, data_dir, "known_users", ["user_id", "user_name"])
+    daily = keyed.merge_user_day_counts(stored_days, events, F.col("event_date"))
+    names = keyed.merge_users(stored_names, events, _order())
     totals = reports.user_totals(daily, start_date, end_date)
-    return reports.user_activity(totals, merge_users(spark, data_dir))
+    return reports.user_activity(totals, names)
 
 
 def domain_count_with_history(spark: SparkSession, data_dir: str,

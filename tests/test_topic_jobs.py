@@ -211,3 +211,27 @@ def test_landed_json_lines_become_messages(spark, tmp_path):
     assert sorted(r["msg_offset"] for r in msgs.collect()) == [0, 2, 3]
     events = ingest.raw_to_events(msgs).collect()
     assert [(e["domain"], e["page_id"], e["user_name"]) for e in events] == [("a.org", 1, "ann")]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_user_activity_with_history(spark, data_root, folder):
+    import datetime as dt
+    d = str(data_root / folder)
+    events = _new_events(data_root, folder)
+    users = {r["user_id"]: r["user_name"] for r in pq.read_table(data_root / folder / "known_users.parquet").to_pylist()}
+    daily = {(r["dt"], r["user_id"]): r["page_count"]
+             for r in pq.read_table(data_root / folder / "user_day_tallies.parquet").to_pylist()}
+    for e in events:
+        users[e["user_id"]] = e["user_name"]
+        daily[(e["event_date"], e["user_id"])] = daily.get((e["event_date"], e["user_id"]), 0) + 1
+    lo, hi = dt.date(2026, 1, 30), dt.date(2026, 2, 5)
+    totals, first = {}, {}
+    for (day, user), n in daily.items():
+        if user is not None and lo <= day <= hi:
+            totals[user] = totals.get(user, 0) + n
+            first[user] = min(first.get(user, day), day)
+    order = sorted(totals, key=lambda u: (-totals[u], first[u], u))
+    want = {u: (users.get(u) or "Unknown", totals[u], i + 1) for i, u in enumerate(order)}
+    got = {r["user_id"]: (r["user_name"], r["page_count"], r["position"])
+           for r in merge_jobs.user_activity_with_history(spark, d).collect()}
+    assert got == want
