@@ -1,15 +1,19 @@
-"""Run a job or start a stream from the command line (for ``spark-submit``).
+"""Run a job or start a stream from the command line.
+
+Locally: ``python -m pagestream.cli ...``; on a cluster ship the package
+(``zip -r pagestream.zip pagestream``) and submit this file.
 
 Examples::
 
-    spark-submit -m pagestream.cli job domain_stats_report --data-dir /data/tables \\
+    spark-submit --py-files pagestream.zip pagestream/cli.py job domain_stats_report --data-dir /data/tables \\
         --param as_of="2026-02-04 12:30:00" --output /data/reports/domain_stats
-    spark-submit -m pagestream.cli job refresh_rollups --data-dir /data/tables \\
+    spark-submit --py-files pagestream.zip pagestream/cli.py job refresh_rollups --data-dir /data/tables \\
         --param out_root=/data/rollups
-    spark-submit -m pagestream.cli clean-stream --kafka broker:9092 --source input \\
+    spark-submit --py-files pagestream.zip pagestream/cli.py clean-stream --kafka broker:9092 --source input \\
         --target processed --checkpoint /shared/ck/clean
-    spark-submit -m pagestream.cli load-stream --kafka broker:9092 --source processed \\
+    spark-submit --py-files pagestream.zip pagestream/cli.py load-stream --kafka broker:9092 --source processed \\
         --out-root /data/pagestream --checkpoint /shared/ck/load
+    spark-submit --py-files pagestream.zip pagestream/cli.py compact --out-root /data/pagestream --upto 1200
 """
 
 from __future__ import annotations
@@ -54,9 +58,16 @@ def main(argv: list[str] | None = None) -> None:
         s.add_argument("--checkpoint", required=True)
         s.add_argument("--target", help="clean topic name, or folder (clean-stream)")
         s.add_argument("--out-root", help="output root (load-stream)")
+    compact = sub.add_parser("compact", help="fold the loading stream's batches into one compaction")
+    compact.add_argument("--out-root", required=True)
+    compact.add_argument("--upto", type=int, required=True, help="last committed batch id to fold in")
     args = parser.parse_args(argv)
 
     spark = build_session("pagestream")
+    if args.command == "compact":
+        from pagestream.streaming.load import compact_tables
+        compact_tables(spark, args.out_root, args.upto)
+        return
     if args.command == "job":
         result = find_job(args.name)(spark, args.data_dir, **_params(args.param))
         if args.output:
