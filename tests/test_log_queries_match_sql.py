@@ -3,16 +3,23 @@
 import pytest
 
 from compare import duck, duck_rows, spark_rows, sql_names, sql_of
-from pagestream.plans import log_jobs
+from pagestream.plans import log_jobs, serving, store_jobs
 
 NAMES = sql_names()
 
 
+def job_of(name):
+    for module in (log_jobs, store_jobs, serving):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_its_sql(spark, data_root, folder, name):
     data_dir = str(data_root / folder)
-    job = getattr(log_jobs, name)
+    job = job_of(name)
     got = job(spark, data_dir)
     con = duck(data_dir)
     want = duck_rows(con, sql_of(name))
@@ -24,4 +31,4 @@ def test_columns_follow_the_sql(spark, small_dir):
     con = duck(small_dir)
     for name in NAMES:
         cols = [d[0] for d in con.execute(sql_of(name)).description]
-        assert getattr(log_jobs, name)(spark, small_dir).columns == cols, name
+        assert job_of(name)(spark, small_dir).columns == cols, name
