@@ -1,15 +1,15 @@
-"""Every log job with a SQL statement of its result returns the same rows as DuckDB running that SQL."""
+"""Every job with a SQL statement of its result returns the same rows as DuckDB running that SQL."""
 
 import pytest
 
 from compare import duck, duck_rows, spark_rows, sql_names, sql_of
-from pagestream.plans import log_jobs, serving, store_jobs
+from pagestream.plans import log_jobs, serving, store_jobs, topic_jobs
 
 NAMES = sql_names()
 
 
 def job_of(name):
-    for module in (log_jobs, store_jobs, serving):
+    for module in (log_jobs, topic_jobs, store_jobs, serving):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
