@@ -22,6 +22,7 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -125,10 +126,40 @@ def start_load_stream(clean: DataFrame, out_root: str, checkpoint: str, *,
 
 # ---------------------------------------------------------------- readers
 
+def _log_slices(spark: SparkSession, out_root: str) -> tuple[DataFrame | None, int | None]:
+    """Compacted log slices (newest run of each) and the last batch they cover."""
+    base = f"{out_root.rstrip('/')}/_compacted/log"
+    try:
+        rows = spark.read.option("basePath", base).parquet(base)
+    except AnalysisException:  # no compaction written yet
+        return None, None
+    newest = rows.select("upto", "run").distinct().groupBy("upto").agg(F.max("run").alias("run"))
+    upto = rows.agg(F.max("upto")).first()[0]
+    return rows.join(newest, ["upto", "run"], "left_semi").drop("upto", "run"), upto
+
+
 def read_loaded_log(spark: SparkSession, out_root: str) -> DataFrame:
-    """The appended log: one row per accepted message, once per message."""
-    rows = snapshots.read_batches(spark, out_root, "log")
-    return rows.select(*ARRIVAL_ORDER, *EVENT_COLUMNS)
+    """The appended log: one row per accepted message, once per message.
+
+    Compacted slices plus the committed batches after the last of them.
+    """
+    compacted, upto = _log_slices(spark, out_root)
+    newer = snapshots.read_batches(spark, out_root, "log", after=upto).select(*ARRIVAL_ORDER, *EVENT_COLUMNS)
+    if compacted is None:
+        return newer
+    return compacted.select(*ARRIVAL_ORDER, *EVENT_COLUMNS).unionByName(newer)
+
+
+def compact_log(spark: SparkSession, out_root: str, upto: int) -> None:
+    """Rewrite the log batches after the last compaction and up to ``upto`` as one
+    slice partitioned by ``event_date``: fewer, larger files for date-range scans."""
+    _, done = _log_slices(spark, out_root)
+    if done is not None and done >= upto:
+        return
+    rows = (snapshots.read_batches(spark, out_root, "log", after=done)
+            .where(F.col("batch_id") <= upto).drop("batch_id"))
+    path = f"{out_root.rstrip('/')}/_compacted/log/upto={upto}/run={snapshots.new_run_id()}"
+    rows.repartition("event_date").write.mode("errorifexists").partitionBy("event_date").parquet(path)
 
 
 def _current_partials(spark: SparkSession, out_root: str, name: str) -> tuple[DataFrame, int | None]:
@@ -144,7 +175,8 @@ def read_loaded_table(spark: SparkSession, out_root: str, name: str) -> DataFram
 
 
 def compact_tables(spark: SparkSession, out_root: str, upto: int) -> None:
-    """Fold all committed batches ``<= upto`` of the six tables into one compaction each.
+    """Fold all committed batches ``<= upto`` of the six tables into one compaction each,
+    and the log's new batches into a date-partitioned slice.
 
     Run it now and then (outside the stream, or from a batch job); later
     reads then merge one compacted table plus the few newer batches.
@@ -157,6 +189,7 @@ def compact_tables(spark: SparkSession, out_root: str, upto: int) -> None:
                  .where(F.col("batch_id") <= upto).drop("batch_id"))
         parts = newer if compacted is None else compacted.unionByName(newer)
         snapshots.write_compaction(combine_partials(name, parts), out_root, name, upto)
+    compact_log(spark, out_root, upto)
 
 
 def read_rejects(spark: SparkSession, out_root: str) -> DataFrame:
