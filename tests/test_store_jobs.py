@@ -39,6 +39,7 @@ def test_rerun_with_same_as_of_changes_nothing(spark, small_dir):
 
 def test_hour_that_recomputes_empty_loses_its_old_rows(spark):
     out = scratch()
+    # A made-up log row for the test.
     rows = [(1, "a.org", dt.datetime(2026, 2, 4, 6, 5), 1, "ann", "T", "", False)]
     cols = "id long, domain string, created_at timestamp, user_id long, user_name string, page_title string, comment string, user_is_bot boolean"
     log = spark.createDataFrame(rows, cols)
