@@ -52,3 +52,27 @@ def test_deployed_paths(spark, small_dir):
         spark_rows(log_jobs.domain_stats_report(spark, small_dir))
     assert spark_rows(serving.user_activity_from_tables(spark, small_dir, out_root=scratch())) == \
         spark_rows(log_jobs.user_activity(spark, small_dir))
+
+
+def test_lookups_from_stream_tables(spark, odd_dir):
+    from pagestream.operators import ingest
+    from pagestream.streaming import load
+    from pagestream.streaming.common import run_to_end
+    from streams_util import arrival_key, land, topic_stream
+    messages = spark.read.parquet(f"{odd_dir}/clean_events.parquet")
+    work = scratch()
+    land(messages, f"{work}/landing", 2)
+    run_to_end(load.start_load_stream(topic_stream(spark, f"{work}/landing"), f"{work}/out",
+                                      f"{work}/ck", trigger={"availableNow": True}))
+    events = ingest.load_clean(messages, keep=["msg_time", "msg_partition", "msg_offset"])
+    want = spark_rows(reports.domain_list(keyed.first_seen_domains(events, arrival_key())))
+    assert spark_rows(serving.domains(spark, f"{work}/out", source="stream")) == want
+    counts = keyed.domain_page_counts(events)
+    for domain in ["facts.datahub.example", "missing.example"]:
+        assert spark_rows(serving.domain_count(spark, f"{work}/out", domain, source="stream")) == \
+            spark_rows(reports.domain_count(counts, domain))
+    daily = keyed.user_daily_counts(events, F.col("event_date"))
+    names = keyed.latest_user_names(events, arrival_key())
+    want = reports.user_activity(reports.user_totals(daily, "2026-02-03", "2026-02-04"), names)
+    got = serving.user_activity(spark, f"{work}/out", "2026-02-03", "2026-02-04", source="stream")
+    assert spark_rows(got) == spark_rows(want)
