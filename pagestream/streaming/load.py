@@ -26,6 +26,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import (BooleanType, DateType, IntegerType, LongType, StringType,
+                               StructField, StructType, TimestampType)
 
 from pagestream.operators import ingest
 from pagestream.operators.keyed import arrival
@@ -35,6 +37,16 @@ from pagestream.streaming.common import with_trigger
 
 log = logging.getLogger(__name__)
 
+# Columns of the loaded log, for reading a log that has no rows yet.
+LOADED_LOG_SCHEMA = StructType([
+    StructField("msg_time", TimestampType()), StructField("msg_partition", IntegerType()),
+    StructField("msg_offset", LongType()), StructField("domain", StringType()),
+    StructField("created_at", TimestampType()), StructField("event_date", DateType()),
+    StructField("page_id", LongType()), StructField("page_title", StringType()),
+    StructField("user_id", LongType()), StructField("user_name", StringType()),
+    StructField("comment", StringType()), StructField("user_is_bot", BooleanType()),
+])
+
 TABLES = ["pages_by_user", "pages_by_id", "domains_created", "domain_page_counts",
           "user_page_counts_by_date", "users"]
 
@@ -144,7 +156,10 @@ def read_loaded_log(spark: SparkSession, out_root: str) -> DataFrame:
     Compacted slices plus the committed batches after the last of them.
     """
     compacted, upto = _log_slices(spark, out_root)
-    newer = snapshots.read_batches(spark, out_root, "log", after=upto).select(*ARRIVAL_ORDER, *EVENT_COLUMNS)
+    try:
+        newer = snapshots.read_batches(spark, out_root, "log", after=upto).select(*ARRIVAL_ORDER, *EVENT_COLUMNS)
+    except AnalysisException:  # no batch has accepted an event yet: no data files to read
+        newer = spark.createDataFrame([], LOADED_LOG_SCHEMA)
     if compacted is None:
         return newer
     return compacted.select(*ARRIVAL_ORDER, *EVENT_COLUMNS).unionByName(newer)
