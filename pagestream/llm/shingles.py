@@ -67,8 +67,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return hashes, np.searchsorted(starts, offsets)
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """For each text, in order, the sorted distinct hashes of its shingles; null counts as empty."""
+def word_chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, list[int]]]:
+    """Word hashes of some adjoining texts at a time, and where each one's words begin and end; null counts as empty."""
     texts = texts.cast(pa.large_string())
     if texts.null_count:
         texts = texts.fill_null("")
@@ -79,20 +79,30 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + CHUNK_BYTES, side="right")) - 1)
         bounds = offsets[at:to + 1]
         words, begin = word_hashes(data[bounds[0]:bounds[-1]], bounds - bounds[0])
+        yield words, begin.tolist()
+        at = to
+
+
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The hashes in ascending order, each once."""
+    own = np.sort(hashes)
+    keep = np.ones(len(own), dtype=bool)
+    np.not_equal(own[1:], own[:-1], out=keep[1:])
+    return own[keep]
+
+
+def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    """For each text, in order, the sorted distinct hashes of its shingles."""
+    for words, begin in word_chunks(texts):
         n = len(words) - WORDS + 1
         full = np.zeros(max(n, 0), dtype=U64)
         for j in range(WORDS if n > 0 else 0):
             full += words[j:j + n] * _PLACE[j]
         full = mix(full)
-        for lo, hi in zip(begin[:-1].tolist(), begin[1:].tolist()):
+        for lo, hi in zip(begin[:-1], begin[1:]):
             if hi - lo >= WORDS:
-                own = np.sort(full[lo:hi - WORDS + 1])
-                keep = np.empty(len(own), dtype=bool)
-                keep[0] = True
-                np.not_equal(own[1:], own[:-1], out=keep[1:])
-                yield own[keep]
+                yield distinct(full[lo:hi - WORDS + 1])
             elif hi > lo:
                 yield mix(np.sum(words[lo:hi] * _PLACE[:hi - lo], keepdims=True, dtype=U64) + U64(hi - lo))
             else:
                 yield words[:0]
-        at = to
