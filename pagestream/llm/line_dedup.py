@@ -114,7 +114,7 @@ def match_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     lines = rows.mapInArrow(places, "id long, line long, set long")
     firsts = cut(lines.groupBy("set").agg(F.min(F.struct("id", "line")).alias("first")))
-    prefix = rows.mapInArrow(prefixes, "word long, set long, sketch long, size_place long")
+    prefix = rows.mapInArrow(prefixes, "word long, set long, sketch long, size_place long").repartition("word")
     side = lambda s: prefix.select("word", F.col("set").alias(s), F.col("sketch").alias(f"sketch_{s}"),
                                    F.shiftright("size_place", 16).alias(f"n_{s}"), F.col("size_place").bitwiseAND(65535).alias(f"place_{s}"))
     possible = F.expr("a < b and 5 * least(n_a, n_b) >= 4 * greatest(n_a, n_b) "
