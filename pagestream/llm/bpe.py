@@ -16,7 +16,7 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: The vocabulary's split pattern: each match is encoded by itself.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SLICE_CHARS = 1_000_000
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 LONG_WORD = 64
 
 #: Rows of ``state`` are tokens of words; ``rank`` is that of the token merged with its right
@@ -97,7 +97,7 @@ class Codec:
         merges = pa.table({"pair": left * (1 << 32) + right, "merged": merged.astype(np.int32)})
         early = pa.table({"merged": np.unique(np.r_[left[merged < left], right[merged < right]]).astype(np.int32)})
         vocabulary = pa.table({"token": pa.array(ranks.values(), pa.int32()), "letters": [t.decode("latin-1") for t in ranks]})
-        self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "500MB"})
+        self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         for name, table in (("merges", merges), ("early", early), ("vocabulary", vocabulary)):
             self.sql.register("loaded", table)
             self.sql.execute(f"create table {name} as from loaded")

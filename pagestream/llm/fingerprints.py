@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from pagestream.llm.storage import cut
 
-SAMPLES = 16
+SAMPLES = 32
 _TOGETHER = 8  # samples drawn from one row, which keeps the generated code small enough to be compiled
 _SIGN = 4  # hex digits kept of each sample
 

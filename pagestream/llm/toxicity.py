@@ -20,7 +20,7 @@ FLOOR = 0.7
 SHARPEN = 4
 SMOOTH = 60
 COVER = 3
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 300_000
 THRESHOLD = 0.3
 
 _JUNK = bytes(c for c in range(33, 127) if not chr(c).isalnum())
