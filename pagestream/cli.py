@@ -19,6 +19,7 @@ Examples::
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from pagestream.plans import log_jobs, merge_jobs, store_jobs, topic_jobs
 from pagestream.session import build_session
@@ -35,11 +36,13 @@ def find_job(name: str):
     raise SystemExit(f"unknown job: {name}")
 
 
-def _params(pairs: list[str]) -> dict[str, str]:
+def _params(job, pairs: list[str]) -> dict[str, str | int]:
+    """``key=value`` pairs as the job's arguments, whole numbers where its default is one."""
+    defaults = {name: p.default for name, p in inspect.signature(job).parameters.items()}
     out = {}
     for pair in pairs:
         key, _, value = pair.partition("=")
-        out[key] = value
+        out[key] = int(value) if isinstance(defaults.get(key), int) else value
     return out
 
 
@@ -69,7 +72,8 @@ def main(argv: list[str] | None = None) -> None:
         compact_tables(spark, args.out_root, args.upto)
         return
     if args.command == "job":
-        result = find_job(args.name)(spark, args.data_dir, **_params(args.param))
+        run = find_job(args.name)
+        result = run(spark, args.data_dir, **_params(run, args.param))
         if args.output:
             result.write.mode("errorifexists").parquet(args.output)
         else:

@@ -10,14 +10,16 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 # The Arrow-batched helpers below run on executors; ship this module's code
 # with them so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # from_json options: JSON proper, not the single-quoted dialect Spark allows by default.
-STRICT_JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+# Spark's own limits on the length of texts and numbers and on nesting would reject valid messages.
+STRICT_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE",
+                       "maxStringLen": "2147483647", "maxNumLen": "2147483647", "maxNestingDepth": "100000"}
 
 
 def decode_utf8(value: Column) -> Column:
@@ -25,6 +27,46 @@ def decode_utf8(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def _open_texts(kind: DataType) -> DataType:
+    """The type with a variant in place of each text, as Spark would turn other values into text."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _open_texts(f.dataType)) for f in kind.fields])
+    return VariantType() if isinstance(kind, StringType) else kind
+
+
+def _close_texts(value: Column, kind: DataType, flags: tuple[str, ...], name: str = "") -> Column:
+    if isinstance(kind, StructType):
+        fields = F.struct(*[_close_texts(value[f.name], f.dataType, flags, f.name).alias(f.name) for f in kind.fields])
+        return F.when(value.isNotNull(), fields)
+    if isinstance(kind, StringType):
+        allowed = ["STRING", "BOOLEAN"] if name in flags else ["STRING"]
+        return F.when(F.schema_of_variant(value).isin(allowed), F.try_variant_get(value, "$", "string"))
+    return value
+
+
+_WHOLE = "_whole_text"
+
+
+def parse_object(text: Column, schema: StructType, flags: tuple[str, ...] = ()) -> Column:
+    """The fields of ``schema`` from a text that is one JSON object, else null.
+
+    Text fields take JSON strings only; those named in ``flags`` also take true and false.  The
+    text is read as the only element of an array, so anything behind the object makes it invalid.
+    Only a text that could close this array itself is also read as the only field of an object.
+    """
+    closes = text.rlike(r"\}\s*\]")
+    read = StructType([*_open_texts(schema).fields, StructField(_WHOLE, StringType())])
+    wrapped = F.array(F.concat(F.lit("["), text, F.lit("]")), F.when(closes, F.concat(F.lit(f'{{"{_WHOLE}":'), text, F.lit("}"))))
+    parsed = F.transform(wrapped, lambda t: F.from_json(t, ArrayType(read), STRICT_JSON_OPTIONS))
+
+    def settle(p: Column) -> Column:
+        one, field = F.get(p, F.lit(0)), F.get(F.get(p, F.lit(1)), F.lit(0))
+        return F.when((F.size(one) == 1) & (~closes | field[_WHOLE].isNotNull()), _close_texts(F.get(one, F.lit(0)), schema, flags))
+
+    # The parse is the argument of a function of one element, so that it stands in the plan once.
+    return F.get(F.transform(F.array(parsed), settle), F.lit(0))
+
+
 def _reject_constant(name):
     raise ValueError(f"not JSON: {name}")
 
@@ -38,7 +80,7 @@ def _json_kind(text) -> str | None:
         except UnicodeDecodeError:
             return None
     try:
-        value = json.loads(text, parse_constant=_reject_constant)
+        value = json.loads(text, parse_constant=_reject_constant, parse_int=len)
     except (ValueError, RecursionError):
         return None
     if isinstance(value, dict):
@@ -68,6 +110,5 @@ def json_kind(values: pd.Series) -> pd.Series:
 
 def meta_id(payload: Column) -> Column:
     """``meta.id`` of a JSON payload when it is a string, else ``'no_id'``."""
-    node = F.try_variant_get(F.try_parse_json(payload), "$.meta.id", "variant")
-    return F.when(F.schema_of_variant(node) == "STRING",
-                  F.variant_get(node, "$", "string")).otherwise(F.lit("no_id"))
+    schema = StructType([StructField("meta", StructType([StructField("id", StringType())]))])
+    return F.coalesce(parse_object(payload, schema)["meta"]["id"], F.lit("no_id"))

@@ -12,19 +12,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from pagestream.functions.jsonfn import STRICT_JSON_OPTIONS, decode_utf8
+from pagestream.functions.jsonfn import decode_utf8, parse_object
 from pagestream.functions.timefn import local_date, parse_event_time
 from pagestream.schemas import (CLEAN_EVENT_READ, CLEAN_FIELDS, EVENT_COLUMNS,
                                 RAW_EVENT, REQUIRED_FIELDS)
 
-_JSON_WHITESPACE = " \t\n\r"
-
 
 def is_json_object(text: Column) -> Column:
     """True when the text parses as JSON and its value is an object."""
-    return F.coalesce(F.ltrim(text, F.lit(_JSON_WHITESPACE)).startswith("{")
-                      & F.try_parse_json(text).isNotNull(), F.lit(False))
+    return parse_object(text, StructType([StructField("any", BooleanType())])).isNotNull()
 
 
 def parsed_once(parsed: Column) -> Column:
@@ -44,7 +42,7 @@ def parse_raw(df: DataFrame, value: str = "value") -> DataFrame:
     wrong JSON type is null and anything that is not a JSON object gives a
     struct of nulls.
     """
-    parsed = F.from_json(decode_utf8(F.col(value)), RAW_EVENT, STRICT_JSON_OPTIONS)
+    parsed = parse_object(decode_utf8(F.col(value)), RAW_EVENT)
     return df.select("*", parsed_once(parsed).alias("event"))
 
 
@@ -88,7 +86,7 @@ def parse_clean(df: DataFrame, value: str = "value", keep: list[str] | None = No
     """
     text = decode_utf8(F.col(value))
     parsed = df.select(*(keep or []), text.alias("raw")).select(
-        "*", parsed_once(F.from_json("raw", CLEAN_EVENT_READ, STRICT_JSON_OPTIONS)).alias("event"))
+        "*", parsed_once(parse_object(F.col("raw"), CLEAN_EVENT_READ, flags=("user_is_bot",))).alias("event"))
     return parsed.select(*(keep or []), "raw",
                          *[F.col("event")[f.name].alias(f.name) for f in CLEAN_EVENT_READ.fields])
 

@@ -46,13 +46,11 @@ def fill_hours(spine: DataFrame, nested: DataFrame, name: str) -> DataFrame:
     """Spine left-joined to the lists; an hour without rows gets an empty list."""
     entry_type = nested.schema[name].dataType
     joined = spine.join(nested, "time_start", "left")
-    # One row per spine hour: a bounded result, sorted in a single task
-    # instead of through a sampled range exchange.
     return joined.select(
         hour_text(F.col("time_start")).alias("time_start"),
         hour_text(F.col("time_start") + _hour()).alias("time_end"),
         F.coalesce(F.col(name), F.array().cast(entry_type)).alias(name),
-    ).coalesce(1).sortWithinPartitions("time_start")
+    ).orderBy("time_start")
 
 
 def domain_stats_report(log: DataFrame, as_of, hours: int = 6, lag: int = 1) -> DataFrame:
@@ -98,7 +96,7 @@ def domain_count(counts: DataFrame, domain: str) -> DataFrame:
 def page_lookup(pages: DataFrame, page_id: int) -> DataFrame:
     """One row for a page id from a page table, or the miss row."""
     hit = pages.where(F.col("page_id") == F.lit(page_id)).agg(
-        F.max_by(F.struct("page_title", "domain", "dt"), F.col("dt")).alias("p"),
+        F.max_by(F.struct("page_title", "domain", "dt"), F.struct("dt")).alias("p"),
         F.count(F.lit(1)).alias("n"))
     found = F.col("n") > 0
     return hit.select(

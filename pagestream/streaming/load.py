@@ -165,6 +165,10 @@ def read_loaded_log(spark: SparkSession, out_root: str) -> DataFrame:
     return compacted.select(*ARRIVAL_ORDER, *EVENT_COLUMNS).unionByName(newer)
 
 
+#: A compacted slice has up to so many files of one day, each written by a task of its own.
+LOG_FILES_PER_DAY = 32
+
+
 def compact_log(spark: SparkSession, out_root: str, upto: int) -> None:
     """Rewrite the log batches after the last compaction and up to ``upto`` as one
     slice partitioned by ``event_date``: fewer, larger files for date-range scans."""
@@ -174,7 +178,8 @@ def compact_log(spark: SparkSession, out_root: str, upto: int) -> None:
     rows = (snapshots.read_batches(spark, out_root, "log", after=done)
             .where(F.col("batch_id") <= upto).drop("batch_id"))
     path = f"{out_root.rstrip('/')}/_compacted/log/upto={upto}/run={snapshots.new_run_id()}"
-    rows.repartition("event_date").write.mode("errorifexists").partitionBy("event_date").parquet(path)
+    part = F.pmod(F.xxhash64(*MESSAGE_KEY), F.lit(LOG_FILES_PER_DAY))
+    rows.repartition("event_date", part).write.mode("errorifexists").partitionBy("event_date").parquet(path)
 
 
 def _current_partials(spark: SparkSession, out_root: str, name: str) -> tuple[DataFrame, int | None]:
@@ -194,8 +199,12 @@ def compact_tables(spark: SparkSession, out_root: str, upto: int) -> None:
     and the log's new batches into a date-partitioned slice.
 
     Run it now and then (outside the stream, or from a batch job); later
-    reads then merge one compacted table plus the few newer batches.
+    reads then merge one compacted table plus the few newer batches.  ``upto`` may
+    not lie beyond the last committed batch, as batches that follow would be skipped.
     """
+    last = snapshots.read_batches(spark, out_root, "batch_reports").agg(F.max("batch_id")).first()[0]
+    if last is None or upto > last:
+        raise ValueError(f"batch {upto} is not committed yet; the last one is {last}")
     for name in TABLES:
         compacted, done = snapshots.latest_compaction(spark, out_root, name)
         if done is not None and done >= upto:
