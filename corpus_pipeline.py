@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pagestream.llm import bpe, exact_dedup, mixing, near_duplicates, toxicity
+from pagestream.llm.storage import prepare
 from pagestream.session import work_dir
 
 
@@ -51,6 +52,7 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents, each written to the shared work folder and read again by the next."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    prepare(spark)
     folder = work_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"

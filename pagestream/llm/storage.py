@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def prepare(spark: SparkSession) -> None:
+    """Name the shared checkpoint folder to Spark, where that hasn't been done yet.
+
+    The folder is the session's ``spark.checkpoint.dir``; where none is set, one beside the
+    warehouse is used, which driver and executors share as well.
+    """
+    if not spark.sparkContext.getCheckpointDir():
+        folder = (spark.conf.get("spark.checkpoint.dir", None)
+                  or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+        spark.sparkContext.setCheckpointDir(folder)
 
 
 def cut(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and go on from there.
 
-    Later steps then survive lost executors without repeating earlier ones.  The folder is the
-    session's ``spark.checkpoint.dir``; where none is set, one beside the warehouse is used,
-    which driver and executors share as well.
+    Later steps then survive lost executors without repeating earlier ones.
     """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        folder = (df.sparkSession.conf.get("spark.checkpoint.dir", None)
-                  or df.sparkSession.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
-        context.setCheckpointDir(folder)
+    prepare(df.sparkSession)
     return df.checkpoint()
