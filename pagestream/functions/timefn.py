@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 # Date, 'T' or space, hh:mm, optional :ss and fraction, optional zone.
 ISO_DATETIME = (r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?"
-                r"(Z|z|[+-]\d{2}(:?\d{2})?)?$")
+                r"(Z|[+-]\d{2}(:?\d{2})?)?$")
 
 SECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 MICRO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"

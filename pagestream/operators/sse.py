@@ -48,7 +48,7 @@ def frame_fields(framed: DataFrame) -> DataFrame:
     parsed = F.transform(fields, lambda ln: F.struct(
         F.when(ln.contains(":"), F.substring_index(ln, ":", 1)).otherwise(ln).alias("name"),
         F.when(ln.contains(":"),
-               F.regexp_replace(F.substring(ln, F.instr(ln, ":") + 1, 1 << 30), "^ ", ""))
+               F.regexp_replace(F.substr(ln, F.instr(ln, ":") + 1), "^ ", ""))
         .otherwise(F.lit("")).alias("value")))
     out = framed.withColumn("_f", parsed)
 
