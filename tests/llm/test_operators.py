@@ -124,7 +124,7 @@ def test_fingerprints(docs, rows):
     assert have[7].fingerprint == have[8].fingerprint != have[20].fingerprint
 
 
-def test_tokens_equal_the_reference_encoder(docs, rows):
+def test_tokens_equal_those_of_tiktoken(docs, rows):
     import tiktoken
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE)
     encoder = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=bpe.read_ranks(ranks), special_tokens={})
