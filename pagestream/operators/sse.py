@@ -17,8 +17,8 @@ from pagestream.functions.jsonfn import json_kind, meta_id
 
 
 def _frame_lines(body):
-    """Array of complete frames, each an array of its lines."""
-    parts = F.split(body, "\n\n")
+    """Array of complete frames, each an array of its lines, which end with CR, LF or both."""
+    parts = F.split(F.regexp_replace(body, "\r\n?", "\n"), "\n\n")
     complete = F.slice(parts, 1, F.size(parts) - 1)  # the last piece is never closed
     return F.transform(complete, lambda t: F.split(t, "\n"))
 

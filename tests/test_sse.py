@@ -90,3 +90,12 @@ def test_text_captures_read_one_per_file(spark, tmp_path):
     assert caps.count() == 2
     pub = sse.publishable(caps).collect()
     assert sorted(r["payload"] for r in pub) == sorted(['{"a":1}', '{"a":\n3}'] * 2)
+
+
+def test_line_ends(spark):
+    """A made-up capture reads the same with either kind of line end."""
+    from pagestream.operators.sse import frames
+    body = "event: message\ndata: 1\n\nid: 2\n\n"
+    df = spark.createDataFrame([(1, body), (2, body.replace("\n", "\r\n"))], "capture_id int, body string")
+    rows = {(r.capture_id, r.frame_pos): r.lines for r in frames(df).collect()}
+    assert rows[1, 1] == rows[2, 1] == ["event: message", "data: 1"] and len(rows) == 4
