@@ -21,11 +21,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pagestream.plans import log_jobs, merge_jobs, store_jobs, topic_jobs
+from pagestream.plans import daily_jobs, log_jobs, merge_jobs, repair_jobs, store_jobs, topic_jobs
 from pagestream.session import build_session
 from pagestream.sources.topics import kafka_options, read_topic
 
-JOB_MODULES = [log_jobs, topic_jobs, merge_jobs, store_jobs]
+JOB_MODULES = [log_jobs, topic_jobs, merge_jobs, store_jobs, daily_jobs, repair_jobs]
 
 
 def find_job(name: str):

@@ -163,9 +163,12 @@ def raw_to_events(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return typed.where(F.col("created_at").isNotNull()).select(*(keep or []), *EVENT_COLUMNS)
 
 
+def classify_raw(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Parse raw messages and tag each with the ``reason`` why it isn't loaded, null when accepted."""
+    flat = flatten_raw(parse_raw(df), [*(keep or []), "value"])
+    return flat.withColumn("raw", decode_utf8(F.col("value"))).drop("value").withColumn("reason", _reason(F.col("raw")))
+
+
 def raw_rejects(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Raw messages that ``raw_to_events`` does not accept, with a reason."""
-    flat = flatten_raw(parse_raw(df), keep + ["value"] if keep else ["value"])
-    text = decode_utf8(F.col("value"))
-    return (flat.withColumn("reason", _reason(text)).where(F.col("reason").isNotNull())
-            .select(*(keep or []), "reason", text.alias("raw")))
+    return rejected_messages(classify_raw(df, keep), keep)

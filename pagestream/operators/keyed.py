@@ -81,6 +81,13 @@ def merge_pages_by_id(stored: DataFrame, new: DataFrame, order: Column) -> DataF
     return pages_by_id(both, F.col("_order"))
 
 
+def merge_pages_by_user(stored: DataFrame, new: DataFrame, order: Column) -> DataFrame:
+    """Upsert the per-performer page table: the last-arriving new event wins, else the stored row."""
+    both = _ranked(stored.select("user_id", "page_id", F.col("dt").alias("created_at")), new, order,
+                   ["user_id", "page_id", "created_at"])
+    return pages_by_user(both, F.col("_order"))
+
+
 def merge_users(stored: DataFrame, new: DataFrame, order: Column) -> DataFrame:
     """Upsert performer names: the last-arriving new name wins, null included."""
     both = _ranked(stored.select("user_id", "user_name"), new, order, ["user_id", "user_name"])

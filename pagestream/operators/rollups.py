@@ -95,7 +95,7 @@ def _chunk(order: str, df: DataFrame):
 
 def gather_titles(rows: DataFrame, keys: list[str], order: str = "id",
                   name: str = "page_titles") -> DataFrame:
-    """Per group of ``keys``: titles in arrival order, repeats kept.
+    """Per group of ``keys``: titles in arrival order, repeats kept, and the number of rows as ``title_rows``.
 
     Titles are first collected and sorted per (group, arrival chunk), so a
     group holding a large share of the rows is sorted in many tasks; the
@@ -103,9 +103,11 @@ def gather_titles(rows: DataFrame, keys: list[str], order: str = "id",
     """
     first = (rows.withColumn("_chunk", _chunk(order, rows))
              .groupBy(*keys, "_chunk")
-             .agg(F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), "page_title"))).alias("_t")))
+             .agg(F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), "page_title"))).alias("_t"),
+                  F.count(F.lit(1)).alias("_rows")))
     pieces = F.array_sort(F.collect_list(F.struct("_chunk", F.transform("_t", lambda x: x["page_title"]).alias("t"))))
-    return first.groupBy(*keys).agg(F.flatten(F.transform(pieces, lambda p: p["t"])).alias(name))
+    return first.groupBy(*keys).agg(F.flatten(F.transform(pieces, lambda p: p["t"])).alias(name),
+                                    F.sum("_rows").alias("title_rows"))
 
 
 def hourly_user_pages(log: DataFrame, order: str = "id") -> DataFrame:
@@ -116,8 +118,7 @@ def hourly_user_pages(log: DataFrame, order: str = "id") -> DataFrame:
     """
     keys = ["time_start", "user_id", "user_name"]
     titles = gather_titles(_named(log), keys, order)
-    # Every row adds one title (null titles included), so the list size is the count.
-    return titles.select(*keys, F.size("page_titles").cast("long").alias("page_count"), "page_titles")
+    return titles.select(*keys, F.col("title_rows").alias("page_count"), "page_titles")
 
 
 def top_user_groups(log: DataFrame, k: int = 20) -> DataFrame:

@@ -111,6 +111,11 @@ def latest_events(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
         "user_name", "user_is_bot")
 
 
+def preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of the log, to see that the jobs fill it."""
+    return reports.preview(read_log(spark, data_dir), n, ["id"])
+
+
 def registered_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event counts for every domain of the first-seen table, 0 when none."""
     registered = read_table(spark, data_dir, "domain_firsts", ["domain"])

@@ -7,6 +7,9 @@ arrives after it.  Arrival order inside the stretch is
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,34 +28,61 @@ def new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_clean(read_table(spark, data_dir, "clean_events"), keep=ARRIVAL_ORDER)
 
 
+class Merge(NamedTuple):
+    """How a keyed table takes in new events."""
+    start: str  # the table that holds its state before any stretch was merged
+    keys: list[str]
+    values: list[str]
+    apply: Callable[[DataFrame, DataFrame], DataFrame]
+
+
+#: By the name of the table that a merge keeps.
+MERGES = {
+    "pages_by_id": Merge("known_pages", ["page_id"], ["page_title", "domain", "dt"],
+                         lambda stored, new: keyed.merge_pages_by_id(stored, new, _order())),
+    "users": Merge("known_users", ["user_id"], ["user_name"],
+                   lambda stored, new: keyed.merge_users(stored, new, _order())),
+    "domains_created": Merge("domain_firsts", ["domain"], ["created_at"],
+                             lambda stored, new: keyed.merge_domain_firsts(stored, new, _order())),
+    "domain_page_counts": Merge("domain_tallies", ["domain"], ["page_count"], keyed.merge_domain_counts),
+    "user_page_counts_by_date": Merge("user_day_tallies", ["dt", "user_id"], ["page_count"],
+                                      lambda stored, new: keyed.merge_user_day_counts(stored, new, F.col("event_date"))),
+}
+
+
+def start_of(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The state of a keyed table before any stretch was merged."""
+    merge = MERGES[table]
+    return read_table(spark, data_dir, merge.start, merge.keys + merge.values)
+
+
+def _merged(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return MERGES[table].apply(start_of(spark, data_dir, table), new_events(spark, data_dir))
+
+
 def merge_pages_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page table upserted with the new stretch; the last-arriving write wins."""
-    stored = read_table(spark, data_dir, "known_pages", ["page_id", "page_title", "domain", "dt"])
-    return keyed.merge_pages_by_id(stored, new_events(spark, data_dir), _order())
+    return _merged(spark, data_dir, "pages_by_id")
 
 
 def merge_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Performer names upserted with the new stretch; the last-arriving name wins, null too."""
-    stored = read_table(spark, data_dir, "known_users", ["user_id", "user_name"])
-    return keyed.merge_users(stored, new_events(spark, data_dir), _order())
+    return _merged(spark, data_dir, "users")
 
 
 def merge_domain_firsts(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-seen table with newly seen domains inserted; stored entries never change."""
-    stored = read_table(spark, data_dir, "domain_firsts", ["domain", "created_at"])
-    return keyed.merge_domain_firsts(stored, new_events(spark, data_dir), _order())
+    return _merged(spark, data_dir, "domains_created")
 
 
 def merge_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-domain counters plus the new stretch."""
-    stored = read_table(spark, data_dir, "domain_tallies", ["domain", "page_count"])
-    return keyed.merge_domain_counts(stored, new_events(spark, data_dir))
+    return _merged(spark, data_dir, "domain_page_counts")
 
 
 def merge_user_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-day, per-performer counters plus the new stretch, days as written in each event."""
-    stored = read_table(spark, data_dir, "user_day_tallies", ["dt", "user_id", "page_count"])
-    return keyed.merge_user_day_counts(stored, new_events(spark, data_dir), F.col("event_date"))
+    return _merged(spark, data_dir, "user_page_counts_by_date")
 
 
 def clean_pages_by_user(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,15 +7,14 @@ session's checkpoint dir) and returns what it stored, read back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.errors import AnalysisException
-
 from pagestream.operators import ingest, keyed, reports, rollups, sse
 from pagestream.plans import merge_jobs
 from pagestream.plans.log_jobs import AS_OF
-from pagestream.schemas import EVENT_COLUMNS, MESSAGE_KEY
+from pagestream.schemas import ARRIVAL_ORDER, MESSAGE_KEY
 from pagestream.session import work_dir
 from pagestream.sources import sinks, snapshots
 from pagestream.sources.tables import read_log, read_table
@@ -24,17 +23,17 @@ from pagestream.sources.topics import publish
 ROLLUPS = ["domain_stats_by_hour", "bot_stats_by_hour", "top_users_by_hour"]
 
 
-def _rollups(log: DataFrame, k: int = 20) -> dict[str, DataFrame]:
+def _rollups(log: DataFrame, order: str, k: int = 20) -> dict[str, DataFrame]:
     return {
         "domain_stats_by_hour": rollups.hourly_domain_counts(log),
         "bot_stats_by_hour": rollups.hourly_bot_counts(log),
-        "top_users_by_hour": rollups.top_users_per_hour(log, k),
+        "top_users_by_hour": rollups.top_users_per_hour(log, k, order),
     }
 
 
-def write_rollups(log: DataFrame, spine: DataFrame, out_root: str, run_id: str) -> None:
+def write_rollups(log: DataFrame, spine: DataFrame, out_root: str, run_id: str, order: str = "id") -> None:
     """Write the three rollups for the hours of ``spine``, each hour replaced whole."""
-    for table, df in _rollups(log).items():
+    for table, df in _rollups(log, order).items():
         sinks.write_hours(df, spine, out_root, table, run_id)
 
 
@@ -53,9 +52,12 @@ def refresh_rollups(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
     out_root = out_root or work_dir(spark, "rollups")
     log = read_log(spark, data_dir, ["id", "domain", "created_at", "user_id", "user_name",
                                      "page_title", "user_is_bot"])
-    window = rollups.trailing_hours(log, as_of)
+    window = rollups.trailing_hours(log, as_of).persist(StorageLevel.MEMORY_AND_DISK)
     spine = reports.hour_spine(spark, as_of)
-    write_rollups(window, spine, out_root, snapshots.new_run_id())
+    try:
+        write_rollups(window, spine, out_root, snapshots.new_run_id())
+    finally:
+        window.unpersist()
     hours = spine.select("time_start")
     stored = read_rollup(spark, out_root, "domain_stats_by_hour")
     return stored.join(hours, "time_start", "left_semi").select("time_start", "domain", "page_count")
@@ -115,49 +117,71 @@ def rebuild_tables_from_log(spark: SparkSession, data_dir: str,
     return counts
 
 
-def _store(spark: SparkSession, df: DataFrame, table: str, out_root: str | None) -> DataFrame:
+def stretch_of(messages: DataFrame) -> str:
+    """A name for a stretch of a topic, the same whenever it holds the same messages."""
+    row = messages.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*ARRIVAL_ORDER))).first()
+    return f"messages-{row[0]}-{(row[1] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
+
+
+def _store(spark: SparkSession, data_dir: str, table: str, out_root: str | None) -> DataFrame:
+    """Merge the new stretch into the table's current version and store it as the next one.
+
+    The first merge starts from the table in ``data_dir``.  A stretch that was merged before changes nothing.
+    """
     out_root = out_root or work_dir(spark, "tables")
-    sinks.write_table(df, out_root, table, snapshots.new_run_id())
-    return snapshots.read_snapshot(spark, out_root, table).select(*df.columns)
+    merge = merge_jobs.MERGES[table]
+    messages = read_table(spark, data_dir, "clean_events")
+    stretch = stretch_of(messages)
+    merged = {r["stretch"] for r in snapshots.versions(spark, out_root, table).select("stretch").distinct().collect()}
+    if stretch not in merged:
+        stored = snapshots.read_snapshot(spark, out_root, table) if merged else merge_jobs.start_of(spark, data_dir, table)
+        sinks.write_table(merge.apply(stored, ingest.load_clean(messages, keep=ARRIVAL_ORDER)), out_root, table,
+                          snapshots.new_run_id(), stretch)
+    return snapshots.read_snapshot(spark, out_root, table)
 
 
 def store_pages_by_id(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Merge the new stretch into the page table and store it as the current version."""
-    return _store(spark, merge_jobs.merge_pages_by_id(spark, data_dir), "pages_by_id", out_root)
+    return _store(spark, data_dir, "pages_by_id", out_root)
 
 
 def store_users(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Merge the new stretch into the performer names and store them."""
-    return _store(spark, merge_jobs.merge_users(spark, data_dir), "users", out_root)
+    return _store(spark, data_dir, "users", out_root)
 
 
 def store_domain_firsts(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Insert newly seen domains into the first-seen table and store it."""
-    return _store(spark, merge_jobs.merge_domain_firsts(spark, data_dir), "domains_created", out_root)
+    return _store(spark, data_dir, "domains_created", out_root)
 
 
 def store_domain_counts(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Add the new stretch to the per-domain counters and store them."""
-    return _store(spark, merge_jobs.merge_domain_counts(spark, data_dir), "domain_page_counts", out_root)
+    return _store(spark, data_dir, "domain_page_counts", out_root)
 
 
 def store_user_day_counts(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Add the new stretch to the per-day, per-performer counters and store them."""
-    return _store(spark, merge_jobs.merge_user_day_counts(spark, data_dir),
-                  "user_page_counts_by_date", out_root)
+    return _store(spark, data_dir, "user_page_counts_by_date", out_root)
 
 
 def ingest_raw_topic(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Raw topic to the log in one job: accepted events appended by date, rejects quarantined.
+    """Append a stretch of the raw topic to the log by date, and quarantine the messages not accepted.
 
-    Returns the appended log rows.
+    The topic is parsed once for both.  A stretch that is ingested again counts once.  Returns the
+    whole log, earlier stretches included.
     """
     out_root = out_root or work_dir(spark, "ingest")
     raw = read_table(spark, data_dir, "raw_events")
-    run_id = snapshots.new_run_id()
-    sinks.append_log(ingest.raw_to_events(raw, keep=MESSAGE_KEY), out_root, run_id)
-    sinks.quarantine(ingest.raw_rejects(raw, keep=MESSAGE_KEY), out_root, run_id)
-    return snapshots.read_snapshot(spark, out_root, "log").select(*MESSAGE_KEY, *EVENT_COLUMNS)
+    stretch, run_id = stretch_of(raw), snapshots.new_run_id()
+    classified = ingest.classify_raw(raw, keep=MESSAGE_KEY).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        events = ingest.accepted_events(classified, keep=MESSAGE_KEY)
+        sinks.append_log(events, out_root, run_id, stretch)
+        sinks.quarantine(ingest.rejected_messages(classified, keep=MESSAGE_KEY), out_root, run_id, stretch)
+    finally:
+        classified.unpersist()
+    return sinks.read_appended_log(spark, out_root, events.schema)
 
 
 def publish_captures(spark: SparkSession, data_dir: str, out_root: str | None = None,
@@ -173,11 +197,9 @@ def publish_captures(spark: SparkSession, data_dir: str, out_root: str | None =
     out_root = out_root or work_dir(spark, "captures")
     record = f"{out_root}/raw_topic"
     captures = read_table(spark, data_dir, "feed_captures", ["capture_id", "body"])
-    try:
-        done = spark.read.parquet(record).select("capture_id").distinct()
-        captures = captures.join(done, "capture_id", "left_anti")
-    except AnalysisException:  # nothing published yet
-        pass
+    published = snapshots.read_if_any(spark, record)
+    if published is not None:
+        captures = captures.join(published.select("capture_id").distinct(), "capture_id", "left_anti")
     payloads = sse.publishable(captures)
     if kafka_servers:
         payloads = payloads.cache()

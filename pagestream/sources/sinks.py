@@ -7,25 +7,34 @@ partitioned by hour so a refresh replaces hours, not the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pagestream.sources import snapshots
 
 
-def append_log(events: DataFrame, root: str, run_id: str) -> str:
-    """Append typed events to the log under ``root/log``, partitioned by date."""
-    return snapshots.write_snapshot(events, root, "log", run_id, partition_by=["event_date"])
+def append_log(events: DataFrame, root: str, run_id: str, stretch: str) -> str:
+    """Append a stretch of typed events to the log under ``root/log``, partitioned by date.
+
+    Appending the same stretch again replaces it, so its events count once.
+    """
+    return snapshots.write_snapshot(events, root, "log", run_id, ["event_date"], stretch, append=True)
+
+
+def read_appended_log(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """All stretches of the log, with the columns of ``schema``."""
+    return snapshots.read_latest_per_key(spark, root, "log", "stretch", schema).select(*schema.names)
 
 
-def quarantine(rejects: DataFrame, root: str, run_id: str) -> str:
-    """Keep rejected messages with their reason, for inspection and replay."""
-    return snapshots.write_snapshot(rejects, root, "rejects", run_id)
+def quarantine(rejects: DataFrame, root: str, run_id: str, stretch: str) -> str:
+    """Keep a stretch's rejected messages with their reason, for inspection and replay."""
+    return snapshots.write_snapshot(rejects, root, "rejects", run_id, stretch=stretch, append=True)
 
 
-def write_table(df: DataFrame, root: str, table: str, run_id: str) -> str:
+def write_table(df: DataFrame, root: str, table: str, run_id: str, stretch: str = "") -> str:
     """Replace a keyed table whole: a new run that readers take as current."""
-    return snapshots.write_snapshot(df, root, table, run_id)
+    return snapshots.write_snapshot(df, root, table, run_id, stretch=stretch)
 
 
 def write_hours(df: DataFrame, spine: DataFrame, root: str, table: str, run_id: str) -> str:

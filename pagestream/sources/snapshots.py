@@ -3,7 +3,9 @@
 Jobs never delete earlier output.  A job that replaces a table writes a new
 ``run=`` folder and readers take the newest run; a job that replaces some
 hours writes them under a new run and readers take, per hour, the newest run
-holding that hour.  Streaming batches write under ``batch_id=``/``attempt=``
+holding that hour.  A job that appends names the stretch of input it read, and
+readers take the newest run of every stretch.  A run counts once it is recorded
+as complete, after its last file is in place.  Streaming batches write under ``batch_id=``/``attempt=``
 and readers keep one attempt per batch, so a replayed batch never counts
 twice.  Each folder is written by one Spark job commit.
 """
@@ -16,6 +18,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def new_run_id() -> str:
@@ -24,31 +27,62 @@ def new_run_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
+def read_if_any(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet rows below ``path``, or None where nothing has been written yet."""
+    reader = spark.read.option("basePath", path)
+    try:
+        return (reader.schema(schema) if schema else reader).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def write_snapshot(df: DataFrame, root: str, table: str, run_id: str,
-                   partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as run ``run_id`` of ``table``; returns the folder."""
-    path = f"{root.rstrip('/')}/{table}/run={run_id}"
+                   partition_by: list[str] | None = None, stretch: str = "", append: bool = False) -> str:
+    """Write ``df`` as run ``run_id`` of ``table``; returns the folder.
+
+    ``stretch`` names the input that the run took in.  With ``append`` the run
+    replaces only earlier runs of the same stretch (see ``read_latest_per_key``).
+    """
+    base = f"{root.rstrip('/')}/{table}"
+    path = f"{base}/stretch={stretch}/run={run_id}" if append else f"{base}/run={run_id}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    mark = df.sparkSession.range(1).select(F.lit(run_id).alias("run"), F.lit(stretch).alias("stretch"))
+    mark.coalesce(1).write.mode("errorifexists").parquet(f"{root.rstrip('/')}/_versions/{table}/version={run_id}")
     return path
 
 
-def read_snapshot(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """The newest run of ``table``."""
-    base = f"{root.rstrip('/')}/{table}"
-    df = spark.read.option("basePath", base).parquet(base)
-    runs = df.select("run").distinct()  # one row per run: partition values only
-    newest = runs.agg(F.max("run").alias("run"))
-    return df.join(F.broadcast(newest), "run").drop("run")
+def versions(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """(run, stretch) of every complete run of ``table``."""
+    found = read_if_any(spark, f"{root.rstrip('/')}/_versions/{table}")
+    return spark.createDataFrame([], "run string, stretch string") if found is None else found.select("run", "stretch")
+
+
+def read_snapshot(spark: SparkSession, root: str, table: str, run: str | None = None) -> DataFrame:
+    """The newest complete run of ``table``, or the one named; only its folder is read."""
+    run = run or versions(spark, root, table).agg(F.max("run")).first()[0]
+    if run is None:
+        raise FileNotFoundError(f"no complete version of {table} below {root}")
+    return spark.read.parquet(f"{root.rstrip('/')}/{table}/run={run}")
+
 
+def read_latest_per_key(spark: SparkSession, root: str, table: str, key: str,
+                        schema: StructType | None = None) -> DataFrame:
+    """Rows of the newest complete run for each value of partition column ``key``.
 
-def read_latest_per_key(spark: SparkSession, root: str, table: str, key: str) -> DataFrame:
-    """Rows of the newest run for each value of partition column ``key``."""
+    With ``schema``, that of the rows, a table may also have no rows at all.
+    """
     base = f"{root.rstrip('/')}/{table}"
-    df = spark.read.option("basePath", base).parquet(base)
-    pairs = df.select(key, "run").distinct()
+    reader = spark.read.option("basePath", base)
+    if schema:
+        names = [f for f in schema.fields if f.name != key] + [StructField(key, StringType()), StructField("run", StringType())]
+        reader = reader.schema(StructType(names))
+    df = reader.parquet(base)
+    pairs = df.select(key, "run").distinct().join(versions(spark, root, table), "run", "left_semi")
     newest = pairs.groupBy(key).agg(F.max("run").alias("run"))
     return df.join(newest, [key, "run"]).drop("run")
 
@@ -106,10 +140,8 @@ def latest_compaction(spark: SparkSession, root: str, table: str):
 
     Only the folder names are read to find ``upto``: one small value.
     """
-    base = f"{root.rstrip('/')}/_compacted/{table}"
-    try:
-        marks = spark.read.option("basePath", base).parquet(base)
-    except AnalysisException:  # no compaction written yet
+    marks = read_if_any(spark, f"{root.rstrip('/')}/_compacted/{table}")
+    if marks is None:
         return None, None
     upto = marks.agg(F.max("upto")).first()[0]
     if upto is None:
@@ -119,5 +151,5 @@ def latest_compaction(spark: SparkSession, root: str, table: str):
     return rows.where(F.col("run") == newest).drop("upto", "run"), upto
 
 
-__all__ = ["new_run_id", "write_snapshot", "read_snapshot", "read_latest_per_key",
+__all__ = ["new_run_id", "read_if_any", "write_snapshot", "versions", "read_snapshot", "read_latest_per_key",
            "write_batch", "commit_batch", "committed", "read_batches"]

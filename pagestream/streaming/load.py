@@ -140,10 +140,8 @@ def start_load_stream(clean: DataFrame, out_root: str, checkpoint: str, *,
 
 def _log_slices(spark: SparkSession, out_root: str) -> tuple[DataFrame | None, int | None]:
     """Compacted log slices (newest run of each) and the last batch they cover."""
-    base = f"{out_root.rstrip('/')}/_compacted/log"
-    try:
-        rows = spark.read.option("basePath", base).parquet(base)
-    except AnalysisException:  # no compaction written yet
+    rows = snapshots.read_if_any(spark, f"{out_root.rstrip('/')}/_compacted/log")
+    if rows is None:
         return None, None
     newest = rows.select("upto", "run").distinct().groupBy("upto").agg(F.max("run").alias("run"))
     upto = rows.agg(F.max("upto")).first()[0]
@@ -158,7 +156,10 @@ def read_loaded_log(spark: SparkSession, out_root: str) -> DataFrame:
     compacted, upto = _log_slices(spark, out_root)
     try:
         newer = snapshots.read_batches(spark, out_root, "log", after=upto).select(*ARRIVAL_ORDER, *EVENT_COLUMNS)
-    except AnalysisException:  # no batch has accepted an event yet: no data files to read
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        # No batch has accepted an event yet: there are no data files to read.
         newer = spark.createDataFrame([], LOADED_LOG_SCHEMA)
     if compacted is None:
         return newer

@@ -3,13 +3,13 @@
 import pytest
 
 from compare import duck, duck_rows, spark_rows, sql_names, sql_of
-from pagestream.plans import log_jobs, merge_jobs, serving, store_jobs, topic_jobs
+from pagestream.plans import daily_jobs, log_jobs, merge_jobs, repair_jobs, serving, store_jobs, topic_jobs
 
 NAMES = sql_names()
 
 
 def job_of(name):
-    for module in (log_jobs, topic_jobs, merge_jobs, store_jobs, serving):
+    for module in (log_jobs, topic_jobs, merge_jobs, store_jobs, serving, daily_jobs, repair_jobs):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)

@@ -5,8 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from compare import duck, spark_rows
-from pagestream.operators import keyed, rollups
-from pagestream.plans import store_jobs
+from pagestream.operators import audits, keyed, rollups
+from pagestream.plans import daily_jobs, log_jobs, merge_jobs, store_jobs, topic_jobs
 from pagestream.sources import snapshots
 from streams_util import scratch
 
@@ -80,13 +80,66 @@ def test_merged_tables_are_stored(spark, small_dir):
     stored = store_jobs.store_domain_counts(spark, small_dir, out_root=out)
     again = store_jobs.store_domain_counts(spark, small_dir, out_root=out)
     assert spark_rows(stored) == spark_rows(again)
-    log = store_jobs.ingest_raw_topic(spark, small_dir, out_root=out)
-    assert log.count() > 0
-    assert spark.read.parquet(f"{out}/rejects").count() >= 0
+
+
+def _slices(spark, data_dir, table):
+    """The table's folder split in two stretches of a topic, by arrival."""
+    folders = []
+    rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
+    middle = rows.agg(F.percentile_approx(F.unix_micros("msg_time"), 0.5)).first()[0]
+    for part in (F.unix_micros("msg_time") <= middle, F.unix_micros("msg_time") > middle):
+        folders.append(scratch())
+        rows.where(part).write.parquet(f"{folders[-1]}/{table}.parquet")
+    return folders
+
+
+def test_stretches_of_the_raw_topic_add_up(spark, small_dir):
+    out = scratch()
+    first, second = _slices(spark, small_dir, "raw_events")
+    for stretch in (first, second, first):  # the first one again
+        log = store_jobs.ingest_raw_topic(spark, stretch, out_root=out)
+    assert spark_rows(log) == spark_rows(topic_jobs.raw_to_log(spark, small_dir))
+    rejects = snapshots.read_latest_per_key(spark, out, "rejects", "stretch").select("msg_partition", "msg_offset", "reason", "raw")
+    assert spark_rows(rejects) == spark_rows(topic_jobs.raw_reject_rows(spark, small_dir))
+
+
+def test_merges_go_on_from_stored_tables(spark, small_dir):
+    out = scratch()
+    first, second = _slices(spark, small_dir, "clean_events")
+    for table in ("known_pages", "user_day_tallies"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").write.parquet(f"{first}/{table}.parquet")
+    for job, whole in ((store_jobs.store_pages_by_id, merge_jobs.merge_pages_by_id),
+                       (store_jobs.store_user_day_counts, merge_jobs.merge_user_day_counts)):
+        for stretch in (first, second, first):
+            stored = job(spark, stretch, out_root=out)
+        assert spark_rows(stored) == spark_rows(whole(spark, small_dir))
+
+
+def test_daily_runs_end_like_one_merge(spark, small_dir):
+    out = scratch()
+    report = spark_rows(daily_jobs.load_by_day(spark, small_dir, out_root=out))
+    assert spark_rows(daily_jobs.load_by_day(spark, small_dir, out_root=out)) == report
+    for table, whole in (("users", merge_jobs.merge_users), ("domain_page_counts", merge_jobs.merge_domain_counts),
+                         ("pages_by_user", merge_jobs.clean_pages_by_user)):
+        assert spark_rows(snapshots.read_snapshot(spark, out, table)) == spark_rows(whole(spark, small_dir))
+
+
+def test_feed_to_rollups_counts_every_accepted_event(spark, small_dir):
+    out = scratch()
+    hours = daily_jobs.feed_to_rollups(spark, small_dir, out_root=out).collect()
+    log = snapshots.read_latest_per_key(spark, out, "log", "stretch")
+    assert hours and sum(s["page_count"] for h in hours for s in h["statistics"]) == log.count()
+    assert sum(s["created_by_bots"] for h in hours for s in h["statistics"]) == log.where("user_is_bot").count()
+    assert all(len(u["page_titles"]) == u["page_count"] for h in hours for u in h["users"])
+
+
+def test_wrong_title_lists_are_found(spark, small_dir):
+    log = log_jobs.read_log(spark, small_dir)
+    pages = rollups.hourly_user_pages(log).withColumn("page_titles", F.slice("page_titles", 2, 1000))
+    assert audits.log_consistency(log, pages=pages).first()["title_mismatch"] == pages.count()
 
 
 def test_publishing_captures_twice_publishes_each_once(spark, small_dir):
-    from pagestream.plans import topic_jobs
     out = scratch()
     first = store_jobs.publish_captures(spark, small_dir, out_root=out)
     again = store_jobs.publish_captures(spark, small_dir, out_root=out)
