@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from pagestream.llm.components import connected_components
 from pagestream.llm.shingles import U64, mix, shingle_sets
-from pagestream.llm.storage import cut
+from pagestream.llm.storage import cut, cut_texts
 
 #: A signature in more sets than this is common: a passage of many texts, or a group of near copies.
 COMMON = 32
@@ -169,11 +169,11 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     common = counts.where(F.col("count") > COMMON).select("signature")
     first_pairs = _near(_within(hits.join(counts.where(F.col("count") <= COMMON), "signature").select("signature", "id")), sets)
     first_pairs = cut(first_pairs)
-    crowded = cut(hits.join(common, "signature").select("id").distinct())
-
-    wanted = crowded.union(first_pairs.select("a")).union(first_pairs.select("b")).distinct()
-    texts = cut(all_docs.join(wanted, "id", "left_semi").groupBy("id").agg(F.max("text").alias("text")))
-    everything = _sets(texts.join(crowded, "id", "left_semi"), _every_signature, "id long, band long, signature long, k long")
+    crowded = hits.join(common, "signature").select("id", F.lit(True).alias("crowded"))
+    paired = first_pairs.select(F.explode(F.array("a", "b")).alias("id"), F.lit(False).alias("crowded"))
+    wanted = crowded.union(paired).groupBy("id").agg(F.max("crowded").alias("crowded"))
+    texts = cut_texts(all_docs.join(wanted, "id").groupBy("id", "crowded").agg(F.max("text").alias("text")))
+    everything = _sets(texts.where("crowded"), _every_signature, "id long, band long, signature long, k long")
     held = everything.withColumn("holders", F.count("*").over(Window.partitionBy("signature")))
     turn = F.row_number().over(Window.partitionBy("id", "band").orderBy("holders", "signature"))
     rarest = cut(held.withColumn("turn", turn).where("turn <= k + 1 and holders > 1").select("signature", "id", "holders").distinct())

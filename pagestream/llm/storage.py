@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagestream.session import work_dir
+
 
 def prepare(spark: SparkSession) -> None:
     """Name the shared checkpoint folder to Spark, where that hasn't been done yet.
@@ -24,3 +26,11 @@ def cut(df: DataFrame) -> DataFrame:
     """
     prepare(df.sparkSession)
     return df.checkpoint()
+
+
+def cut_texts(df: DataFrame) -> DataFrame:
+    """Like ``cut``, but as a compressed table, which takes less room where rows hold texts."""
+    prepare(df.sparkSession)
+    path = work_dir(df.sparkSession, "texts")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
