@@ -9,6 +9,7 @@ WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 BLOCK_WORDS = 16
 SHARD_WORDS = 1 << 18
+GOLDEN_RATIO = (5 ** 0.5 - 1) / 2
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
@@ -62,7 +63,7 @@ def words_in(text: str) -> Column:
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 seed: int = 7, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
-    """Each row of ``docs`` as ``row`` with size, source_size, target and taken words.
+    """Each row of ``docs`` as ``row`` with its shard, and size, source_size, target and taken words.
 
     Every source's words are dealt by a seeded hash to shards of about ``shard_words``, where they
     stand in seeded order, cut into blocks of ``block_words``.  Sainte-Lague gives each source a
@@ -93,23 +94,22 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     more = F.greatest(F.least("end", part) - (F.col("end") - F.col("size")), F.lit(0))
     return (placed.join(quotas, F.col("source").eqNullSafe(F.col("own_source")) & (F.col("shard") == F.col("own_shard")))
             .withColumn("words", words)
-            .select("row", "size", "source_size", "target", (F.col("size") * whole + more).alias("taken")))
+            .select("row", "shard", "size", "source_size", "target", (F.col("size") * whole + more).alias("taken")))
 
 
-def mixed_documents(docs: DataFrame, text_col: str = "text", length_col: str = "n_chars") -> DataFrame:
-    """The rows that the mix of ``docs`` holds, with the columns of ``docs``.
+def mixed_documents(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
+    """The rows that the mix of ``docs`` holds, whole and as often as it takes them.
 
-    A document taken more than once comes as often, one taken in part with its first words only;
-    then ``length_col``, where there is such a column, is the shortened text's length.
+    Where a shard's quota ends within a document, that document's last copy comes whole or not at
+    all.  In a source's first shard it comes if more than half of it is taken; the other shards
+    have other thresholds, spread evenly, so that a source of long documents still gets its share.
     """
-    mixed = mix_sources(docs).where("taken > 0")
-    copies = mixed.select("row", "size", F.col("taken"), F.explode(F.expr("sequence(0, (taken - 1) div size)")).alias("copy"))
-    words = F.least(F.col("taken") - F.col("copy") * F.col("size"), F.col("size"))
-    pieces = F.regexp_extract_all(F.col(f"row.`{text_col}`"), F.lit("[\\x20\\x09-\\x0D]*" + WORD), F.lit(0))
-    copies = copies.withColumn("cut", F.when(words < F.col("size"), F.array_join(F.slice(pieces, 1, words.cast("int")), "")))
-    column = lambda c: {text_col: F.coalesce("cut", F.col(f"row.`{c}`")),
-                        length_col: F.coalesce(F.length("cut"), F.col(f"row.`{c}`"))}.get(c, F.col(f"row.`{c}`"))
-    return copies.select(*[column(c).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
+    threshold = F.pmod(F.lit(0.5) + F.col("shard") * F.lit(GOLDEN_RATIO), F.lit(1.0))
+    length = F.greatest("size", F.lit(1))
+    last = (F.col("taken") % length > threshold * length).cast("int")
+    copies = F.expr("taken div greatest(size, 1)").cast("int") + last
+    return (mix_sources(docs, shard_words=shard_words)
+            .select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*"))
 
 
 def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """The text operators on small made-up rows, odd ones included, against plain Python statements."""
 
 import hashlib
+import math
 import os
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,7 +105,17 @@ def test_mix_comes_near_its_targets(docs, rows):
     assert all(abs(taken[s] - target[s]) <= 2 * mixing.BLOCK_WORDS for s in target)
     copies = mixing.mixed_documents(docs)
     assert copies.columns == docs.columns
-    assert copies.select(F.sum(mixing.words_in("text"))).first()[0] == sum(taken.values())
+    times = Counter(map(tuple, copies.collect()))
+    assert set(times) <= set(rows)
+    assert times == Counter({rows[r.doc_id]: n for r in mixed if r.size and (n := math.ceil(r.taken / r.size - 0.5))})
+
+
+def test_sources_of_long_documents_keep_their_share(spark):
+    made = [(i, f"{i} " + "word " * 299, "ab"[i % 2]) for i in range(400)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, source string")
+    taken = Counter(r.source for r in mixing.mixed_documents(docs, shard_words=300).collect())
+    want = {r.source: r.target / 300 for r in mixing.mix_sources(docs).select("row.source", "target").distinct().collect()}
+    assert all(abs(taken[s] - want[s]) <= 0.1 * want[s] for s in want)
 
 
 def test_highest_quotients_win(spark):
