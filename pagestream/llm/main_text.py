@@ -15,10 +15,12 @@ from pagestream.llm.boosting import fit_trees, log_odds
 
 SAMPLE_PAGES = 150
 #: Elements whose content is never text of the page, those that flow within a line, and those without content.
-HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "select", "button", "textarea"}
+HIDDEN = {"script", "style", "noscript", "template", "title", "svg", "iframe", "object", "select", "button", "textarea"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "dfn", "del", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s",
           "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br", "img"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+#: Hidden elements that may stand in one of their own kind, and what else than inline elements stands in hidden ones.
+NESTING, CHOICES = {"object", "svg", "template"}, {"option", "optgroup"}
 #: Words in tags, classes, ids and roles that tell what an element is for, by what they speak for.
 SIGNS = [
     {"article", "main", "content", "post", "entry", "story", "body", "text"},
@@ -35,17 +37,33 @@ _TOKEN = re.compile(r"[a-z]+")
 
 
 class Page(HTMLParser):
-    """Elements of a page that aren't inline, and blocks of text by the element they stand in."""
+    """Elements of a page that aren't inline, and blocks of text by the element they stand in.
+
+    What a hidden element holds is kept until its end tag.  If that never comes, only what can
+    stand in such an element is hidden, and the page goes on behind it.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.tags, self.parent, self.signs, self.links, self.controls = ["html"], [-1], [0], [0], [0]
         self.blocks: list[tuple[int, str]] = []
         self.open, self.hidden, self.link, self.words = [(0, "html")], "", 0, []
+        self.held, self.unclosed = [], set()
         self.feed(re.sub(r"<[a-zA-Z/!][^<>]*$", "", html))
         self.close()
+        while self.hidden:
+            self.unclosed.add(self.hidden)
+            self.go_on()
         self.end_block()
 
+    def go_on(self) -> None:
+        """Take up what was held back for a hidden element without end tag, from where that element can't reach further."""
+        held, tag, self.held, self.hidden = self.held, self.hidden, [], ""
+        inside = INLINE | CHOICES
+        start = 0 if tag == "iframe" else next((i for i, (_, name, *_) in enumerate(held) if name and name not in inside), len(held))
+        for handle, name, *rest in held[start:]:
+            handle(*([name] if name else []), *rest)
+
     def end_block(self) -> None:
         text = " ".join("".join(self.words).split())
         if text:
@@ -53,7 +71,12 @@ class Page(HTMLParser):
         self.words = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self.hidden or tag in ("html", "body"):
+        if tag == self.hidden and tag not in NESTING:
+            self.go_on()
+        if self.hidden:
+            self.held.append((self.handle_starttag, tag, attrs))
+            return
+        if tag in ("html", "head", "body") or tag in self.unclosed:
             return
         if tag in HIDDEN:
             self.hidden = tag
@@ -81,8 +104,10 @@ class Page(HTMLParser):
         self.open.append((len(self.tags) - 1, tag))
 
     def handle_endtag(self, tag: str) -> None:
-        if self.hidden:
-            self.hidden = "" if tag == self.hidden else self.hidden
+        if tag == self.hidden:
+            self.held, self.hidden = [], ""
+        elif self.hidden:
+            self.held.append((self.handle_endtag, tag))
         elif tag in INLINE:
             self.link -= tag == "a" and self.link > 0
         elif any(t == tag for _, t in self.open[1:]):
@@ -91,7 +116,9 @@ class Page(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden:
+        if self.hidden:
+            self.held.append((self.handle_data, "", data))
+        else:
             self.words.append(data)
             if self.link:
                 self.links[self.open[-1][0]] += len(data)
@@ -184,9 +211,8 @@ class _Marked(Page):
         super().__init__(html)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        before = len(self.tags)
         super().handle_starttag(tag, attrs)
-        if len(self.tags) > before:
+        if len(self.tags) > len(self.main):
             self.main.append(float(dict(attrs).get("data-main", self.main[self.parent[-1]])))
 
 

@@ -176,6 +176,18 @@ def test_main_text_is_the_marked_article(spark, data_root):
     assert right >= 0.97 * len(have)
 
 
+@pytest.mark.parametrize("html", [
+    "<html><head><title>T</title><style>x</style><body><p>One</p><p>Two</p>",
+    "<head><title>T<meta name=a></head><p>One</p><p>Two</p>",
+    "<p>One</p><button>Share<p>Two</p>",
+    "<div><p>One</p><button><b>Share</b></div><p>Two</p><button>Send</button>",
+    "<p>One</p><select><option>A<option>B<p>Two</p><select><option>C</select>",
+    "<p>One</p><iframe src=a>Two<object><object>",
+    "<p>One</p><button><p>Hidden</p></button><svg><title>T</title></svg><p>Two</p>"])
+def test_left_out_end_tags_hide_no_text(html):
+    assert [text for _, text in main_text.Page(html).blocks] == ["One", "Two"]
+
+
 def test_texts_without_letters_have_no_language(docs):
     found = {r.doc_id: (r.lang_pred, r.score) for r in language.identify_languages(docs).collect()}
     assert found[0] == found[1] == found[2] == ("und", 0.0) and found[3][0] == "en"
