@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pagestream.llm.boosting import fit_trees, log_odds
 
 SAMPLE_PAGES = 150
+SAMPLE_CHARS = 20_000
+ARTICLE = r"(?is)<article\b[^>]*>(.*?)</article>"
 #: Elements whose content is never text of the page, those that flow within a line, and those without content.
 HIDDEN = {"script", "style", "noscript", "template", "title", "svg", "iframe", "object", "select", "button", "textarea"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "dfn", "del", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s",
@@ -166,17 +168,28 @@ class Page(HTMLParser):
         return state == 1
 
 
+def made_article(html: str) -> str:
+    """An article of a page's longer blocks of text, or of all if none is long, with headings and short paragraphs made of their beginnings."""
+    blocks, parts = [text for _, text in Page(html).blocks], []
+    for k, text in enumerate([text for text in blocks if len(text) >= 80] or blocks):
+        if k % 3 == 0:
+            parts.append(("h2" if k else "h1", text[:60]))
+        parts += [("p", text), ("p", text[:10 + 17 * (k + len(text)) % 70])][:1 + (k + len(text)) % 2]
+    return "".join(f"<{tag}>{escape(text)}</{tag}>" for tag, text in parts)
+
+
 def example_pages(html: str, other: str, turn: int) -> list[str]:
     """Pages of several shapes around the article of one, whose parts are marked ``data-main``.
 
     Crawled pages that mark their article teach what main text looks like; set into other frames,
     with text of another page in comments, side columns, notices and forms, they teach it for
-    pages that mark theirs otherwise.
+    pages that mark theirs otherwise.  For a page without article,
+    one is made of its text.
     """
-    found = re.search(r"(?is)<article\b[^>]*>(.*?)</article>", html)
-    if not found:
+    found = re.search(ARTICLE, html)
+    body = found[1] if found else made_article(html)
+    if not body:
         return []
-    body = found[1]
     text = " ".join(t for _, t in Page(other).blocks).split() or ["more"]
     piece = lambda n, k: escape(" ".join(text[(turn * 7 + k * 31) % len(text):][:n]) or text[0])
     links = "".join(f'<li><a href="/{i}">{piece(1 + i % 3, i)}</a></li>' for i in range(4 + turn % 5))
@@ -217,7 +230,7 @@ class _Marked(Page):
 
 
 def fit_pages(pages: list[str]) -> list[tuple]:
-    """Trees for the elements of pages, learnt from those of ``pages`` that mark their article."""
+    """Trees for the elements of pages, learnt from examples made of ``pages``."""
     marked = [_Marked(e) for i, html in enumerate(pages) for e in example_pages(html, pages[i - 1], i)]
     if not marked:
         return []
@@ -227,11 +240,17 @@ def fit_pages(pages: list[str]) -> list[tuple]:
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", sample_pages: int = SAMPLE_PAGES) -> DataFrame:
     """Each row of ``pages`` as ``row`` with the main ``text`` of its whole html, one line per block.
 
-    The trees are fitted on at most ``sample_pages`` pages, in the order of a hash of their ids.
+    The trees are fitted on at most ``sample_pages`` pages, in the order of a hash of their ids:
+    first those with an article, and shorter pages before longer ones, of which only the article
+    or the beginning is used for fitting.
     Character references are decoded and white space within a block is one space.  Null and empty
     pages, and pages without main text, have an empty text.
     """
-    sample = pages.where(F.length(html_col).between(1, 20_000)).select(html_col).orderBy(F.xxhash64(id_col), html_col).limit(sample_pages)
+    html, article = F.col(html_col), F.regexp_extract(html_col, ARTICLE, 0)
+    long = F.length(html) > SAMPLE_CHARS
+    part = F.when(~long, html).when(F.length(article).between(1, SAMPLE_CHARS), article).otherwise(F.substring(html, 1, SAMPLE_CHARS))
+    sample = (pages.where(F.length(html) > 0).select(part.alias("part"), long.alias("long"), F.xxhash64(id_col).alias("turn"))
+              .orderBy(~F.col("part").rlike(ARTICLE), "long", "turn", "part").limit(sample_pages).select("part"))
     trees = pages.sparkSession.sparkContext.broadcast(fit_pages([r[0] for r in sample.collect()]))
     rows = pages.select(F.struct("*").alias("row"), F.coalesce(F.col(html_col), F.lit("")).alias("html"))
 

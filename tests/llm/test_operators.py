@@ -176,6 +176,19 @@ def test_main_text_is_the_marked_article(spark, data_root):
     assert right >= 0.97 * len(have)
 
 
+@pytest.mark.parametrize("change", [
+    lambda html: re.sub("<(/?)article", r"<\1div", html),
+    lambda html: html + " " * 20_000,
+    lambda html: re.sub("<(/?)article", r"<\1div", html) + " " * 20_000], ids=["no article", "long pages", "neither"])
+def test_main_text_of_tables_without_short_marked_pages(spark, data_root, change):
+    pages = spark.read.parquet(str(data_root / "sf0.01" / "pages.parquet")).select("page_id", "html").collect()
+    changed = spark.createDataFrame([(r.page_id, change(r.html)) for r in pages if r.html], "page_id long, html string")
+    articles = {r.page_id: main_text.Page(re.search(main_text.ARTICLE, r.html)[1]).blocks for r in pages if re.search(main_text.ARTICLE, r.html or "")}
+    have = {r.page_id: r.text for r in main_text.extract_text(changed).select("row.page_id", "text").collect()}
+    right = [have[i] == "\n".join(text for _, text in blocks) for i, blocks in articles.items()]
+    assert sum(right) >= 0.9 * len(right)
+
+
 @pytest.mark.parametrize("html", [
     "<html><head><title>T</title><style>x</style><body><p>One</p><p>Two</p>",
     "<head><title>T<meta name=a></head><p>One</p><p>Two</p>",
