@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from html import unescape
+from urllib.parse import urljoin
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from pagestream.llm.components import connected_components
@@ -10,8 +16,13 @@ from pagestream.llm.components import connected_components
 RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 
 _TAG = r"(?is)<(?:link|meta)\b[^>]*>"
-_CANONICAL = r"(?is)^<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)"
-_REFRESH = r"(?is)^<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*\bcontent\s*=\s*[\"'][^\"'>]*?\burl\s*=\s*([^\"'\s>]+)"
+_VALUE = r"""\s*=\s*("[^"]*"|'[^']*'|["']?[^"'\s>]+)"""
+_CANONICAL = r"(?is)^<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*\bhref" + _VALUE
+_REFRESH = r"(?is)^<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*\bcontent" + _VALUE
+#: What stands before the address in a refresh: seconds, ``url=`` or both.
+_DELAY = re.compile(r"\s*(?:[\d.]+\s*[;,\s]\s*(?:url\s*=\s*)?|url\s*=\s*)", re.I)
+_SCHEME = re.compile(r"[a-z][a-z0-9+.-]*:", re.I)
+_ROOT = re.compile(r"(.*?://[^/?#]*)(.*)", re.S)
 
 
 def host_of(url: Column) -> Column:
@@ -40,22 +51,44 @@ def address(url: Column) -> Column:
         host_of(url), F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1)))
 
 
-def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """(source, target) addresses of the canonical and redirect links that pages declare.
+def attribute_text(value: str) -> str:
+    """An attribute's value without its quotes, with character references decoded."""
+    return unescape(value[1:].removesuffix(value[0]) if value[0] in "\"'" else value).strip()
 
-    Links without a scheme and host are taken from their page's own.
-    """
+
+def refresh_address(content: str) -> str:
+    """The address in a refresh's content, which may have quotes of its own; empty if there is none."""
+    delay = _DELAY.match(content)
+    link = content[delay.end():] if delay else ""
+    return (link[1:].split(link[0])[0] if link[:1] in ("'", '"') else link).strip()
+
+
+def resolve(page_url: str, link: str) -> str | None:
+    """The whole address of a link on a page; relative ones start from the page's folder."""
+    page, link = _ROOT.match(page_url), re.sub(r"^[\x00-\x20]+|[\t\r\n]", "", link)
+    if not link or _SCHEME.match(link):
+        return link or None
+    if link.startswith("//"):
+        return f"http:{link}"
+    return page and page[1] + urljoin(f"http://host{page[2]}", link).removeprefix("http://host")
+
+
+def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """(source, target) addresses of the canonical and redirect links that pages declare."""
     tag = F.col("tag")
-    links = pages.select(F.col(url_col).alias("page_url"), F.explode(
+    links = pages.where(F.col(url_col).isNotNull()).select(F.col(url_col).alias("page_url"), F.explode(
         F.regexp_extract_all(F.col(html_col), F.lit(_TAG), F.lit(0))).alias("tag")).where(
         tag.rlike(r"(?i)canonical|refresh"))
-    target = F.coalesce(*[F.nullif(F.regexp_extract(tag, p, 1), F.lit("")) for p in (_CANONICAL, _REFRESH)])
-    root = F.regexp_extract("page_url", r"(?s)^(.*?://[^/?#]*)", 1)
-    whole = (F.when(target.contains("://"), target)
-             .when(target.startswith("//"), F.concat(F.lit("http:"), target))
-             .when(target.startswith("/"), F.concat(root, target))
-             .otherwise(F.concat(root, F.lit("/"), target)))
-    return links.select(address(F.col("page_url")).alias("source"), address(whole).alias("target"))
+    values = links.select("page_url", F.regexp_extract(tag, _CANONICAL, 1).alias("href"), F.regexp_extract(tag, _REFRESH, 1).alias("content"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            whole = [resolve(url, attribute_text(href) if href else refresh_address(attribute_text(content)) if content else "")
+                     for url, href, content in zip(*(column.to_pylist() for column in batch.columns))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(whole, pa.string())], ["page_url", "whole"])
+
+    return values.mapInArrow(run, "page_url string, whole string").select(
+        address(F.col("page_url")).alias("source"), address(F.col("whole")).alias("target"))
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: list[tuple[str, str, str]] = RULES,

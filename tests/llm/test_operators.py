@@ -157,6 +157,24 @@ def test_verdicts_spread_over_links(spark):
         ("e.org", "/fr/1", "org/fr/", "allow"), ("", "", None, "allow"), ("", "", None, "allow"), ("f.com", "/z", None, "allow")]
 
 
+def test_link_forms(spark):
+    forms = {
+        """<meta http-equiv="refresh" content="0;url='http://b.com/1'">""": "b.com/1",
+        """<meta http-equiv='refresh' content='0; URL="http://b.com/2"'>""": "b.com/2",
+        """<meta http-equiv="refresh" content="0;url=&#39;/3?a=1&amp;b=2&#39;">""": "a.com/3?a=1&b=2",
+        '<meta http-equiv="refresh" content="5; http://b.com/4">': "b.com/4",
+        '<meta http-equiv="refresh" content="30">': None,
+        '<link rel="canonical" href="http://b.com/5?a=1&amp;b=2">': "b.com/5?a=1&b=2",
+        "<link rel=canonical href=6.html>": "a.com/x/6.html",
+        '<link rel="canonical" href="../7?to=http://c.com/">': "a.com/7?to=http://c.com/",
+        '<link rel="canonical" href="?page=8">': "a.com/x/y?page=8",
+        '<link rel="canonical" href="/9">': "a.com/9",
+        '<link rel="canonical" href="/\t/[b.com/10">': "[b.com/10",
+        '<link rel="canonical" href="//b.com/it\'s">': "b.com/it's"}
+    pages = spark.createDataFrame([("http://A.com/x/y?q#z", html) for html in forms], "url string, html string")
+    assert [tuple(r) for r in url_filter.page_links(pages).collect()] == [("a.com/x/y?q", target) for target in forms.values()]
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = str(data_root / "sf0.01")
     docs, labels = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")
