@@ -128,17 +128,39 @@ def top_user_groups(log: DataFrame, k: int = 20) -> DataFrame:
     at rank ``k`` are cut.  Spark plans the rank filter as a per-partition group limit
     before the window's shuffle.
     """
-    counts = (_named(log).groupBy("time_start", "user_id", "user_name")
-              .agg(F.count(F.lit(1)).alias("page_count")))
+    return _rank(_named(log).groupBy("time_start", "user_id", "user_name").agg(F.count(F.lit(1)).alias("page_count")), k)
+
+
+def _rank(counts: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("time_start").orderBy(
         F.desc("page_count"), F.asc_nulls_last("user_id"), F.asc_nulls_last("user_name"))
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def top_users_per_hour(log: DataFrame, k: int = 20, order: str = "id") -> DataFrame:
-    """Top ``k`` performer groups per hour with their titles in arrival order."""
+def hourly_groups(log: DataFrame) -> DataFrame:
+    """Events and bot events per (hour, domain, user_id, user_name): the counts from which all rollups follow."""
+    return (with_hour(log).groupBy("time_start", "domain", "user_id", "user_name")
+            .agg(F.count(F.lit(1)).alias("page_count"), F.count_if("user_is_bot").alias("created_by_bots")))
+
+
+def rollups_of(groups: DataFrame, log: DataFrame, k: int = 20, order: str = "id") -> dict[str, DataFrame]:
+    """The three hourly rollups from ``hourly_groups(log)``; the log itself is only read for the winners' titles."""
+    total = lambda df, keys, name: df.groupBy("time_start", *keys).agg(F.sum(name).alias(name))
+    users = total(groups.where(F.col("user_name").isNotNull()), ["user_id", "user_name"], "page_count")
+    return {
+        "domain_stats_by_hour": total(groups, ["domain"], "page_count"),
+        "bot_stats_by_hour": total(groups.where("created_by_bots > 0"), ["domain"], "created_by_bots"),
+        "top_users_by_hour": top_users_per_hour(log, k, order, _rank(users, k)),
+    }
+
+
+def top_users_per_hour(log: DataFrame, k: int = 20, order: str = "id", winners: DataFrame | None = None) -> DataFrame:
+    """Top ``k`` performer groups per hour with their titles in arrival order.
+
+    ``winners`` are these groups with their counts, where they have been found before.
+    """
     keys = ["time_start", "user_id", "user_name"]
-    winners = top_user_groups(log, k).alias("w")
+    winners = (top_user_groups(log, k) if winners is None else winners).alias("w")
     rows = _named(log).alias("r")
     # Winners are at most k rows per hour; the join lets AQE broadcast them
     # when their measured size is small, else it shuffles both sides.

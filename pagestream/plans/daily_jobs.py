@@ -8,15 +8,20 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagestream.operators import ingest, keyed, reports, rollups, sse
-from pagestream.operators.ordering import number_rows
+
+from pagestream.operators import ingest, keyed, reports
 from pagestream.plans.merge_jobs import MERGES, Merge, start_of
-from pagestream.plans.store_jobs import read_rollup, rebuild_tables, stretch_of, write_rollups
+from pagestream.plans.store_jobs import merge_events, publish_new_captures, rebuild_tables, write_rollups
 from pagestream.schemas import ARRIVAL_ORDER
 from pagestream.session import work_dir
-from pagestream.sources import sinks, snapshots
+from pagestream.sources import intake, parts, sinks, snapshots
 from pagestream.sources.tables import read_log, read_table
-from pagestream.sources.topics import publish
+
+#: Rows of the log and the quarantine that come straight from captures.
+_FRAME = "opened_at timestamp, capture_id long, frame_no int"
+FEED_LOG = (f"{_FRAME}, domain string, created_at timestamp, event_date date, page_id long, page_title string, user_id long, "
+                              "user_name string, comment string, user_is_bot boolean")
+FEED_REJECTS = f"{_FRAME}, reason string, raw string"
 
 
 def _days(messages: DataFrame) -> list[dt.date]:
@@ -24,77 +29,71 @@ def _days(messages: DataFrame) -> list[dt.date]:
     return [r[0] for r in messages.select(F.to_date("msg_time").alias("day")).distinct().orderBy("day").collect()]
 
 
-def _of_day(messages: DataFrame, day: dt.date) -> DataFrame:
-    start = F.lit(day).cast("timestamp")
-    return messages.where((F.col("msg_time") >= start) & (F.col("msg_time") < start + F.make_dt_interval(F.lit(1))))
+def _until(messages: DataFrame, day: dt.date) -> DataFrame:
+    """What arrived up to the end of a day."""
+    return messages.where(F.col("msg_time") < F.lit(day + dt.timedelta(days=1)).cast("timestamp"))
 
 
 def append_to_log(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Append each arrival day's accepted events to the log in a run of its own, and read the whole log back.
+    """Append the accepted events that arrived since the last run, day by day, and read the whole log back.
 
-    New events go on from the log's largest id, in arrival order.  Rejected messages are
-    quarantined.  A day that was appended before is left as it is.
+    New events go on from the log's largest id, in arrival order.  Rejected messages are quarantined.
+    A run takes in what no earlier one has, wherever in a day that one ended or stopped.
     """
     out_root = out_root or work_dir(spark, "log")
     stored, messages = read_log(spark, data_dir), read_table(spark, data_dir, "clean_events")
-    done = {r["stretch"] for r in snapshots.versions(spark, out_root, "rejects").select("stretch").distinct().collect()}
     last = stored.agg(F.max("id")).first()[0] or 0
-    event_type = stored.schema
-    for day in _days(messages):
-        stretch = f"day-{day}"
-        if stretch not in done:
-            classified = ingest.classify_clean(_of_day(messages, day), keep=ARRIVAL_ORDER).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                events = number_rows(ingest.accepted_events(classified, keep=ARRIVAL_ORDER), [F.col(c) for c in ARRIVAL_ORDER])
-                run_id = snapshots.new_run_id()
-                sinks.append_log(events.withColumn("id", F.col("position") + last).select(*stored.columns, "event_date"),
-                                 out_root, run_id, stretch)
-                # Written last: its record says that the day is complete.
-                sinks.quarantine(ingest.rejected_messages(classified, keep=ARRIVAL_ORDER), out_root, run_id, stretch)
-            finally:
-                classified.unpersist()
-        appended = sinks.read_appended_log(spark, out_root, event_type)
-        last = max(last, appended.agg(F.max("id")).first()[0] or 0)
-    if not snapshots.versions(spark, out_root, "log").isEmpty():
-        stored = stored.unionByName(sinks.read_appended_log(spark, out_root, event_type))
-    return stored
+    for day in _days(intake.beyond(messages, intake.read_ledger(spark, out_root).offsets)):
+        intake.append_messages(_until(messages, day), out_root, ingest.classify_clean, last)
+    return stored.unionByName(intake.read_log(spark, out_root).select(*stored.columns))
 
 
 def _changes(before: DataFrame, after: DataFrame, merge: Merge) -> DataFrame:
-    """One row: keys that ``after`` adds, keys whose values it changes, its size and the sum of its counts."""
+    """One row: how many keys ``after`` adds to ``before``, and of how many it changes the values."""
     old = before.dropDuplicates(merge.keys).select(*merge.keys, F.struct(*merge.values).alias("old"))
     both = after.select(*merge.keys, F.struct(*merge.values).alias("new")).join(old, merge.keys, "left")
-    total = F.sum("new.page_count") if "page_count" in merge.values else F.lit(None)
     return both.agg(F.count_if(F.col("old").isNull()).alias("inserted"),
-                    F.count_if(F.col("old").isNotNull() & ~F.col("old").eqNullSafe(F.col("new"))).alias("changed"),
-                    F.count(F.lit(1)).alias("total_rows"), total.cast("long").alias("page_total"))
+                    F.count_if(F.col("old").isNotNull() & ~F.col("old").eqNullSafe(F.col("new"))).alias("changed"))
+
+
+def _totals(table: DataFrame, merge: Merge) -> DataFrame:
+    """One row: the table's size and the sum of its counts."""
+    total = F.sum("page_count") if "page_count" in merge.values else F.lit(None)
+    return table.agg(F.count(F.lit(1)).alias("total_rows"), total.cast("long").alias("page_total"))
 
 
 def load_by_day(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Load the clean topic one arrival day at a time, each run updating the tables that the last one stored.
 
-    Returns what every run changed in each of the six tables.  A day's version of a table that is
-    already stored is kept, so running a finished day again changes nothing.
+    Returns what every run changed in each of the six tables.  A version of a table says how far the
+    topic is merged into it.  So a finished day is left as it is, a stopped run goes on where it was,
+    and a day of which more has arrived since is merged anew, together with those after it.
     """
     out_root = out_root or work_dir(spark, "by-day")
     order = keyed.arrival(ARRIVAL_ORDER)
     merges = {**MERGES, "pages_by_user": Merge("pages_by_user", ["user_id", "page_id"], ["dt"],
                                                lambda stored, new: keyed.merge_pages_by_user(stored, new, order))}
-    tables = {name: start_of(spark, data_dir, name) for name in MERGES}
-    tables["pages_by_user"] = spark.createDataFrame([], "user_id long, page_id long, dt timestamp")
-    done = {name: {r["run"] for r in snapshots.versions(spark, out_root, name).collect()} for name in merges}
+    start = {name: start_of(spark, data_dir, name) for name in MERGES}
+    start["pages_by_user"] = spark.createDataFrame([], "user_id long, page_id long, dt timestamp")
+    done = {name: parts.read_versions(spark, out_root, name) for name in merges}
+    current: dict[str, parts.Version | None] = dict.fromkeys(merges)
     events = ingest.load_clean(read_table(spark, data_dir, "clean_events"), keep=ARRIVAL_ORDER).persist(StorageLevel.MEMORY_AND_DISK)
-    result = spark.createDataFrame([], "run_date date, table_name string, inserted long, changed long, total_rows long, page_total long")
+    result, merged = spark.createDataFrame([], "run_date date, table_name string, inserted long, changed long, total_rows long, page_total long"), {}
     try:
         for day in _days(events):
-            version = f"day-{day}"
+            new = intake.beyond(_until(events, day), merged)
+            merged = merged | intake.ends(new)
             for name, merge in merges.items():
-                if version not in done[name]:
-                    sinks.write_table(merge.apply(tables[name], _of_day(events, day)), out_root, name, version, version)
-                now = snapshots.read_snapshot(spark, out_root, name, version)
-                result = result.unionByName(_changes(tables[name], now, merge).select(
-                    F.lit(day).alias("run_date"), F.lit(merge.start).alias("table_name"), "*"))
-                tables[name] = now
+                before = current[name]
+                now = (next((v for v in reversed(done[name]) if v.offsets == merged), None)
+                       or merge_events(name, merge, new, out_root, before, start[name], merged))
+                written = [part for part, run in now.runs.items() if before is None or before.runs.get(part) != run]
+                old = start[name] if before is None else parts.read_parts(spark, out_root, name, written, before)
+                result = result.unionByName(
+                    _changes(old, parts.read_parts(spark, out_root, name, written, now), merge)
+                    .crossJoin(F.broadcast(_totals(parts.read_parts(spark, out_root, name, version=now), merge)))
+                    .select(F.lit(day).alias("run_date"), F.lit(merge.start).alias("table_name"), "*"))
+                current[name] = now
     finally:
         events.unpersist()
     return result
@@ -103,33 +102,36 @@ def load_by_day(spark: SparkSession, data_dir: str, out_root: str | None = None)
 def feed_to_rollups(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """The whole chain over landed captures: raw topic, clean topic, log, six tables and the hourly rollups.
 
+    A capture that an earlier run published or appended isn't taken in again.
+
     Returns, per hour with an event, the domains' counts and the twenty busiest performers, from the
     stored rollups.  Events arrive in the order of their capture's opening, capture and frame.
     """
     out_root = out_root or work_dir(spark, "feed")
     arrival = ["opened_at", "capture_id", "frame_no"]
-    publish(sse.publishable(read_table(spark, data_dir, "feed_captures"), keep=["opened_at", "capture_id"]), path=f"{out_root}/raw_topic")
-    raw = spark.read.parquet(f"{out_root}/raw_topic").select(*arrival, F.col("payload").cast("binary").alias("value"))
-    classified = ingest.classify_raw(raw, keep=arrival).persist(StorageLevel.MEMORY_AND_DISK)
-    stretch = stretch_of(raw.toDF(*ARRIVAL_ORDER, "value"))
+    raw = publish_new_captures(spark, data_dir, out_root).select(*arrival, F.col("payload").cast("binary").alias("value"))
+    seen = [snapshots.read_batches(spark, out_root, name, schema=schema).select("capture_id") for name, schema in (("log", FEED_LOG), ("rejects", FEED_REJECTS))]
+    new = raw.join(seen[0].union(seen[1]).distinct(), "capture_id", "left_anti")
+    classified = ingest.classify_raw(new, keep=arrival).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        publish(ingest.encode_clean(ingest.drop_incomplete(classified)).select(*arrival, "value"), path=f"{out_root}/clean_topic")
-        run_id = snapshots.new_run_id()
-        events = ingest.accepted_events(classified, keep=arrival)
-        sinks.append_log(events, out_root, run_id, stretch)
-        sinks.quarantine(ingest.rejected_messages(classified, keep=arrival), out_root, run_id, stretch)
+        if not classified.isEmpty():
+            batch, attempt = intake.read_ledger(spark, out_root).batches + 1, snapshots.new_run_id()
+            for name, rows in (("clean_topic", ingest.encode_clean(ingest.drop_incomplete(classified)).select(*arrival, "value")),
+                               ("log", ingest.accepted_events(classified, keep=arrival)), ("rejects", ingest.rejected_messages(classified, keep=arrival))):
+                snapshots.write_batch(rows, out_root, name, batch, attempt, ["event_date"] if name == "log" else None)
+            snapshots.commit_batch(spark, out_root, batch, attempt)
     finally:
         classified.unpersist()
-    log = sinks.read_appended_log(spark, out_root, events.schema).withColumn("seq", keyed.arrival(arrival))
+    log = snapshots.read_batches(spark, out_root, "log", schema=FEED_LOG).withColumn("seq", keyed.arrival(arrival))
     for table, df in rebuild_tables(log, F.col("seq"), F.col("event_date")).items():
-        sinks.write_table(df, out_root, table, run_id, stretch)
-    write_rollups(log, rollups.with_hour(log).select("time_start").distinct(), out_root, run_id, order="seq")
+        parts.write_table(df, out_root, table)
+    write_rollups(log, out_root, order="seq")
     keys = ["time_start", "domain"]
-    bots = read_rollup(spark, out_root, "bot_stats_by_hour").select(*keys, "created_by_bots")
-    domains = (read_rollup(spark, out_root, "domain_stats_by_hour").join(bots, keys, "left")
+    bots = sinks.read_hours(spark, out_root, "bot_stats_by_hour").select(*keys, "created_by_bots")
+    domains = (sinks.read_hours(spark, out_root, "domain_stats_by_hour").join(bots, keys, "left")
                .select(*keys, "page_count", F.coalesce("created_by_bots", F.lit(0)).cast("long").alias("created_by_bots")))
     statistics = reports.nest_by_hour(domains, ["domain", "page_count", "created_by_bots"], [F.col("domain")], "statistics")
-    users = reports.nest_by_hour(read_rollup(spark, out_root, "top_users_by_hour"),
+    users = reports.nest_by_hour(sinks.read_hours(spark, out_root, "top_users_by_hour"),
                                  ["user_id", "user_name", "page_count", "page_titles"], [F.col("rank")], "users")
     none = F.array().cast(users.schema["users"].dataType)
     return statistics.join(users, "time_start", "left").select("time_start", "statistics", F.coalesce("users", none).alias("users"))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagestream.operators import ingest, keyed, reports, rollups
+from pagestream.operators import ingest, keyed, rollups
 from pagestream.plans.store_jobs import rebuild_tables, write_rollups
 from pagestream.schemas import ARRIVAL_ORDER
 from pagestream.session import work_dir
-from pagestream.sources import sinks, snapshots
+from pagestream.sources import parts
 from pagestream.sources.tables import read_log, read_table
 
 #: The hourly job writes an hour for the last time so many hours after the hour's start.
@@ -22,13 +22,14 @@ def deduplicate_log(spark: SparkSession, data_dir: str, out_root: str | None = N
     Rows that are equal but for their id are copies, and the first of them stays.
     """
     out_root = out_root or work_dir(spark, "deduplicated")
-    log, run_id = read_log(spark, data_dir), snapshots.new_run_id()
+    log = read_log(spark, data_dir)
     event = [c for c in log.columns if c != "id"]
-    sinks.write_table(log.groupBy(*event).agg(F.min("id").alias("id")).select(*log.columns), out_root, "log", run_id)
-    once = snapshots.read_snapshot(spark, out_root, "log")
+    day = F.coalesce(F.to_date("created_at").cast("string"), F.lit("none"))
+    stored = parts.write_parts(log.groupBy(*event).agg(F.min("id").alias("id")).select(*log.columns), out_root, "log", day, ["id"])
+    once = parts.read_parts(spark, out_root, "log", version=stored)
     for table, df in rebuild_tables(once, F.col("id"), F.to_date("created_at")).items():
-        sinks.write_table(df, out_root, table, run_id)
-    write_rollups(once, reports.log_hour_spine(once), out_root, run_id)
+        parts.write_table(df, out_root, table)
+    write_rollups(once, out_root)
     return once
 
 
@@ -65,5 +66,5 @@ def repair_late_hours(spark: SparkSession, data_dir: str, out_root: str | None =
                    F.count_if("user_is_bot").alias("created_by_bots")).where("page_count > stored_count"))
     hours = counts.select("time_start").distinct()
     late = events.join(hours, "time_start", "left_semi").drop("time_start").withColumn("seq", keyed.arrival(ARRIVAL_ORDER))
-    write_rollups(late, hours, out_root, snapshots.new_run_id(), order="seq")
+    write_rollups(late, out_root, hours, order="seq")
     return counts

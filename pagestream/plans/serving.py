@@ -3,8 +3,8 @@
 The hourly reports read the rollups that ``store_jobs.refresh_rollups`` (or
 ``backfill_rollups``) stored; the lookups read the keyed tables stored by
 ``store_jobs.rebuild_tables_from_log`` (``source="snapshot"``) or kept by the
-loading stream (``source="stream"``).  Each read touches only the hours or
-keys it needs: hour partitions are pruned and key filters reach the scan.
+loading stream (``source="stream"``).  Each read opens only the files of
+the hours or the key it asks for, and key filters reach the scan.
 """
 
 from __future__ import annotations
@@ -12,21 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagestream.operators import reports, rollups
+from pagestream.operators import reports
 from pagestream.plans.log_jobs import AS_OF
 from pagestream.plans import store_jobs
-from pagestream.plans.store_jobs import read_rollup
 from pagestream.session import use_utc
-from pagestream.sources import snapshots
+from pagestream.sources import parts, sinks
 from pagestream.streaming import load
 
 
 def _hours(spark: SparkSession, rollup_root: str, table: str, as_of) -> tuple[DataFrame, DataFrame]:
     use_utc(spark)
-    start, end = rollups.window_bounds(as_of)
-    rows = read_rollup(spark, rollup_root, table)
-    return rows.where((F.col("time_start") >= start) & (F.col("time_start") < end)), \
-        reports.hour_spine(spark, as_of)
+    spine = reports.hour_spine(spark, as_of)
+    return sinks.read_hours(spark, rollup_root, table, spine), spine
 
 
 def domain_stats(spark: SparkSession, rollup_root: str, as_of=AS_OF) -> DataFrame:
@@ -51,10 +48,11 @@ def top_users(spark: SparkSession, rollup_root: str, as_of=AS_OF) -> DataFrame:
     return reports.fill_hours(spine, nested, "users")
 
 
-def _table(spark: SparkSession, tables_root: str, name: str, source: str) -> DataFrame:
+def _table(spark: SparkSession, tables_root: str, name: str, source: str, key=None) -> DataFrame:
+    """A stored table, or the part of it that holds ``key``."""
     use_utc(spark)
     if source == "snapshot":
-        return snapshots.read_snapshot(spark, tables_root, name)
+        return parts.read_parts(spark, tables_root, name) if key is None else parts.read_key(spark, tables_root, name, key)
     if source == "stream":
         return load.read_loaded_table(spark, tables_root, name)
     raise ValueError(f"unknown source {source!r}")
@@ -67,18 +65,18 @@ def domains(spark: SparkSession, tables_root: str, source: str = "snapshot") ->
 
 def user_pages(spark: SparkSession, tables_root: str, user_id: int, source: str = "snapshot") -> DataFrame:
     """One performer's pages with the time of their last-arriving creation."""
-    pages = _table(spark, tables_root, "pages_by_user", source)
+    pages = _table(spark, tables_root, "pages_by_user", source, user_id)
     return pages.where(F.col("user_id") == F.lit(user_id)).select("page_id", "dt")
 
 
 def domain_count(spark: SparkSession, tables_root: str, domain: str, source: str = "snapshot") -> DataFrame:
     """One domain's event count, 0 when unknown."""
-    return reports.domain_count(_table(spark, tables_root, "domain_page_counts", source), domain)
+    return reports.domain_count(_table(spark, tables_root, "domain_page_counts", source, domain), domain)
 
 
 def page_by_id(spark: SparkSession, tables_root: str, page_id: int, source: str = "snapshot") -> DataFrame:
     """Page lookup with the miss row."""
-    return reports.page_lookup(_table(spark, tables_root, "pages_by_id", source), page_id)
+    return reports.page_lookup(_table(spark, tables_root, "pages_by_id", source, page_id), page_id)
 
 
 def user_activity(spark: SparkSession, tables_root: str, start_date, end_date,

@@ -14,31 +14,30 @@ from pyspark.sql import functions as F
 from pagestream.operators import ingest, keyed, reports, rollups, sse
 from pagestream.plans import merge_jobs
 from pagestream.plans.log_jobs import AS_OF
-from pagestream.schemas import ARRIVAL_ORDER, MESSAGE_KEY
+from pagestream.schemas import ARRIVAL_ORDER, EVENT_COLUMNS, MESSAGE_KEY
 from pagestream.session import work_dir
-from pagestream.sources import sinks, snapshots
+from pagestream.sources import intake, parts, sinks, snapshots
 from pagestream.sources.tables import read_log, read_table
 from pagestream.sources.topics import publish
 
-ROLLUPS = ["domain_stats_by_hour", "bot_stats_by_hour", "top_users_by_hour"]
+def write_rollups(log: DataFrame, out_root: str, spine: DataFrame | None = None, order: str = "id") -> None:
+    """Write the three rollups for the hours of ``spine``, or from the log's first hour to its last, each hour replaced whole.
 
-
-def _rollups(log: DataFrame, order: str, k: int = 20) -> dict[str, DataFrame]:
-    return {
-        "domain_stats_by_hour": rollups.hourly_domain_counts(log),
-        "bot_stats_by_hour": rollups.hourly_bot_counts(log),
-        "top_users_by_hour": rollups.top_users_per_hour(log, k, order),
-    }
-
-
-def write_rollups(log: DataFrame, spine: DataFrame, out_root: str, run_id: str, order: str = "id") -> None:
-    """Write the three rollups for the hours of ``spine``, each hour replaced whole."""
-    for table, df in _rollups(log, order).items():
-        sinks.write_hours(df, spine, out_root, table, run_id)
+    One pass over the log counts for all three, and for the summary of each hour that is stored with them.
+    """
+    groups = rollups.hourly_groups(log).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        spine = reports.log_hour_spine(groups.withColumnRenamed("time_start", "created_at")) if spine is None else spine
+        tables = rollups.rollups_of(groups, log, order=order)
+        tables[SUMMARY] = groups.groupBy("time_start").agg(F.sum("page_count").alias("events"), F.sum("created_by_bots").alias("bot_events"),
+                                                           F.count_distinct("domain").alias("domains"))
+        sinks.write_hours(tables, spine, out_root)
+    finally:
+        groups.unpersist()
 
 
-def read_rollup(spark: SparkSession, out_root: str, table: str) -> DataFrame:
-    return sinks.read_hours(spark, out_root, table)
+#: The stored table with each hour's events, bot events and domains.
+SUMMARY = "activity_by_hour"
 
 
 def refresh_rollups(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
@@ -55,12 +54,10 @@ def refresh_rollups(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
     window = rollups.trailing_hours(log, as_of).persist(StorageLevel.MEMORY_AND_DISK)
     spine = reports.hour_spine(spark, as_of)
     try:
-        write_rollups(window, spine, out_root, snapshots.new_run_id())
+        write_rollups(window, out_root, spine)
     finally:
         window.unpersist()
-    hours = spine.select("time_start")
-    stored = read_rollup(spark, out_root, "domain_stats_by_hour")
-    return stored.join(hours, "time_start", "left_semi").select("time_start", "domain", "page_count")
+    return sinks.read_hours(spark, out_root, "domain_stats_by_hour", spine).select("time_start", "domain", "page_count")
 
 
 def backfill_rollups(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -72,17 +69,10 @@ def backfill_rollups(spark: SparkSession, data_dir: str, out_root: str | None =
     out_root = out_root or work_dir(spark, "rollups")
     log = read_log(spark, data_dir, ["id", "domain", "created_at", "user_id", "user_name",
                                      "page_title", "user_is_bot"])
-    spine = reports.log_hour_spine(log)
-    write_rollups(log, spine, out_root, snapshots.new_run_id())
-    summary = (rollups.with_hour(log).groupBy("time_start")
-               .agg(F.count(F.lit(1)).alias("events"),
-                    F.sum(F.col("user_is_bot").cast("long")).alias("bot_events"),
-                    F.count_distinct("domain").alias("domains")))
-    ranked = (read_rollup(spark, out_root, "top_users_by_hour")
-              .groupBy("time_start").agg(F.count(F.lit(1)).alias("ranked_users")))
-    return (summary.join(ranked, "time_start", "left")
-            .select("time_start", "events", F.coalesce("bot_events", F.lit(0)).alias("bot_events"),
-                    "domains", F.coalesce("ranked_users", F.lit(0)).cast("long").alias("ranked_users")))
+    write_rollups(log, out_root)
+    ranked = sinks.read_hours(spark, out_root, "top_users_by_hour").groupBy("time_start").agg(F.count(F.lit(1)).alias("ranked_users"))
+    return (sinks.read_hours(spark, out_root, SUMMARY).join(ranked, "time_start", "left")
+            .select("time_start", "events", "bot_events", "domains", F.coalesce("ranked_users", F.lit(0)).cast("long").alias("ranked_users")))
 
 
 def rebuild_tables(log: DataFrame, order, day) -> dict[str, DataFrame]:
@@ -106,38 +96,48 @@ def rebuild_tables_from_log(spark: SparkSession, data_dir: str,
     out_root = out_root or work_dir(spark, "tables")
     log = read_log(spark, data_dir, ["id", "domain", "created_at", "page_id", "page_title",
                                      "user_id", "user_name"])
-    run_id = snapshots.new_run_id()
     counts = None
     for table, df in rebuild_tables(log, F.col("id"), F.to_date("created_at")).items():
-        sinks.write_table(df, out_root, table, run_id)
-        stored = snapshots.read_snapshot(spark, out_root, table)
+        stored = parts.read_parts(spark, out_root, table, version=parts.write_table(df, out_root, table))
         row = stored.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(table).alias("table_name"), "row_count")
         counts = row if counts is None else counts.unionByName(row)
     return counts
 
 
-def stretch_of(messages: DataFrame) -> str:
-    """A name for a stretch of a topic, the same whenever it holds the same messages."""
-    row = messages.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*ARRIVAL_ORDER))).first()
-    return f"messages-{row[0]}-{(row[1] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
+def merge_events(table: str, merge: merge_jobs.Merge, events: DataFrame, out_root: str, before: parts.Version | None,
+                 start: DataFrame | None, offsets: dict[int, int]) -> parts.Version:
+    """Merge new events into a keyed table; only the parts that hold their keys are read and written.
+
+    ``before`` is the version to go on from; where there is none yet, the table begins as ``start``.
+    ``offsets`` says how far the topic is merged with these events.
+    """
+    layout = parts.LAYOUTS[table]
+    touched = stored = None
+    if before is None:
+        stored = start
+    else:
+        key = F.col("event_date") if layout.by == "dt" else F.col(layout.by)
+        touched = parts.parts_of(events, layout.part(key.cast(before.columns[layout.by].dataType)))
+        stored = parts.read_parts(events.sparkSession, out_root, table, touched, before)
+    return parts.write_parts(merge.apply(stored, events), out_root, table, layout.part(), layout.keys, touched, before, offsets)
 
 
 def _store(spark: SparkSession, data_dir: str, table: str, out_root: str | None) -> DataFrame:
-    """Merge the new stretch into the table's current version and store it as the next one.
+    """Merge what is new in the topic into the table's current version and store it as the next one.
 
-    The first merge starts from the table in ``data_dir``.  A stretch that was merged before changes nothing.
+    The first merge starts from the table in ``data_dir``.  Messages that were merged before change nothing.
     """
     out_root = out_root or work_dir(spark, "tables")
-    merge = merge_jobs.MERGES[table]
-    messages = read_table(spark, data_dir, "clean_events")
-    stretch = stretch_of(messages)
-    merged = {r["stretch"] for r in snapshots.versions(spark, out_root, table).select("stretch").distinct().collect()}
-    if stretch not in merged:
-        stored = snapshots.read_snapshot(spark, out_root, table) if merged else merge_jobs.start_of(spark, data_dir, table)
-        sinks.write_table(merge.apply(stored, ingest.load_clean(messages, keep=ARRIVAL_ORDER)), out_root, table,
-                          snapshots.new_run_id(), stretch)
-    return snapshots.read_snapshot(spark, out_root, table)
+    version = parts.read_version(spark, out_root, table)
+    offsets = version.offsets if version else {}
+    messages = intake.beyond(read_table(spark, data_dir, "clean_events"), offsets)
+    upto = intake.ends(messages)
+    if upto or version is None:
+        events = ingest.load_clean(intake.up_to(messages, upto), keep=ARRIVAL_ORDER)
+        start = None if version else merge_jobs.start_of(spark, data_dir, table)
+        version = merge_events(table, merge_jobs.MERGES[table], events, out_root, version, start, offsets | upto)
+    return parts.read_parts(spark, out_root, table, version=version)
 
 
 def store_pages_by_id(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -166,22 +166,13 @@ def store_user_day_counts(spark: SparkSession, data_dir: str, out_root: str | No
 
 
 def ingest_raw_topic(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Append a stretch of the raw topic to the log by date, and quarantine the messages not accepted.
+    """Append what is new in the raw topic to the log by date, and quarantine the messages not accepted.
 
-    The topic is parsed once for both.  A stretch that is ingested again counts once.  Returns the
-    whole log, earlier stretches included.
+    The topic is parsed once for both.  Returns the whole log, earlier appends included.
     """
     out_root = out_root or work_dir(spark, "ingest")
-    raw = read_table(spark, data_dir, "raw_events")
-    stretch, run_id = stretch_of(raw), snapshots.new_run_id()
-    classified = ingest.classify_raw(raw, keep=MESSAGE_KEY).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        events = ingest.accepted_events(classified, keep=MESSAGE_KEY)
-        sinks.append_log(events, out_root, run_id, stretch)
-        sinks.quarantine(ingest.rejected_messages(classified, keep=MESSAGE_KEY), out_root, run_id, stretch)
-    finally:
-        classified.unpersist()
-    return sinks.read_appended_log(spark, out_root, events.schema)
+    intake.append_messages(read_table(spark, data_dir, "raw_events"), out_root, ingest.classify_raw)
+    return intake.read_log(spark, out_root).select(*MESSAGE_KEY, *EVENT_COLUMNS)
 
 
 def publish_captures(spark: SparkSession, data_dir: str, out_root: str | None = None,
@@ -195,14 +186,19 @@ def publish_captures(spark: SparkSession, data_dir: str, out_root: str | None =
     Returns the recorded payloads.
     """
     out_root = out_root or work_dir(spark, "captures")
+    return publish_new_captures(spark, data_dir, out_root, kafka_servers, topic).select("capture_id", "frame_no", "payload", "meta_id")
+
+
+def publish_new_captures(spark: SparkSession, data_dir: str, out_root: str, kafka_servers: str | None = None, topic: str = "input") -> DataFrame:
+    """Publish the captures that aren't recorded below ``out_root`` yet; returns all recorded payloads."""
     record = f"{out_root}/raw_topic"
-    captures = read_table(spark, data_dir, "feed_captures", ["capture_id", "body"])
+    captures = read_table(spark, data_dir, "feed_captures", ["opened_at", "capture_id", "body"])
     published = snapshots.read_if_any(spark, record)
     if published is not None:
         captures = captures.join(published.select("capture_id").distinct(), "capture_id", "left_anti")
-    payloads = sse.publishable(captures)
+    payloads = sse.publishable(captures, keep=["opened_at", "capture_id"])
     if kafka_servers:
-        payloads = payloads.cache()
+        payloads = payloads.persist(StorageLevel.MEMORY_AND_DISK)
         publish(payloads, servers=kafka_servers, topic=topic, value="payload")
     publish(payloads, path=record)
-    return spark.read.parquet(record).select("capture_id", "frame_no", "payload", "meta_id")
+    return spark.read.parquet(record)

@@ -1,61 +1,26 @@
-"""Writers for the event log, the rollups and the keyed tables.
-
-Nothing here deletes earlier output (see ``snapshots``).  The log is
-partitioned by ``event_date`` so range scans prune whole days; rollups are
-partitioned by hour so a refresh replaces hours, not the table.
-"""
+"""Stored rollups: an hour is replaced whole, other hours stay as they are."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from pagestream.sources import snapshots
-
-
-def append_log(events: DataFrame, root: str, run_id: str, stretch: str) -> str:
-    """Append a stretch of typed events to the log under ``root/log``, partitioned by date.
+from collections.abc import Iterable
 
-    Appending the same stretch again replaces it, so its events count once.
-    """
-    return snapshots.write_snapshot(events, root, "log", run_id, ["event_date"], stretch, append=True)
-
-
-def read_appended_log(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """All stretches of the log, with the columns of ``schema``."""
-    return snapshots.read_latest_per_key(spark, root, "log", "stretch", schema).select(*schema.names)
-
-
-def quarantine(rejects: DataFrame, root: str, run_id: str, stretch: str) -> str:
-    """Keep a stretch's rejected messages with their reason, for inspection and replay."""
-    return snapshots.write_snapshot(rejects, root, "rejects", run_id, stretch=stretch, append=True)
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pagestream.sources import parts
 
-def write_table(df: DataFrame, root: str, table: str, run_id: str, stretch: str = "") -> str:
-    """Replace a keyed table whole: a new run that readers take as current."""
-    return snapshots.write_snapshot(df, root, table, run_id, stretch=stretch)
 
+def _hour() -> Column:
+    return F.coalesce(F.date_format("time_start", "yyyy-MM-dd-HH"), F.lit("none"))
 
-def write_hours(df: DataFrame, spine: DataFrame, root: str, table: str, run_id: str) -> str:
-    """Replace the hours of ``spine`` in a rollup, leaving other hours alone.
 
-    Each hour of the spine also gets one filler row (``_filler`` true), so an
-    hour that recomputes to no rows still replaces its older rows.  Readers
-    drop filler rows (see ``read_hours``).
-    """
-    filler = spine.select("time_start")
-    for name, dtype in df.dtypes:
-        if name != "time_start":
-            filler = filler.withColumn(name, F.lit(None).cast(dtype))
-    rows = (df.withColumn("_filler", F.lit(False))
-            .unionByName(filler.select(*df.columns).withColumn("_filler", F.lit(True))))
-    # Rollups are small per hour: one task per hour keeps one file per hour.
-    return snapshots.write_snapshot(rows.repartition("time_start"), root, table, run_id,
-                                    partition_by=["time_start"])
+def write_hours(tables: dict[str, DataFrame], spine: DataFrame, root: str) -> None:
+    """Replace the hours of ``spine`` in some rollups; those without rows are empty from now on."""
+    hours = parts.parts_of(spine, _hour())
+    for name, df in tables.items():
+        parts.write_parts(df, root, name, _hour(), ["time_start"], hours)
 
 
-def read_hours(spark, root: str, table: str) -> DataFrame:
-    """Current rows of a rollup: per hour the newest run, filler rows dropped."""
-    rows = snapshots.read_latest_per_key(spark, root, table, "time_start")
-    return rows.where(~F.col("_filler")).drop("_filler")
+def read_hours(spark: SparkSession, root: str, table: str, hours: DataFrame | None = None) -> DataFrame:
+    """Current rows of a rollup, or of the ``hours`` (time_start) alone, whose files are the only ones opened."""
+    return parts.read_parts(spark, root, table, None if hours is None else parts.parts_of(hours, _hour()))

@@ -1,24 +1,20 @@
-"""Append-only table storage with replace semantics.
-
-Jobs never delete earlier output.  A job that replaces a table writes a new
-``run=`` folder and readers take the newest run; a job that replaces some
-hours writes them under a new run and readers take, per hour, the newest run
-holding that hour.  A job that appends names the stretch of input it read, and
-readers take the newest run of every stretch.  A run counts once it is recorded
-as complete, after its last file is in place.  Streaming batches write under ``batch_id=``/``attempt=``
-and readers keep one attempt per batch, so a replayed batch never counts
-twice.  Each folder is written by one Spark job commit.
+"""Append-only table storage in batches.
+
+Jobs never delete earlier output.  What a batch adds to its tables lies under
+``batch_id=``/``attempt=``, and counts once the attempt is recorded as complete,
+after its last file is in place.  Readers keep one attempt per batch, so a
+replayed batch never counts twice.  Each folder is written by one Spark job commit.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 
 def new_run_id() -> str:
@@ -27,7 +23,7 @@ def new_run_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
-def read_if_any(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+def read_if_any(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The Parquet rows below ``path``, or None where nothing has been written yet."""
     reader = spark.read.option("basePath", path)
     try:
@@ -38,55 +34,6 @@ def read_if_any(spark: SparkSession, path: str, schema: StructType | None = None
         return None
 
 
-def write_snapshot(df: DataFrame, root: str, table: str, run_id: str,
-                   partition_by: list[str] | None = None, stretch: str = "", append: bool = False) -> str:
-    """Write ``df`` as run ``run_id`` of ``table``; returns the folder.
-
-    ``stretch`` names the input that the run took in.  With ``append`` the run
-    replaces only earlier runs of the same stretch (see ``read_latest_per_key``).
-    """
-    base = f"{root.rstrip('/')}/{table}"
-    path = f"{base}/stretch={stretch}/run={run_id}" if append else f"{base}/run={run_id}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    mark = df.sparkSession.range(1).select(F.lit(run_id).alias("run"), F.lit(stretch).alias("stretch"))
-    mark.coalesce(1).write.mode("errorifexists").parquet(f"{root.rstrip('/')}/_versions/{table}/version={run_id}")
-    return path
-
-
-def versions(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """(run, stretch) of every complete run of ``table``."""
-    found = read_if_any(spark, f"{root.rstrip('/')}/_versions/{table}")
-    return spark.createDataFrame([], "run string, stretch string") if found is None else found.select("run", "stretch")
-
-
-def read_snapshot(spark: SparkSession, root: str, table: str, run: str | None = None) -> DataFrame:
-    """The newest complete run of ``table``, or the one named; only its folder is read."""
-    run = run or versions(spark, root, table).agg(F.max("run")).first()[0]
-    if run is None:
-        raise FileNotFoundError(f"no complete version of {table} below {root}")
-    return spark.read.parquet(f"{root.rstrip('/')}/{table}/run={run}")
-
-
-def read_latest_per_key(spark: SparkSession, root: str, table: str, key: str,
-                        schema: StructType | None = None) -> DataFrame:
-    """Rows of the newest complete run for each value of partition column ``key``.
-
-    With ``schema``, that of the rows, a table may also have no rows at all.
-    """
-    base = f"{root.rstrip('/')}/{table}"
-    reader = spark.read.option("basePath", base)
-    if schema:
-        names = [f for f in schema.fields if f.name != key] + [StructField(key, StringType()), StructField("run", StringType())]
-        reader = reader.schema(StructType(names))
-    df = reader.parquet(base)
-    pairs = df.select(key, "run").distinct().join(versions(spark, root, table), "run", "left_semi")
-    newest = pairs.groupBy(key).agg(F.max("run").alias("run"))
-    return df.join(newest, [key, "run"]).drop("run")
-
-
 def write_batch(df: DataFrame, root: str, table: str, batch_id: int, attempt: str,
                 partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows of ``table`` (see ``commit_batch``, ``read_batches``)."""
@@ -97,33 +44,41 @@ def write_batch(df: DataFrame, root: str, table: str, batch_id: int, attempt: st
     writer.parquet(path)
 
 
-def commit_batch(spark: SparkSession, root: str, batch_id: int, attempt: str) -> None:
-    """Record that every table of ``attempt`` of ``batch_id`` is fully written.
+def commit_batch(spark: SparkSession, root: str, batch_id: int, attempt: str, offsets: dict[int, int] | None = None,
+                 last_id: int | None = None) -> None:
+    """Record that every table of ``attempt`` of ``batch_id`` is fully written, and how far the log has come with it.
 
     Readers only see committed attempts, so an attempt that failed half way
     through its writes is ignored and its batch's replay takes its place.
     """
-    marker = spark.range(1).select(F.lit(batch_id).alias("batch_id"), F.lit(attempt).alias("attempt"))
+    marker = spark.range(1).select(F.lit(batch_id).alias("batch_id"), F.lit(attempt).alias("attempt"), F.lit(json.dumps(offsets or {})).alias("offsets"),
+                                   F.lit(last_id).cast("long").alias("last_id"))
     marker.coalesce(1).write.mode("errorifexists").parquet(
         f"{root.rstrip('/')}/_commits/batch_id={batch_id}/attempt={attempt}")
 
 
 def committed(spark: SparkSession, root: str) -> DataFrame:
     """The newest committed attempt of each batch: one small row per batch."""
-    base = f"{root.rstrip('/')}/_commits"
-    marks = spark.read.option("basePath", base).parquet(base).select("batch_id", "attempt")
+    marks = read_if_any(spark, f"{root.rstrip('/')}/_commits", "batch_id int, attempt string")
+    marks = spark.createDataFrame([], "batch_id int, attempt string") if marks is None else marks
     return marks.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
 
 
 def read_batches(spark: SparkSession, root: str, table: str, commits: str | None = None,
-                 after: int | None = None) -> DataFrame:
+                 after: int | None = None, schema: str | None = None) -> DataFrame:
     """All committed micro-batches of ``table``, one attempt per batch.
 
     ``commits`` names the folder whose ``_commits`` apply (default ``root``);
     ``after`` keeps only batches with a larger id (those not yet compacted).
+    With ``schema``, that of its rows, a table may also have none yet.
     """
     base = f"{root.rstrip('/')}/{table}"
-    df = spark.read.option("basePath", base).parquet(base)
+    if schema:
+        schema = f"{schema}, batch_id int, attempt string"
+        df = read_if_any(spark, base, schema)
+        df = spark.createDataFrame([], schema) if df is None else df
+    else:
+        df = spark.read.option("basePath", base).parquet(base)
     if after is not None:
         df = df.where(F.col("batch_id") > after)  # prunes the batch_id partitions
     return df.join(committed(spark, commits or root), ["batch_id", "attempt"], "left_semi").drop("attempt")
@@ -151,5 +106,4 @@ def latest_compaction(spark: SparkSession, root: str, table: str):
     return rows.where(F.col("run") == newest).drop("upto", "run"), upto
 
 
-__all__ = ["new_run_id", "read_if_any", "write_snapshot", "versions", "read_snapshot", "read_latest_per_key",
-           "write_batch", "commit_batch", "committed", "read_batches"]
+__all__ = ["new_run_id", "read_if_any", "write_batch", "commit_batch", "committed", "read_batches"]

@@ -44,8 +44,7 @@ def rerank_batch(batch: DataFrame, batch_id: int, out_root: str, k: int = 20) ->
     # prune the store's other hour partitions.
     current = stored.join(F.broadcast(touched), "time_start", "left_semi")
     ranked = rollups.top_users_per_hour(current, k, order="seq")
-    run_id = f"{batch_id:012d}-{attempt}"
-    sinks.write_hours(ranked, touched, out_root, RANKED, run_id)
+    sinks.write_hours({RANKED: ranked}, touched, out_root)
 
 
 def start_top_users_stream(clean: DataFrame, out_root: str, checkpoint: str, *, k: int = 20,

@@ -1,15 +1,17 @@
 """Append-only storage: newest run wins, uncommitted batch attempts are never read."""
 
 from compare import spark_rows
-from pagestream.sources import snapshots
+from pyspark.sql import functions as F
+
+from pagestream.sources import parts, snapshots
 from streams_util import scratch
 
 
 def test_newest_run_replaces_the_table(spark):
     root = scratch()
-    snapshots.write_snapshot(spark.createDataFrame([(1, "a")], "k long, v string"), root, "t", "0001")
-    snapshots.write_snapshot(spark.createDataFrame([(2, "b")], "k long, v string"), root, "t", "0002")
-    assert [tuple(r) for r in snapshots.read_snapshot(spark, root, "t").collect()] == [(2, "b")]
+    for row in [(1, "a"), (2, "b")]:
+        parts.write_parts(spark.createDataFrame([row], "k long, v string"), root, "t", F.lit("all"), ["k"])
+    assert [tuple(r) for r in parts.read_parts(spark, root, "t").collect()] == [(2, "b")]
 
 
 def test_only_committed_attempts_count_once(spark):

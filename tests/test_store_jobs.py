@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from compare import duck, spark_rows
 from pagestream.operators import audits, keyed, rollups
 from pagestream.plans import daily_jobs, log_jobs, merge_jobs, store_jobs, topic_jobs
-from pagestream.sources import snapshots
+from pagestream.sources import intake, parts, sinks, snapshots
 from streams_util import scratch
 
 AS_OF = "2026-02-04 12:30:00"
@@ -16,12 +16,12 @@ AS_OF = "2026-02-04 12:30:00"
 def test_refresh_replaces_window_hours_and_leaves_others(spark, small_dir):
     out = scratch()
     first = store_jobs.backfill_rollups(spark, small_dir, out_root=out)
-    hours_before = {r["time_start"] for r in store_jobs.read_rollup(spark, out, "domain_stats_by_hour")
+    hours_before = {r["time_start"] for r in sinks.read_hours(spark, out, "domain_stats_by_hour")
                     .select("time_start").distinct().collect()}
     again = store_jobs.refresh_rollups(spark, small_dir, as_of=AS_OF, out_root=out)
     window = {dt.datetime(2026, 2, 4, 5) + dt.timedelta(hours=h) for h in range(6)}
     assert {r["time_start"] for r in again.collect()} <= window
-    stored = store_jobs.read_rollup(spark, out, "domain_stats_by_hour")
+    stored = sinks.read_hours(spark, out, "domain_stats_by_hour")
     assert {r["time_start"] for r in stored.select("time_start").distinct().collect()} == hours_before
     log = spark.read.parquet(f"{small_dir}/page_log.parquet")
     assert spark_rows(stored) == spark_rows(rollups.hourly_domain_counts(log).select(*stored.columns))
@@ -33,7 +33,7 @@ def test_rerun_with_same_as_of_changes_nothing(spark, small_dir):
     a = spark_rows(store_jobs.refresh_rollups(spark, small_dir, as_of=AS_OF, out_root=out))
     b = spark_rows(store_jobs.refresh_rollups(spark, small_dir, as_of=AS_OF, out_root=out))
     assert a == b
-    top = store_jobs.read_rollup(spark, out, "top_users_by_hour")
+    top = sinks.read_hours(spark, out, "top_users_by_hour")
     assert top.groupBy("time_start").count().where("count > 20").count() == 0
 
 
@@ -45,10 +45,10 @@ def test_hour_that_recomputes_empty_loses_its_old_rows(spark):
     log = spark.createDataFrame(rows, cols)
     from pagestream.operators import reports
     spine = reports.hour_spine(spark, AS_OF)
-    store_jobs.write_rollups(log, spine, out, snapshots.new_run_id())
-    assert store_jobs.read_rollup(spark, out, "domain_stats_by_hour").count() == 1
-    store_jobs.write_rollups(log.limit(0), spine, out, snapshots.new_run_id())
-    assert store_jobs.read_rollup(spark, out, "domain_stats_by_hour").count() == 0
+    store_jobs.write_rollups(log, out, spine)
+    assert sinks.read_hours(spark, out, "domain_stats_by_hour").count() == 1
+    store_jobs.write_rollups(log.limit(0), out, spine)
+    assert sinks.read_hours(spark, out, "domain_stats_by_hour").count() == 0
 
 
 def test_backfill_summary_matches_sql(spark, small_dir):
@@ -99,7 +99,7 @@ def test_stretches_of_the_raw_topic_add_up(spark, small_dir):
     for stretch in (first, second, first):  # the first one again
         log = store_jobs.ingest_raw_topic(spark, stretch, out_root=out)
     assert spark_rows(log) == spark_rows(topic_jobs.raw_to_log(spark, small_dir))
-    rejects = snapshots.read_latest_per_key(spark, out, "rejects", "stretch").select("msg_partition", "msg_offset", "reason", "raw")
+    rejects = intake.read_rejects(spark, out).select("msg_partition", "msg_offset", "reason", "raw")
     assert spark_rows(rejects) == spark_rows(topic_jobs.raw_reject_rows(spark, small_dir))
 
 
@@ -121,13 +121,13 @@ def test_daily_runs_end_like_one_merge(spark, small_dir):
     assert spark_rows(daily_jobs.load_by_day(spark, small_dir, out_root=out)) == report
     for table, whole in (("users", merge_jobs.merge_users), ("domain_page_counts", merge_jobs.merge_domain_counts),
                          ("pages_by_user", merge_jobs.clean_pages_by_user)):
-        assert spark_rows(snapshots.read_snapshot(spark, out, table)) == spark_rows(whole(spark, small_dir))
+        assert spark_rows(parts.read_parts(spark, out, table)) == spark_rows(whole(spark, small_dir))
 
 
 def test_feed_to_rollups_counts_every_accepted_event(spark, small_dir):
     out = scratch()
     hours = daily_jobs.feed_to_rollups(spark, small_dir, out_root=out).collect()
-    log = snapshots.read_latest_per_key(spark, out, "log", "stretch")
+    log = snapshots.read_batches(spark, out, "log")
     assert hours and sum(s["page_count"] for h in hours for s in h["statistics"]) == log.count()
     assert sum(s["created_by_bots"] for h in hours for s in h["statistics"]) == log.where("user_is_bot").count()
     assert all(len(u["page_titles"]) == u["page_count"] for h in hours for u in h["users"])
