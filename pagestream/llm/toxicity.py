@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from pagestream.llm.language import held_out
+from pagestream.llm.storage import cut
 
 SAMPLE_TEXTS = 1500
 SAMPLE_CHARS = 20_000
@@ -186,10 +187,15 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: st
     """Toxic and clean texts to learn from: of each, the first ``texts`` by a hash of the id, up to ``chars`` long."""
     known = labels.where(~held_out(id_col) & F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(
         F.max(label_col).alias("label"))
-    turn = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
     fair = docs.where(F.length(text_col).between(1, chars)).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = (fair.join(known, "id").withColumn("n", F.row_number().over(turn)).where(F.col("n") <= texts)
-            .select("label", "text").collect())
+    turn = F.xxhash64("id")
+    able = cut(fair.select("id").join(known.where("label in (0, 1)"), "id"))
+    # Twice as many hashes as are wanted lie below this bound, so that only these are ranked.
+    share = able.groupBy("label").count().select("label", F.least(F.lit(1.0), (2.0 * texts + 100) / F.col("count")).alias("share"))
+    first = Window.partitionBy("label").orderBy(turn, "id")
+    chosen = (able.join(F.broadcast(share), "label").where(turn / 2.0 ** 64 + 0.5 <= F.col("share"))
+              .withColumn("n", F.row_number().over(first)).where(F.col("n") <= texts).select("id", "label").distinct())
+    rows = fair.join(F.broadcast(chosen), "id").select("label", "text").collect()
     return [r.text for r in rows if r.label == 1], [r.text for r in rows if r.label == 0]
 
 
