@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from pagestream.llm.components import connected_components
-from pagestream.llm.shingles import U64, mix, shingle_sets
+from pagestream.llm.shingles import U64, mix, shingle_sets, slices
 from pagestream.llm.storage import cut, cut_texts
 
 #: A signature in more sets than this is common: a passage of many texts, or a group of near copies.
@@ -26,11 +26,12 @@ SKETCH_BITS = 1024
 
 
 def signatures(elements: np.ndarray, band: int) -> np.ndarray:
-    """One hash per domain part in which the sorted set has elements, in the order of the parts."""
+    """One hash per domain part in which the sorted set has elements, parts with the most elements first."""
     parts = max(1, int(0.65 * 2 ** band))
     part = ((elements >> U64(32)) * U64(parts)) >> U64(32)
     first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-    return mix(np.add.reduceat(mix(elements ^ U64(7)), first) + part[first] * U64(0x9E3779B97F4A7C15) + U64(band))
+    found = mix(np.add.reduceat(mix(elements ^ U64(7)), first) + part[first] * U64(0x9E3779B97F4A7C15) + U64(band))
+    return found[np.lexsort((found, -np.diff(np.r_[first, len(elements)])))]
 
 
 def bands(size: int) -> list[int]:
@@ -63,8 +64,7 @@ def _sets(docs: DataFrame, make, schema: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state: set = set()
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
+            for part in slices(batch, "text"):
                 yield make(part.column("id"), shingle_sets(part.column("text")), state)
     return docs.select("id", "text").mapInArrow(run, schema)
 
@@ -130,8 +130,7 @@ def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                part = batch.slice(at, 200)
+            for part in slices(batch, "text_a"):
                 keep = []
                 for a, b in zip(shingle_sets(part.column("text_a")), shingle_sets(part.column("text_b"))):
                     common = len(np.intersect1d(a, b, assume_unique=True))
@@ -141,6 +140,14 @@ def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def _apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs whose sides aren't connected by ``links`` yet."""
+    groups = connected_components(links, "a", "b")
+    side = lambda s: groups.select(F.col("id").alias(s), F.col("component").alias(f"of_{s}"))
+    return (pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
+            .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"))
+
+
 def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_shingles, component_id) for every row of ``docs``; the component's smallest id names it.
 
@@ -148,8 +155,8 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     compared.  Sets with a common one take a second pass among themselves, which orders their
     signatures by how many of them have each, rarest first; a passage that many texts hold then
     brings together only texts that are mostly this passage.  What is still common there is a group
-    of near copies: all are compared with the group's centre, and only those that aren't similar
-    to it with the others.  Sizes and parity sketches rule out most pairs before texts are fetched
+    of near copies: all are compared with the group's centre, and only those that remain unconnected
+    with it with the others.  Sizes and parity sketches rule out most pairs before texts are fetched
     for the exact comparison.
 
     Texts without words have no links.  Rows without id keep a row of their own and link with
@@ -184,15 +191,18 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     centres = groups.join(shares, "id").groupBy("signature").agg(F.min_by("id", F.struct(-F.col("share"), "id")).alias("centre"))
     members = cut(groups.join(centres, "signature").select("centre", "id").distinct())
     to_centre = _near(members.where("id != centre").select(F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b")).distinct(), sets)
-    links = cut(_verify(cut(first_pairs.union(second_pairs).union(to_centre).distinct()), texts))
-
-    linked = links.select("a", "b").union(links.select("b", "a")).toDF("centre", "id")
-    apart = members.where("id != centre").join(linked, ["centre", "id"], "left_anti")
-    side = lambda df, s: df.join(sets.select("id", "n", "sketch"), "id").select(
-        F.col("centre").alias(f"centre_{s}"), F.col("id").alias(s), F.col("n").alias(f"n_{s}"), F.col("sketch").alias(f"sketch_{s}"))
-    rest = (side(apart, "a").join(side(members, "b"), (F.col("centre_a") == F.col("centre_b")) & F.expr(
-                "a != b and 5 * least(n_a, n_b) >= 4 * greatest(n_a, n_b)") & (9 * _differ("sketch_a", "sketch_b") <= F.col("n_a") + F.col("n_b")))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(links, ["a", "b"], "left_anti"))
+    pairs = cut(first_pairs.union(second_pairs).union(to_centre).distinct())
+    # One comparison for each set joins nearly all groups; then only pairs that are still apart are compared.
+    links = cut(_verify(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), texts))
+    links = cut(links.union(_verify(_apart(pairs, links), texts)))
+    groups = connected_components(links, "a", "b").withColumnRenamed("component", "group")
+    placed = cut(members.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id")))
+    centred = placed.where("id = centre").select("centre", F.col("group").alias("main"))
+    side = lambda df, s: df.join(sets.select("id", "n", "sketch"), "id").select("centre", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "group", "n", "sketch")])
+    rest = (side(placed.join(centred, "centre").where("group != main"), "a").join(side(placed, "b"), "centre")
+            .where("group_a != group_b and 5 * least(n_a, n_b) >= 4 * greatest(n_a, n_b)")
+            .where(9 * _differ("sketch_a", "sketch_b") <= F.col("n_a") + F.col("n_b"))
+            .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
     components = connected_components(links.union(_verify(rest, texts)), "a", "b").withColumnRenamed("id", "first_id")
     return (described.join(sets.select("set", "check", F.col("id").alias("first_id")), ["set", "check"], "left")
             .join(components, "first_id", "left")

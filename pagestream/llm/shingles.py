@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 WORDS = 5
 CHUNK_BYTES = 2_000_000
@@ -67,6 +68,17 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return hashes, np.searchsorted(starts, offsets)
 
 
+def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """The batch in parts whose texts have about ``CHUNK_BYTES`` bytes together; a longer text has a part to itself."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(batch):
+        limit = CHUNK_BYTES + (sizes[at - 1] if at else 0)
+        to = max(at + 1, int(np.searchsorted(sizes, limit, side="right")))
+        yield batch.slice(at, to - at)
+        at = to
+
+
 def word_chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, list[int]]]:
     """Word hashes of some adjoining texts at a time, and where each one's words begin and end; null counts as empty."""
     texts = texts.cast(pa.large_string())
