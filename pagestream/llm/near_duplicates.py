@@ -148,19 +148,52 @@ def _apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
             .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"))
 
 
+def _centred(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """(signature, centre, id) for the members of ``groups`` (signature, id) that are too large to pair all.
+
+    The centre is the member that consists most of what is common.
+    """
+    shares = groups.groupBy("id").count().join(sets.select("id", "n"), "id").select("id", (F.col("count") / F.col("n")).alias("share"))
+    centres = groups.join(shares, "id").groupBy("signature").agg(F.min_by("id", F.struct(-F.col("share"), "id")).alias("centre"))
+    return groups.join(centres, "signature").select("signature", "centre", "id")
+
+
+def _candidates(hits: DataFrame, centred: DataFrame, sets: DataFrame) -> DataFrame:
+    """Possible pairs: all within small groups, and every member of a large one with its centre."""
+    to_centre = centred.where("id != centre").select(F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b")).distinct()
+    return cut(_near(_within(hits.where(F.col("holders") <= COMMON).select("signature", "id")).union(to_centre).distinct(), sets))
+
+
+def _compare(pairs: DataFrame, texts: DataFrame, links: DataFrame | None = None) -> DataFrame:
+    """Links that connect all similar ``pairs``, together with those found before.
+
+    One comparison for each set joins nearly all groups; then only pairs that are still apart are compared.
+    """
+    once = pairs if links is None else _apart(pairs, links)
+    found = _verify(once.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), texts)
+    links = cut(found if links is None else links.union(found))
+    return cut(links.union(_verify(_apart(pairs, links), texts)))
+
+
+def _placed(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` with the component that ``links`` put their id in, as ``group``."""
+    groups = connected_components(links, "a", "b").withColumnRenamed("component", "group")
+    return members.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+
+
 def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_shingles, component_id) for every row of ``docs``; the component's smallest id names it.
 
     Equal sets stand for one, by their smallest id.  Sets that share an uncommon signature are
-    compared.  Sets with a common one take a second pass among themselves, which orders their
-    signatures by how many of them have each, rarest first; a passage that many texts hold then
-    brings together only texts that are mostly this passage.  What is still common there is a group
-    of near copies: all are compared with the group's centre, and only those that remain unconnected
-    with it with the others.  Sizes and parity sketches rule out most pairs before texts are fetched
-    for the exact comparison.
+    compared with each other, and those that share a common one with a centre.  That connects groups
+    of near copies.  Only where sets with a common signature are still apart, they take a second pass
+    among themselves, which orders their signatures by how many of them have each, rarest first; a
+    passage that many texts hold then brings together only texts that are mostly this passage.  What
+    is common even there is compared with a centre again, and what remains apart from it with all.
+    Sizes and parity sketches rule out most pairs before texts are fetched for the exact comparison.
 
     Texts without words have no links.  Rows without id keep a row of their own and link with
-    nothing; rows that repeat an id link if any of their texts does.
+    nothing; of rows that repeat an id, the greatest text is compared.
     """
     all_docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     described = cut(_sets(all_docs, _describe, "id long, n long, set long, check long, sketch array<long>"))
@@ -172,37 +205,30 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
            .withColumn("before", F.lag("set").over(by_signature)).withColumn("after", F.lead("set").over(by_signature))
            .where("before != set or after != set").select("signature", "set").distinct())
     hits = cut(met.join(sets.select("set", "id"), "set").select("signature", "id"))
-    counts = hits.groupBy("signature").count()
-    common = counts.where(F.col("count") > COMMON).select("signature")
-    first_pairs = _near(_within(hits.join(counts.where(F.col("count") <= COMMON), "signature").select("signature", "id")), sets)
-    first_pairs = cut(first_pairs)
-    crowded = hits.join(common, "signature").select("id", F.lit(True).alias("crowded"))
-    paired = first_pairs.select(F.explode(F.array("a", "b")).alias("id"), F.lit(False).alias("crowded"))
-    wanted = crowded.union(paired).groupBy("id").agg(F.max("crowded").alias("crowded"))
-    texts = cut_texts(all_docs.join(wanted, "id").groupBy("id", "crowded").agg(F.max("text").alias("text")))
-    everything = _sets(texts.where("crowded"), _every_signature, "id long, band long, signature long, k long")
+    hits = hits.join(hits.groupBy("signature").agg(F.count("*").alias("holders")), "signature")
+    large = cut(_centred(hits.where(F.col("holders") > COMMON).select("signature", "id"), sets))
+    pairs = _candidates(hits, large, sets)
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(large.select("id")).distinct()
+    texts = cut_texts(all_docs.join(wanted, "id").groupBy("id").agg(F.max("text").alias("text")))
+    links = _compare(pairs, texts)
+
+    placed = cut(_placed(large, links))
+    unsettled = placed.groupBy("signature").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    crowded = placed.join(unsettled, "signature", "left_semi").select("id").distinct()
+    everything = _sets(texts.join(crowded, "id"), _every_signature, "id long, band long, signature long, k long")
     held = everything.withColumn("holders", F.count("*").over(Window.partitionBy("signature")))
     turn = F.row_number().over(Window.partitionBy("id", "band").orderBy("holders", "signature"))
     rarest = cut(held.withColumn("turn", turn).where("turn <= k + 1 and holders > 1").select("signature", "id", "holders").distinct())
-    second_pairs = _near(_within(rarest.where(F.col("holders") <= COMMON).select("signature", "id")), sets)
+    members = cut(_centred(rarest.where(F.col("holders") > COMMON).select("signature", "id"), sets).select("centre", "id").distinct())
+    links = _compare(_candidates(rarest, members, sets), texts, links)
 
-    groups = rarest.where(F.col("holders") > COMMON)
-    shares = groups.groupBy("id").count().join(sets.select("id", "n"), "id").select("id", (F.col("count") / F.col("n")).alias("share"))
-    centres = groups.join(shares, "id").groupBy("signature").agg(F.min_by("id", F.struct(-F.col("share"), "id")).alias("centre"))
-    members = cut(groups.join(centres, "signature").select("centre", "id").distinct())
-    to_centre = _near(members.where("id != centre").select(F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b")).distinct(), sets)
-    pairs = cut(first_pairs.union(second_pairs).union(to_centre).distinct())
-    # One comparison for each set joins nearly all groups; then only pairs that are still apart are compared.
-    links = cut(_verify(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), texts))
-    links = cut(links.union(_verify(_apart(pairs, links), texts)))
-    groups = connected_components(links, "a", "b").withColumnRenamed("component", "group")
-    placed = cut(members.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id")))
+    placed = cut(_placed(members, links))
     centred = placed.where("id = centre").select("centre", F.col("group").alias("main"))
     side = lambda df, s: df.join(sets.select("id", "n", "sketch"), "id").select("centre", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "group", "n", "sketch")])
     rest = (side(placed.join(centred, "centre").where("group != main"), "a").join(side(placed, "b"), "centre")
             .where("group_a != group_b and 5 * least(n_a, n_b) >= 4 * greatest(n_a, n_b)")
             .where(9 * _differ("sketch_a", "sketch_b") <= F.col("n_a") + F.col("n_b"))
-            .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
+            .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
     components = connected_components(links.union(_verify(rest, texts)), "a", "b").withColumnRenamed("id", "first_id")
     return (described.join(sets.select("set", "check", F.col("id").alias("first_id")), ["set", "check"], "left")
             .join(components, "first_id", "left")
