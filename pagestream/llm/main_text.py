@@ -249,8 +249,10 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "htm
     html, article = F.col(html_col), F.regexp_extract(html_col, ARTICLE, 0)
     long = F.length(html) > SAMPLE_CHARS
     part = F.when(~long, html).when(F.length(article).between(1, SAMPLE_CHARS), article).otherwise(F.substring(html, 1, SAMPLE_CHARS))
-    sample = (pages.where(F.length(html) > 0).select(part.alias("part"), long.alias("long"), F.xxhash64(id_col).alias("turn"))
-              .orderBy(~F.col("part").rlike(ARTICLE), "long", "turn", "part").limit(sample_pages).select("part"))
+    able = pages.where(F.length(html) > 0).select(part.alias("part"), long.alias("long"), F.xxhash64(id_col).alias("turn"))
+    order = [~F.col("part").rlike(ARTICLE), F.col("long"), F.col("turn")]
+    turns = [r[0] for r in able.orderBy(*order).select("turn").limit(sample_pages).collect()]
+    sample = able.where(F.col("turn").isin(turns)).orderBy(*order, "part").limit(sample_pages).select("part")
     trees = pages.sparkSession.sparkContext.broadcast(fit_pages([r[0] for r in sample.collect()]))
     rows = pages.select(F.struct("*").alias("row"), F.coalesce(F.col(html_col), F.lit("")).alias("html"))
 
