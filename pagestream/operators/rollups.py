@@ -150,18 +150,23 @@ def rollups_of(groups: DataFrame, log: DataFrame, k: int = 20, order: str = "id"
     return {
         "domain_stats_by_hour": total(groups, ["domain"], "page_count"),
         "bot_stats_by_hour": total(groups.where("created_by_bots > 0"), ["domain"], "created_by_bots"),
-        "top_users_by_hour": top_users_per_hour(log, k, order, _rank(users, k)),
+        "top_users_by_hour": top_users_of(users, _named(log), k, order),
     }
 
 
-def top_users_per_hour(log: DataFrame, k: int = 20, order: str = "id", winners: DataFrame | None = None) -> DataFrame:
-    """Top ``k`` performer groups per hour with their titles in arrival order.
+def top_users_per_hour(log: DataFrame, k: int = 20, order: str = "id") -> DataFrame:
+    """Top ``k`` performer groups per hour with their titles in arrival order."""
+    return _with_titles(top_user_groups(log, k), _named(log), order)
 
-    ``winners`` are these groups with their counts, where they have been found before.
-    """
+
+def top_users_of(counts: DataFrame, titles: DataFrame, k: int = 20, order: str = "id") -> DataFrame:
+    """The same from counts per (hour, user_id, user_name); ``titles`` are rows with these and their titles."""
+    return _with_titles(_rank(counts, k), titles, order)
+
+
+def _with_titles(winners: DataFrame, titles: DataFrame, order: str) -> DataFrame:
     keys = ["time_start", "user_id", "user_name"]
-    winners = (top_user_groups(log, k) if winners is None else winners).alias("w")
-    rows = _named(log).alias("r")
+    winners, rows = winners.alias("w"), titles.alias("r")
     # Winners are at most k rows per hour; the join lets AQE broadcast them
     # when their measured size is small, else it shuffles both sides.
     # Keys compare null-safe: a named performer without an id is a group too.
