@@ -7,18 +7,21 @@ ordered by rarity, one of the first n - ceil(0.8 n) + 1 words of both is the sam
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pagestream.llm.shingles import U64, distinct, mix, word_chunks
-from pagestream.llm.storage import cut
+from pagestream.llm.shingles import U64, distinct, mix, slices, word_chunks
+from pagestream.llm.storage import cut, cut_texts
 
 #: A word counts as frequent from this share of all words on, which at most 1 / FREQUENT words can reach.
 FREQUENT = 2e-5
+#: Up to this many words, a sketch of 64 cells tells lines apart.
+SHORT = 64
 
 
 def _lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -51,106 +54,155 @@ def _frequent_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return words[order], rows["count"].to_numpy(dtype=np.int64)[order]
 
 
-def _sketch(words: np.ndarray) -> int:
-    """Parity of the words in each of 64 cells: no more bits differ between two lines than words do."""
-    return np.bitwise_xor.reduce(U64(1) << (words & U64(63)), initial=U64(0))
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For some lines with words at a time: text ids, line numbers, the lines' distinct words in a row, and where each line begins."""
+    for batch in batches:
+        for part in slices(batch, "text"):
+            ids = part.column("id").to_numpy(zero_copy_only=False)
+            lines, owner, number = _lines(part.column("text"))
+            at = 0
+            for words, begin in word_chunks(lines):
+                line = np.repeat(np.arange(at, at + len(begin) - 1), np.diff(begin))
+                at += len(begin) - 1
+                words = words[np.lexsort((words, line))]
+                new = np.r_[True, (words[1:] != words[:-1]) | (line[1:] != line[:-1])][:len(words)]
+                words, line = words[new], line[new]
+                starts = np.flatnonzero(np.r_[True, line[1:] != line[:-1]][:len(line)])
+                if len(starts):
+                    yield ids[owner[line[starts]]], number[line[starts]], words, starts
+
+
+def _names(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two values that identify a set: a sum of hashes, and a sketch with the parity of its words in each of 64 cells.
+
+    No more bits differ between two sketches than words do between the sets.
+    """
+    return (np.add.reduceat(mix(words), starts).view(np.int64),
+            np.bitwise_xor.reduceat(U64(1) << (words & U64(63)), starts).view(np.int64))
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, line, set, sketch) of every line that has words."""
+    for ids, numbers, words, starts in _sets(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, numbers, *_names(words, starts))], ["id", "line", "set", "sketch"])
+
+
+def _finer(words: np.ndarray, starts: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
+    """Three quarters of a sketch of 256 cells, for lines of more than ``SHORT`` words; the plain sketch holds the sum of all four."""
+    cell = (words >> U64(6)) & U64(3)
+    bits = U64(1) << (words & U64(63))
+    return [np.where(n > SHORT, np.bitwise_xor.reduceat(np.where(cell == U64(k), bits, U64(0)), starts), U64(0)).view(np.int64) for k in (1, 2, 3)]
+
+
+FINE = ["fine1", "fine2", "fine3"]
+
+
+def _prefixes(frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Makes (id, line, set, sketch, n, fine1, fine2, fine3, prefix): each line's size, sketches and rarest words, rarest first."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        often, counts = frequent.value
+        for ids, numbers, words, starts in _sets(batches):
+            sets, sketches = _names(words, starts)
+            n = np.diff(np.r_[starts, len(words)])
+            count = np.zeros(len(words), dtype=np.int64)
+            if len(often):
+                at = np.minimum(np.searchsorted(often, words), len(often) - 1)
+                count = np.where(often[at] == words, counts[at], 0)
+            ranked = words[np.lexsort((words, count, np.repeat(np.arange(len(n)), n)))]
+            size = n - -(-4 * n // 5) + 1
+            prefix = ranked[np.arange(len(words)) - np.repeat(starts, n) < np.repeat(size, n)]
+            lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(size)].astype(np.int32)), pa.array(prefix.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (ids, numbers, sets, sketches, n, *_finer(words, starts, n))), lists],
+                                             ["id", "line", "set", "sketch", "n", *FINE, "prefix"])
+    return run
+
+
+def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whether the words of both lines of a pair are similar, as ``similar``.
+
+    Rows that repeat an id may have other words at the same place; these are left out.
+    """
+    def sets(lines: pa.Array) -> Iterator[np.ndarray]:
+        return (distinct(words[lo:hi]) for words, begin in word_chunks(lines) for lo, hi in zip(begin[:-1], begin[1:]))
+
+    for batch in batches:
+        for part in slices(batch, "words_a"):
+            similar, meant = [], []
+            names = [pc.struct_field(part.column(s), "set").to_numpy(zero_copy_only=False).view(U64) for s in "ab"]
+            for a, b, name_a, name_b in zip(sets(part.column("words_a")), sets(part.column("words_b")), *names):
+                meant.append(mix(a).sum(dtype=U64) == name_a and mix(b).sum(dtype=U64) == name_b)
+                common = len(np.intersect1d(a, b, assume_unique=True))
+                similar.append(100 * common >= 80 * (len(a) + len(b) - common))
+            yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(similar, pa.bool_())],
+                                             ["a", "b", "similar"]).filter(pa.array(meant, pa.bool_()))
+
+
+_PLACE = "struct<id:long,line:long,set:long>"
+#: Bounds of size, sketch and position that every two similar lines keep.
+_POSSIBLE = ("a < b and 5 * least(n_a, n_b) >= 4 * greatest(n_a, n_b) and 9 * bit_count(sketch_a ^ sketch_b) <= n_a + n_b "
+             "and 9 * (1 + least(n_a - place_a, n_b - place_b)) >= 4 * (n_a + n_b) "
+             f"and (least(n_a, n_b) <= {SHORT} or 9 * (bit_count(fine1_a ^ fine1_b) + bit_count(fine2_a ^ fine2_b) + bit_count(fine3_a ^ fine3_b) "
+             "+ bit_count(sketch_a ^ sketch_b ^ fine1_a ^ fine1_b ^ fine2_a ^ fine2_b ^ fine3_a ^ fine3_b)) <= n_a + n_b)")
+
+
+def _compare(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """(a, b, similar) for pairs of lines, by their words."""
+    wanted = pairs.select("a.id", "a.line").union(pairs.select("b.id", "b.line")).distinct()
+    lines = rows.select("id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
+    words = cut_texts(lines.join(wanted, ["id", "line"], "left_semi").distinct())
+    side = lambda s: words.select(F.col("id").alias(f"id_{s}"), F.col("line").cast("long").alias(f"line_{s}"), F.col("words").alias(f"words_{s}"))
+    at = lambda s: (F.col(f"{s}.id") == F.col(f"id_{s}")) & (F.col(f"{s}.line") == F.col(f"line_{s}"))
+    both = pairs.join(side("a"), at("a")).join(side("b"), at("b")).select("a", "b", "words_a", "words_b")
+    return cut(both.mapInArrow(_verify, f"a {_PLACE}, b {_PLACE}, similar boolean"))
 
 
 def match_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, line, kept, match_id, match_line) for every line of ``docs`` that has words.
 
     ``line`` counts from 0.  The match is the earliest line of the corpus, by id and line, that the
-    line is similar to; only a line whose match is itself is kept.  Lines with the same words are
-    taken as one for the join.  Length, position and a parity sketch rule out most candidates
-    before their words are compared.  Lines without words have no row, and belong to their text as
-    they are; so do rows without id, and null texts have no lines.
+    line is similar to; only a line whose match is itself is kept.  A line also goes if the earlier
+    line that it matches goes, so of a chain of slowly changing lines the first one stays.
+
+    Lines with the same words are taken as one for the join.  Length, position and a parity sketch
+    rule out most candidates.  Each line is compared with its earliest candidate; only where these
+    two aren't similar, with all others.  Lines without words have no row, and belong to their text
+    as they are; so do rows without id, and null texts have no lines.
     """
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent_words(rows))
-
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                lines, owner, number = _lines(batch.column("text")[at:at + 1000])
-                sets = [distinct(words[lo:hi]) for words, begin in word_chunks(lines) for lo, hi in zip(begin[:-1], begin[1:])]
-                full = np.array([len(s) > 0 for s in sets], dtype=bool)
-                yield batch.column("id").to_numpy(zero_copy_only=False)[at:at + 1000][owner[full]], number[full], [s for s in sets if len(s)]
-
-    name = lambda words: int(mix(words).sum(dtype=U64).view(np.int64))
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, numbers, sets in each(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(numbers, pa.int64()), pa.array([name(s) for s in sets], pa.int64())],
-                                             ["id", "line", "set"])
-
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts = frequent.value
-        seen: set[int] = set()
-        for _, _, sets in each(batches):
-            out = [(np.empty(0, U64), 0, 0, 0, np.empty(0, np.int64))]
-            for own in sets:
-                if (set_name := name(own)) in seen:
-                    continue
-                seen.add(set_name)
-                n = len(own)
-                if len(words):
-                    at = np.minimum(np.searchsorted(words, own), len(words) - 1)
-                    own = own[np.argsort(np.where(words[at] == own, counts[at], 0), kind="stable")]
-                first = n - -(-4 * n // 5) + 1
-                out.append((own[:first], set_name, n, _sketch(own).view(np.int64), np.arange(first)))
-            sizes = [len(o[0]) for o in out]
-            column = lambda k: pa.array(np.repeat(np.array([o[k] for o in out], dtype=np.int64), sizes))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([o[0] for o in out]).view(np.int64)), column(1), column(3),
-                 pa.array((np.repeat([o[2] for o in out], sizes) * 65536 + np.minimum(np.concatenate([o[4] for o in out]), 65535)).astype(np.int64))],
-                ["word", "set", "sketch", "size_place"])
-
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for _, _, sets in each(batches):
-            new = [(k, s) for s in sets if (k := name(s)) not in seen and not seen.add(k)]
-            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in new], pa.int64()), pa.array([s.tobytes() for _, s in new], pa.binary())],
-                                             ["set", "words"])
-
-    lines = rows.mapInArrow(places, "id long, line long, set long")
-    firsts = cut(lines.groupBy("set").agg(F.min(F.struct("id", "line")).alias("first")))
-    prefix = rows.mapInArrow(prefixes, "word long, set long, sketch long, size_place long").repartition("word")
-    side = lambda s: prefix.select("word", F.col("set").alias(s), F.col("sketch").alias(f"sketch_{s}"),
-                                   F.shiftright("size_place", 16).alias(f"n_{s}"), F.col("size_place").bitwiseAND(65535).alias(f"place_{s}"))
-    possible = F.expr("a < b and 5 * least(n_a, n_b) >= 4 * greatest(n_a, n_b) "
-                      "and 9 * bit_count(sketch_a ^ sketch_b) <= n_a + n_b "
-                      "and 9 * (1 + least(n_a - place_a, n_b - place_b)) >= 4 * (n_a + n_b)")
-    pairs = cut(side("a").join(side("b"), "word").where(possible).select("a", "b").distinct())
-    wanted = pairs.select("a").union(pairs.select("b")).toDF("set").distinct()
-    words = rows.mapInArrow(contents, "set long, words binary").join(wanted, "set", "left_semi").dropDuplicates(["set"])
-    words = cut(words)
-    both = (pairs.join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b"))
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("words_a"), batch.column("words_b")):
-                a, b = (np.frombuffer(x.as_buffer(), dtype=U64) for x in (a, b))
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * common >= 80 * (len(a) + len(b) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    similar = cut(both.select("a", "b", "words_a", "words_b").mapInArrow(verify, "a long, b long"))
-    near = similar.union(similar.select("b", "a")).toDF("set", "other")
-    earliest = near.join(firsts.toDF("other", "other_first"), "other").groupBy("set").agg(F.min("other_first").alias("other_first"))
-    matches = firsts.join(earliest, "set", "left").select("set", F.least("first", "other_first").alias("match"))
-    return lines.join(matches, "set").select(
-        F.col("id").alias(id_col), "line", (F.struct("id", "line") == F.col("match")).alias("kept"),
+    described = rows.mapInArrow(_prefixes(frequent), "id long, line long, set long, sketch long, n long, fine1 long, fine2 long, fine3 long, prefix array<long>")
+    firsts = cut(described.groupBy("set", "sketch").agg(F.min(F.struct("id", "line", "n", *FINE, "prefix")).alias("first")))
+
+    held = firsts.select(F.struct("first.id", "first.line", "set").alias("at"), "sketch", "first.n", *[f"first.{f}" for f in FINE],
+                         F.posexplode("first.prefix").alias("place", "word")).repartition("word")
+    side = lambda df, s: df.select("word", *[F.col(c).alias(s if c == "at" else f"{c}_{s}") for c in ("at", "sketch", "n", *FINE, "place")])
+    earliest = cut(side(held, "a").join(side(held, "b"), "word").where(_POSSIBLE).groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
+    tried = _compare(earliest, rows)
+    missed = tried.where("not similar").select("a", "b")
+    open_lines = held.join(missed.select(F.col("b").alias("at")), "at", "left_semi")
+    others = cut(side(held, "a").join(side(open_lines, "b"), "word").where(_POSSIBLE).select("a", "b").distinct().join(missed, ["a", "b"], "left_anti"))
+    matches = tried.union(_compare(others, rows)).where("similar").groupBy("b").agg(F.min("a").alias("match"))
+
+    own = firsts.select("set", "sketch", F.struct("first.id", "first.line", "set").alias("b"))
+    settled = own.join(matches, "b", "left").select("set", "sketch", F.coalesce("match", "b").alias("match"))
+    lines = rows.mapInArrow(_places, "id long, line long, set long, sketch long")
+    return lines.join(settled, ["set", "sketch"]).select(
+        F.col("id").alias(id_col), "line", ((F.col("id") == F.col("match.id")) & (F.col("line") == F.col("match.line"))).alias("kept"),
         F.col("match.id").alias("match_id"), F.col("match.line").alias("match_line"))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the lines that match an earlier one; all other lines stay as they are."""
-    gone = (match_lines(docs, id_col, text_col).where("not kept").groupBy(F.col(id_col).alias("_id"))
-            .agg(F.collect_set("line").alias("_gone")))
-    lines = F.filter(F.split(text_col, "\n"), lambda x, i: ~F.array_contains("_gone", i.cast("long")))
-    joined = docs.join(gone, F.col(id_col) == F.col("_id"), "left")
-    return joined.withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(lines, "\n"))).select(*docs.columns)
+    """``docs`` without the lines that match an earlier one; all other lines stay as they are.
+
+    Where rows repeat an id, a line goes only if the lines at its place match earlier ones in all of them.
+    """
+    gone = (match_lines(docs, id_col, text_col).groupBy(F.col(id_col).alias("id"), "line").agg(F.max("kept").alias("kept"))
+            .where("not kept").groupBy("id").agg(F.collect_set("line").alias("gone")))
+    row = F.col("row")
+    lines = F.filter(F.split(row[text_col], "\n"), lambda x, i: ~F.array_contains("gone", i.cast("long")))
+    text = F.when(F.col("gone").isNull(), row[text_col]).otherwise(F.array_join(lines, "\n"))
+    joined = docs.select(F.struct("*").alias("row")).join(gone, row[id_col] == F.col("id"), "left")
+    return joined.select(*[(text if c == text_col else row[c]).alias(c) for c in docs.columns])
 
 
 def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:

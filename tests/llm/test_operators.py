@@ -94,6 +94,30 @@ def test_repeated_lines(docs, rows):
     assert len(left) == len(rows) and left[0] is None and left[4] == ""
 
 
+def test_long_lines_match_their_earliest_like(spark):
+    draw = random.Random(8)
+    some = lambda n: [f"w{draw.randrange(400)}" for _ in range(n)]
+    rows = []
+    for _ in range(15):
+        base = some(draw.randrange(60, 300))
+        for share in (0, 0.05, 0.1, 0.15):
+            new = some(int(share * len(base)))
+            rows.append((len(rows), " ".join(new + base[len(new):])))
+    lines = [(i, frozenset(words(t))) for i, t in rows]
+    want = {i: min(j for j, t in lines if similar(s, t)) for i, s in lines}
+    assert len(set(want.values())) < len(rows)
+    found = line_dedup.match_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.match_id for r in found} == want
+
+
+def test_lines_of_repeated_ids_and_clashing_columns(spark):
+    rows = [(1, "a b c", 1, 7), (1, "d e f", 2, 7), (2, "f e d", 3, 7), (2, "a b c\nnew", 4, 7), (None, "a b c", 5, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, gone long, id long")
+    left = line_dedup.remove_repeated_lines(docs)
+    assert left.columns == docs.columns
+    assert sorted((r.gone, r.text) for r in left.collect()) == [(1, "a b c"), (2, "d e f"), (3, ""), (4, "new"), (5, "a b c")]
+
+
 def test_mix_comes_near_its_targets(docs, rows):
     mixed = mixing.mix_sources(docs).select("row.doc_id", "row.source", "size", "source_size", "target", "taken").collect()
     taken, target = defaultdict(int), {}
