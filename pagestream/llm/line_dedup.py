@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from pagestream.llm.shingles import U64, distinct, mix, slices, word_chunks
 from pagestream.llm.storage import cut, cut_texts
@@ -87,18 +87,17 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, numbers, *_names(words, starts))], ["id", "line", "set", "sketch"])
 
 
-def _finer(words: np.ndarray, starts: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
-    """Three quarters of a sketch of 256 cells, for lines of more than ``SHORT`` words; the plain sketch holds the sum of all four."""
-    cell = (words >> U64(6)) & U64(3)
-    bits = U64(1) << (words & U64(63))
-    return [np.where(n > SHORT, np.bitwise_xor.reduceat(np.where(cell == U64(k), bits, U64(0)), starts), U64(0)).view(np.int64) for k in (1, 2, 3)]
-
-
-FINE = ["fine1", "fine2", "fine3"]
+def _finer(words: np.ndarray, starts: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Half of a sketch of 128 cells, for lines of more than ``SHORT`` words; the plain sketch holds the sum of both halves."""
+    bits = np.where(words & U64(64), U64(1) << (words & U64(63)), U64(0))
+    return np.where(n > SHORT, np.bitwise_xor.reduceat(bits, starts), U64(0)).view(np.int64)
 
 
 def _prefixes(frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Makes (id, line, set, sketch, n, fine1, fine2, fine3, prefix): each line's size, sketches and rarest words, rarest first."""
+    """Makes (id, line, set, sketch, n, fine, prefix): each line's size, sketches and rarest words.
+
+    Words are cut to 32 bits here; two that fall together only make another candidate.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, counts = frequent.value
         for ids, numbers, words, starts in _sets(batches):
@@ -111,9 +110,9 @@ def _prefixes(frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Itera
             ranked = words[np.lexsort((words, count, np.repeat(np.arange(len(n)), n)))]
             size = n - -(-4 * n // 5) + 1
             prefix = ranked[np.arange(len(words)) - np.repeat(starts, n) < np.repeat(size, n)]
-            lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(size)].astype(np.int32)), pa.array(prefix.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([*map(pa.array, (ids, numbers, sets, sketches, n, *_finer(words, starts, n))), lists],
-                                             ["id", "line", "set", "sketch", "n", *FINE, "prefix"])
+            lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(size)].astype(np.int32)), pa.array((prefix >> U64(32)).astype(np.uint32).view(np.int32)))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (ids, numbers, sets, sketches, n, _finer(words, starts, n))), lists],
+                                             ["id", "line", "set", "sketch", "n", "fine", "prefix"])
     return run
 
 
@@ -125,35 +124,53 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def sets(lines: pa.Array) -> Iterator[np.ndarray]:
         return (distinct(words[lo:hi]) for words, begin in word_chunks(lines) for lo, hi in zip(begin[:-1], begin[1:]))
 
+    def fits(words: np.ndarray, spot: int, sketch: int) -> bool:
+        name, own = _names(words, np.array([0]))
+        return (int(name[0]) ^ spot) & 65535 == 0 and own[0] == sketch
+
     for batch in batches:
         for part in slices(batch, "words_a"):
             similar, meant = [], []
-            names = [pc.struct_field(part.column(s), "set").to_numpy(zero_copy_only=False).view(U64) for s in "ab"]
-            for a, b, name_a, name_b in zip(sets(part.column("words_a")), sets(part.column("words_b")), *names):
-                meant.append(mix(a).sum(dtype=U64) == name_a and mix(b).sum(dtype=U64) == name_b)
+            keys = [zip(*(pc.struct_field(part.column(s), f).to_pylist() for f in ("spot", "sketch"))) for s in "ab"]
+            for a, b, key_a, key_b in zip(sets(part.column("words_a")), sets(part.column("words_b")), *keys):
+                meant.append(fits(a, *key_a) and fits(b, *key_b))
                 common = len(np.intersect1d(a, b, assume_unique=True))
                 similar.append(100 * common >= 80 * (len(a) + len(b) - common))
             yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(similar, pa.bool_())],
                                              ["a", "b", "similar"]).filter(pa.array(meant, pa.bool_()))
 
 
-_PLACE = "struct<id:long,line:long,set:long>"
-#: Bounds of size, sketch and position that every two similar lines keep.
-_POSSIBLE = ("a < b and 5 * least(n_a, n_b) >= 4 * greatest(n_a, n_b) and 9 * bit_count(sketch_a ^ sketch_b) <= n_a + n_b "
-             "and 9 * (1 + least(n_a - place_a, n_b - place_b)) >= 4 * (n_a + n_b) "
-             f"and (least(n_a, n_b) <= {SHORT} or 9 * (bit_count(fine1_a ^ fine1_b) + bit_count(fine2_a ^ fine2_b) + bit_count(fine3_a ^ fine3_b) "
-             "+ bit_count(sketch_a ^ sketch_b ^ fine1_a ^ fine1_b ^ fine2_a ^ fine2_b ^ fine3_a ^ fine3_b)) <= n_a + n_b)")
+_AT = "struct<id:long,spot:long,sketch:long>"
+#: Bounds of sketch, size and position that every two similar lines keep; those that rule out most come first.
+_POSSIBLE = f"""
+    9 * bit_count(sketch_a ^ sketch_b) <= n_a + n_b
+    and 5 * least(n_a, n_b) >= 4 * greatest(n_a, n_b)
+    and (least(n_a, n_b) <= {SHORT} or 9 * (bit_count(fine_a ^ fine_b) + bit_count(sketch_a ^ sketch_b ^ fine_a ^ fine_b)) <= n_a + n_b)
+    and 9 * (1 + least(n_a - place_a, n_b - place_b)) >= 4 * (n_a + n_b)
+    and (id_a < id_b or id_a = id_b and spot_a < spot_b)"""
+
+
+def _spot(line: str, name: str) -> Column:
+    """The line number, and 16 bits of the set's name: rows that repeat an id may have several sets at one place."""
+    return F.shiftleft(line, 16).bitwiseOR(F.col(name).bitwiseAND(65535))
+
+
+def _candidates(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Pairs (a, b) of possibly similar lines that share a word of their prefixes, the earlier one as ``a``."""
+    side = lambda df, s: df.select("word", *[F.col(c).alias(f"{c}_{s}") for c in df.columns if c != "word"])
+    at = lambda s: F.struct(*[F.col(f"{c}_{s}").alias(c) for c in ("id", "spot", "sketch")]).alias(s)
+    return side(a, "a").join(side(b, "b"), "word").where(_POSSIBLE).select(at("a"), at("b"))
 
 
 def _compare(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """(a, b, similar) for pairs of lines, by their words."""
-    wanted = pairs.select("a.id", "a.line").union(pairs.select("b.id", "b.line")).distinct()
+    wanted = pairs.select("a.*").union(pairs.select("b.*")).select("id", F.shiftright("spot", 16).alias("line")).distinct()
     lines = rows.select("id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
     words = cut_texts(lines.join(wanted, ["id", "line"], "left_semi").distinct())
     side = lambda s: words.select(F.col("id").alias(f"id_{s}"), F.col("line").cast("long").alias(f"line_{s}"), F.col("words").alias(f"words_{s}"))
-    at = lambda s: (F.col(f"{s}.id") == F.col(f"id_{s}")) & (F.col(f"{s}.line") == F.col(f"line_{s}"))
+    at = lambda s: (F.col(f"{s}.id") == F.col(f"id_{s}")) & (F.shiftright(f"{s}.spot", 16) == F.col(f"line_{s}"))
     both = pairs.join(side("a"), at("a")).join(side("b"), at("b")).select("a", "b", "words_a", "words_b")
-    return cut(both.mapInArrow(_verify, f"a {_PLACE}, b {_PLACE}, similar boolean"))
+    return cut(both.mapInArrow(_verify, f"a {_AT}, b {_AT}, similar boolean"))
 
 
 def match_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -170,21 +187,22 @@ def match_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent_words(rows))
-    described = rows.mapInArrow(_prefixes(frequent), "id long, line long, set long, sketch long, n long, fine1 long, fine2 long, fine3 long, prefix array<long>")
-    firsts = cut(described.groupBy("set", "sketch").agg(F.min(F.struct("id", "line", "n", *FINE, "prefix")).alias("first")))
+    described = rows.mapInArrow(_prefixes(frequent), "id long, line long, set long, sketch long, n long, fine long, prefix array<int>")
+    firsts = cut(described.groupBy("set", "sketch").agg(F.min(F.struct("id", "line", "n", "fine", "prefix")).alias("first")))
 
-    held = firsts.select(F.struct("first.id", "first.line", "set").alias("at"), "sketch", "first.n", *[f"first.{f}" for f in FINE],
-                         F.posexplode("first.prefix").alias("place", "word")).repartition("word")
-    side = lambda df, s: df.select("word", *[F.col(c).alias(s if c == "at" else f"{c}_{s}") for c in ("at", "sketch", "n", *FINE, "place")])
-    earliest = cut(side(held, "a").join(side(held, "b"), "word").where(_POSSIBLE).groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
+    at = F.struct("first.id", _spot("first.line", "set").alias("spot"), "sketch")
+    held = (firsts.select(at.alias("at"), "first").select("at.*", "first.n", "first.fine", F.posexplode("first.prefix").alias("place", "word"))
+            .repartition("word"))
+    earliest = cut(_candidates(held, held).groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
     tried = _compare(earliest, rows)
     missed = tried.where("not similar").select("a", "b")
-    open_lines = held.join(missed.select(F.col("b").alias("at")), "at", "left_semi")
-    others = cut(side(held, "a").join(side(open_lines, "b"), "word").where(_POSSIBLE).select("a", "b").distinct().join(missed, ["a", "b"], "left_anti"))
-    matches = tried.union(_compare(others, rows)).where("similar").groupBy("b").agg(F.min("a").alias("match"))
+    unsettled = held.join(missed.select("b.*"), ["id", "spot", "sketch"], "left_semi")
+    others = cut(_candidates(held, unsettled).distinct().join(missed, ["a", "b"], "left_anti"))
+    matches = tried.union(_compare(others, rows)).where("similar").groupBy("b").agg(F.min("a").alias("a"))
 
-    own = firsts.select("set", "sketch", F.struct("first.id", "first.line", "set").alias("b"))
-    settled = own.join(matches, "b", "left").select("set", "sketch", F.coalesce("match", "b").alias("match"))
+    settled = (firsts.select("set", "sketch", "first", at.alias("b")).join(matches, "b", "left")
+               .select("set", "sketch", F.when(F.col("a").isNull(), F.struct("first.id", "first.line"))
+                       .otherwise(F.struct("a.id", F.shiftright("a.spot", 16).alias("line"))).alias("match")))
     lines = rows.mapInArrow(_places, "id long, line long, set long, sketch long")
     return lines.join(settled, ["set", "sketch"]).select(
         F.col("id").alias(id_col), "line", ((F.col("id") == F.col("match.id")) & (F.col("line") == F.col("match.line"))).alias("kept"),
