@@ -1,8 +1,11 @@
 """Lines that nearly repeat an earlier line of the corpus, by an exact set-similarity join on their words.
 
-Lines are sets of lower-case words, and match at a Jaccard similarity of 0.8 or more.  Two sets of
-a and b words that match have at least 4/9 (a + b) words in common, so if the words of each are
-ordered by rarity, one of the first n - ceil(0.8 n) + 1 words of both is the same.
+Lines are sets of lower-case words, and match at a Jaccard similarity of 0.8 or more.  Two such
+sets of a and b words have at most (a + b) / 9 words in only one of them.  The domain of words is
+cut into parts, and the words of a line within one part make a signature.  As each differing word
+spoils one part at most, similar lines share one among the first k + 1 signatures of both in any
+common order, k being the most words that may differ.  The order here is by how unlikely a
+signature is, so that lines seldom meet by chance, however often their words occur.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from pagestream.llm.shingles import U64, distinct, mix, slices, word_chunks
 from pagestream.llm.storage import cut, cut_texts
@@ -22,6 +25,8 @@ from pagestream.llm.storage import cut, cut_texts
 FREQUENT = 2e-5
 #: Up to this many words, a sketch of 64 cells tells lines apart.
 SHORT = 64
+#: Bits of the filter that picks the lines to compare; it passes all of these, and few others.
+FILTER_BITS = 1 << 26
 
 
 def _lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -33,7 +38,7 @@ def _lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _frequent_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and counts of the frequent words, from all texts.
+    """Hashes of the frequent words, and how unlikely each is, in sixteenths of a bit, from all texts.
 
     Each batch reports the words that have at least half that share in it; the order of words
     only steers the work, so what falls short here and there does no harm.
@@ -51,7 +56,11 @@ def _frequent_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     rows = counts.where((F.col("word") != 0) & (F.col("count") >= FREQUENT * total)).toPandas().sort_values("word")
     words = rows["word"].to_numpy(dtype=np.int64).view(U64)
     order = np.argsort(words)
-    return words[order], rows["count"].to_numpy(dtype=np.int64)[order]
+    return words[order], _unlikely(rows["count"].to_numpy(dtype=np.int64)[order] / max(total, 1))
+
+
+def _unlikely(share: np.ndarray | float) -> np.ndarray:
+    return np.rint(-16 * np.log2(share)).astype(np.int64)
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -81,41 +90,107 @@ def _names(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
             np.bitwise_xor.reduceat(U64(1) << (words & U64(63)), starts).view(np.int64))
 
 
-def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, line, set, sketch) of every line that has words."""
-    for ids, numbers, words, starts in _sets(batches):
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, numbers, *_names(words, starts))], ["id", "line", "set", "sketch"])
-
-
 def _finer(words: np.ndarray, starts: np.ndarray, n: np.ndarray) -> np.ndarray:
     """Half of a sketch of 128 cells, for lines of more than ``SHORT`` words; the plain sketch holds the sum of both halves."""
     bits = np.where(words & U64(64), U64(1) << (words & U64(63)), U64(0))
     return np.where(n > SHORT, np.bitwise_xor.reduceat(bits, starts), U64(0)).view(np.int64)
 
 
-def _prefixes(frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Makes (id, line, set, sketch, n, fine, prefix): each line's size, sketches and rarest words.
-
-    Words are cut to 32 bits here; two that fall together only make another candidate.
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, line, set, sketch, n, fine) of every line that has words: its size and sketches."""
+    for ids, numbers, words, starts in _sets(batches):
+        n = np.diff(np.r_[starts, len(words)])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, numbers, *_names(words, starts), n, _finer(words, starts, n))],
+                                         ["id", "line", "set", "sketch", "n", "fine"])
+
+
+def _first(owner: np.ndarray, unlikely: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Positions of the ``count[i]`` most unlikely entries of each owner i; owners ascend, and the earlier of equal entries comes first."""
+    order = np.argsort((owner << 24) - np.minimum(unlikely, (1 << 24) - 1), kind="stable")
+    at = np.arange(len(owner))
+    begin = np.maximum.accumulate(np.where(np.r_[True, owner[1:] != owner[:-1]][:len(owner)], at, 0))
+    return order[at - begin < count[owner]]
+
+
+def _in_band(words: np.ndarray, line: np.ndarray, unlikely: np.ndarray, n: np.ndarray, band: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first k + 1 signatures of some lines in a size band, their lines, and the lines that don't fill more than k parts."""
+    parts = np.maximum(1, 0.65 * 2.0 ** band).astype(U64)
+    part = ((words >> U64(32)) * parts[line]) >> U64(32)
+    begin = np.flatnonzero(np.r_[True, (part[1:] != part[:-1]) | (line[1:] != line[:-1])][:len(line)])
+    if not len(begin):
+        return words[:0], line[:0], line[:0]
+    owner = line[begin]
+    found = mix(np.add.reduceat(mix(words ^ U64(7)), begin) + part[begin] * U64(0x9E3779B97F4A7C15) + band[owner].astype(U64))
+    most = (n + np.minimum(5 * n // 4, 2 ** (band + 1) - 1)) // 9
+    filled = np.bincount(owner, minlength=len(n))
+    first = _first(owner, np.add.reduceat(unlikely, begin), most + 1)
+    return found[first], owner[first], np.flatnonzero((filled > 0) & (filled <= most))
+
+
+def _signatures(frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Makes (signature, set): what similar lines share, of equal lines close together only once.
+
+    A line has signatures in its own size band, a power of two, and in the next one if a similar line
+    may be there.  Lines that fill too few parts, nearly all very short, meet by their most unlikely words.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often, counts = frequent.value
-        for ids, numbers, words, starts in _sets(batches):
-            sets, sketches = _names(words, starts)
+        often, known = frequent.value
+        for _, _, words, starts in _sets(batches):
+            sets, _ = _names(words, starts)
             n = np.diff(np.r_[starts, len(words)])
-            count = np.zeros(len(words), dtype=np.int64)
+            line = np.repeat(np.arange(len(n)), n)
+            unlikely = np.full(len(words), _unlikely(FREQUENT))
             if len(often):
                 at = np.minimum(np.searchsorted(often, words), len(often) - 1)
-                count = np.where(often[at] == words, counts[at], 0)
-            ranked = words[np.lexsort((words, count, np.repeat(np.arange(len(n)), n)))]
-            size = n - -(-4 * n // 5) + 1
-            prefix = ranked[np.arange(len(words)) - np.repeat(starts, n) < np.repeat(size, n)]
-            lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(size)].astype(np.int32)), pa.array((prefix >> U64(32)).astype(np.uint32).view(np.int32)))
-            yield pa.RecordBatch.from_arrays([*map(pa.array, (ids, numbers, sets, sketches, n, _finer(words, starts, n))), lists],
-                                             ["id", "line", "set", "sketch", "n", "fine", "prefix"])
+                unlikely = np.where(often[at] == words, known[at], unlikely)
+            once = np.zeros(len(n), dtype=bool)
+            once[np.unique(sets, return_index=True)[1]] = True
+            band = np.frexp(n)[1].astype(np.int64) - 1
+            own = once[line]
+            next_too = (once & (5 * n // 4 >= 2 ** (band + 1)))[line]
+            found, owner, few = zip(*(_in_band(words[some], line[some], unlikely[some], n, b) for some, b in ((own, band), (next_too, band + 1))))
+            short = np.isin(line, np.concatenate(few))
+            alone = np.flatnonzero(short)[_first(line[short], unlikely[short], n - -(-4 * n // 5) + 1)]
+            signature = np.concatenate([*found, mix(words[alone] + U64(1))])
+            yield pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(sets[np.concatenate([*owner, line[alone]])])], ["signature", "set"])
     return run
 
 
+def _slots(ids: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Each line's bit in the filter."""
+    return mix(mix(ids.astype(np.int64).view(U64)) + numbers.astype(U64)) & U64(FILTER_BITS - 1)
+
+
+def _filter(lines: DataFrame) -> np.ndarray:
+    """A filter of fixed size that passes the given lines (id, line)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slot = _slots(*(batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "line")))
+            yield pa.RecordBatch.from_arrays([pa.array((slot >> U64(6)).view(np.int64)), pa.array((U64(1) << (slot & U64(63))).view(np.int64))], ["at", "bits"])
+
+    cells = lines.mapInArrow(run, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toPandas()
+    bits = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+    bits[cells["at"].to_numpy(dtype=np.int64)] = cells["bits"].to_numpy(dtype=np.int64)
+    return bits.view(U64)
+
+
+def _texts(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """(id, line, words) with the texts of the given lines (id, line), and of a few others."""
+    passing = rows.sparkSession.sparkContext.broadcast(_filter(lines))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                texts, owner, number = _lines(part.column("text"))
+                ids = part.column("id").to_numpy(zero_copy_only=False)[owner]
+                slot = _slots(ids, number)
+                wanted = (passing.value[slot >> U64(6)] >> (slot & U64(63))) & U64(1) == 1
+                yield pa.RecordBatch.from_arrays([pa.array(ids[wanted]), pa.array(number[wanted]), texts.filter(pa.array(wanted)).cast(pa.string())],
+                                                 ["id", "line", "words"])
+
+    return cut_texts(rows.mapInArrow(run, "id long, line long, words string").distinct())
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Whether the words of both lines of a pair are similar, as ``similar``.
 
@@ -141,12 +216,11 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 _AT = "struct<id:long,spot:long,sketch:long>"
-#: Bounds of sketch, size and position that every two similar lines keep; those that rule out most come first.
+#: Bounds of sketch and size that every two similar lines keep; those that rule out most come first.
 _POSSIBLE = f"""
     9 * bit_count(sketch_a ^ sketch_b) <= n_a + n_b
     and 5 * least(n_a, n_b) >= 4 * greatest(n_a, n_b)
     and (least(n_a, n_b) <= {SHORT} or 9 * (bit_count(fine_a ^ fine_b) + bit_count(sketch_a ^ sketch_b ^ fine_a ^ fine_b)) <= n_a + n_b)
-    and 9 * (1 + least(n_a - place_a, n_b - place_b)) >= 4 * (n_a + n_b)
     and (id_a < id_b or id_a = id_b and spot_a < spot_b)"""
 
 
@@ -156,18 +230,15 @@ def _spot(line: str, name: str) -> Column:
 
 
 def _candidates(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Pairs (a, b) of possibly similar lines that share a word of their prefixes, the earlier one as ``a``."""
-    side = lambda df, s: df.select("word", *[F.col(c).alias(f"{c}_{s}") for c in df.columns if c != "word"])
+    """Pairs (a, b) of possibly similar lines that share a signature, the earlier one as ``a``."""
+    side = lambda df, s: df.select("signature", *[F.col(c).alias(f"{c}_{s}") for c in df.columns if c != "signature"])
     at = lambda s: F.struct(*[F.col(f"{c}_{s}").alias(c) for c in ("id", "spot", "sketch")]).alias(s)
-    return side(a, "a").join(side(b, "b"), "word").where(_POSSIBLE).select(at("a"), at("b"))
+    return side(a, "a").join(side(b, "b"), "signature").where(_POSSIBLE).select(at("a"), at("b"))
 
 
-def _compare(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    """(a, b, similar) for pairs of lines, by their words."""
-    wanted = pairs.select("a.*").union(pairs.select("b.*")).select("id", F.shiftright("spot", 16).alias("line")).distinct()
-    lines = rows.select("id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    words = cut_texts(lines.join(wanted, ["id", "line"], "left_semi").distinct())
-    side = lambda s: words.select(F.col("id").alias(f"id_{s}"), F.col("line").cast("long").alias(f"line_{s}"), F.col("words").alias(f"words_{s}"))
+def _compare(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """(a, b, similar) for pairs of lines, by their texts."""
+    side = lambda s: words.select(F.col("id").alias(f"id_{s}"), F.col("line").alias(f"line_{s}"), F.col("words").alias(f"words_{s}"))
     at = lambda s: (F.col(f"{s}.id") == F.col(f"id_{s}")) & (F.shiftright(f"{s}.spot", 16) == F.col(f"line_{s}"))
     both = pairs.join(side("a"), at("a")).join(side("b"), at("b")).select("a", "b", "words_a", "words_b")
     return cut(both.mapInArrow(_verify, f"a {_AT}, b {_AT}, similar boolean"))
@@ -180,31 +251,35 @@ def match_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     line is similar to; only a line whose match is itself is kept.  A line also goes if the earlier
     line that it matches goes, so of a chain of slowly changing lines the first one stays.
 
-    Lines with the same words are taken as one for the join.  Length, position and a parity sketch
-    rule out most candidates.  Each line is compared with its earliest candidate; only where these
+    Lines with the same words are taken as one for the join.  Length and a parity sketch rule out
+    most candidates before texts are fetched.  Each line is compared with its earliest candidate; only where these
     two aren't similar, with all others.  Lines without words have no row, and belong to their text
     as they are; so do rows without id, and null texts have no lines.
     """
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent_words(rows))
-    described = rows.mapInArrow(_prefixes(frequent), "id long, line long, set long, sketch long, n long, fine long, prefix array<int>")
-    firsts = cut(described.groupBy("set", "sketch").agg(F.min(F.struct("id", "line", "n", "fine", "prefix")).alias("first")))
+    places = cut_texts(rows.mapInArrow(_places, "id long, line long, set long, sketch long, n long, fine long"))
+    firsts = cut_texts(places.groupBy("set", "sketch").agg(F.min(F.struct("id", "line", "n", "fine")).alias("first")))
 
     at = F.struct("first.id", _spot("first.line", "set").alias("spot"), "sketch")
-    held = (firsts.select(at.alias("at"), "first").select("at.*", "first.n", "first.fine", F.posexplode("first.prefix").alias("place", "word"))
-            .repartition("word"))
-    earliest = cut(_candidates(held, held).groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
-    tried = _compare(earliest, rows)
+    by_signature = Window.partitionBy("signature").orderBy("set")
+    met = (rows.mapInArrow(_signatures(frequent), "signature long, set long")
+           .withColumn("before", F.lag("set").over(by_signature)).withColumn("after", F.lead("set").over(by_signature))
+           .where("before != set or after != set").select("signature", "set").distinct())
+    held = cut_texts(met.join(firsts, "set").select("signature", at.alias("at"), "first").select("signature", "at.*", "first.n", "first.fine"))
+    sides = F.array(F.struct(F.col("b").alias("at"), F.col("a").alias("first")), F.struct(F.col("a").alias("at"), F.lit(None).cast(_AT).alias("first")))
+    touched = cut(_candidates(held, held).select(F.explode(sides).alias("side")).groupBy("side.at").agg(F.min("side.first").alias("first")))
+    words = _texts(rows, touched.select("at.id", F.shiftright("at.spot", 16).alias("line")))
+    tried = _compare(touched.where("first is not null").select(F.col("first").alias("a"), F.col("at").alias("b")), words)
     missed = tried.where("not similar").select("a", "b")
     unsettled = held.join(missed.select("b.*"), ["id", "spot", "sketch"], "left_semi")
     others = cut(_candidates(held, unsettled).distinct().join(missed, ["a", "b"], "left_anti"))
-    matches = tried.union(_compare(others, rows)).where("similar").groupBy("b").agg(F.min("a").alias("a"))
+    matches = tried.union(_compare(others, words)).where("similar").groupBy("b").agg(F.min("a").alias("a"))
 
     settled = (firsts.select("set", "sketch", "first", at.alias("b")).join(matches, "b", "left")
                .select("set", "sketch", F.when(F.col("a").isNull(), F.struct("first.id", "first.line"))
                        .otherwise(F.struct("a.id", F.shiftright("a.spot", 16).alias("line"))).alias("match")))
-    lines = rows.mapInArrow(_places, "id long, line long, set long, sketch long")
-    return lines.join(settled, ["set", "sketch"]).select(
+    return places.join(settled, ["set", "sketch"]).select(
         F.col("id").alias(id_col), "line", ((F.col("id") == F.col("match.id")) & (F.col("line") == F.col("match.line"))).alias("kept"),
         F.col("match.id").alias("match_id"), F.col("match.line").alias("match_line"))
 

@@ -6,7 +6,10 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +113,16 @@ def test_long_lines_match_their_earliest_like(spark):
     assert {r.doc_id: r.match_id for r in found} == want
 
 
+def test_unlike_lines_of_common_words_seldom_meet():
+    draw = random.Random(3)
+    texts = [" ".join(f"w{draw.randrange(3000)}" for _ in range(45)) for _ in range(3000)]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(3000)), "text": texts})
+    frequent = SimpleNamespace(value=(np.empty(0, np.uint64), np.empty(0, np.int64)))
+    found = pa.Table.from_batches(line_dedup._signatures(frequent)([batch]))
+    met = Counter(found["signature"].to_pylist())
+    assert sum(n * (n - 1) // 2 for n in met.values()) < 10 * len(texts)
+
+
 def test_lines_of_repeated_ids_and_clashing_columns(spark):
     rows = [(1, "a b c", 1, 7), (1, "d e f", 2, 7), (2, "f e d", 3, 7), (2, "a b c\nnew", 4, 7), (None, "a b c", 5, 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, gone long, id long")
