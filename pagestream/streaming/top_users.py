@@ -35,11 +35,13 @@ def _named_rows(events: DataFrame) -> DataFrame:
 def rerank_batch(batch: DataFrame, batch_id: int, out_root: str, k: int = 20) -> None:
     spark = batch.sparkSession
     attempt = snapshots.new_run_id()
-    rows = _named_rows(batch)
+    # Rebalanced, an hour's rows lie in few files however many tasks read the batch.
+    rows = _named_rows(batch).hint("rebalance", "time_start")
     snapshots.write_batch(rows, out_root, ROWS, batch_id, attempt, partition_by=["time_start"])
-    touched = rows.select("time_start").distinct()
     snapshots.commit_batch(spark, f"{out_root}/{ROWS}", batch_id, attempt)
     stored = snapshots.read_batches(spark, out_root, ROWS, commits=f"{out_root}/{ROWS}")
+    # From the stored rows' folders, so that the batch is parsed only once.
+    touched = stored.where(F.col("batch_id") == batch_id).select("time_start").distinct()
     # The touched hours are few; joining on the partition column lets Spark
     # prune the store's other hour partitions.
     current = stored.join(F.broadcast(touched), "time_start", "left_semi")
