@@ -40,6 +40,10 @@ def test_each_message_parsed_once(spark, small_dir, job):
     assert plan(job(spark, small_dir)).count("from_json(") == 1
 
 
+def test_each_message_searched_once_for_a_closed_array(spark, small_dir):
+    assert plan(topic_jobs.parse_flatten_raw(spark, small_dir)).count("RLIKE") == 1
+
+
 def test_top_users_limits_before_the_shuffle(spark, small_dir):
     text = plan(log_jobs.top_users_per_hour(spark, small_dir))
     assert "WindowGroupLimit" in text and "Partial" in text
