@@ -183,6 +183,17 @@ def test_tokens_equal_those_of_tiktoken(docs, rows):
         assert r.tokens == encoder.encode_ordinary(r.text or "") and bytes(r.decoded) == (r.text or "").encode()
 
 
+def test_short_words_are_contracted_together_without_sql():
+    codec = bpe.Codec(bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE)))
+    texts = ["", "aaaaaaa banana qzxvqzxv", "Größe 12345 \U0001f600!!  x\n\n"]  # made up
+    tokens = codec.encode(texts)
+    assert codec.decode(tokens).to_pylist() == [t.encode() for t in texts]
+    assert codec.decode(tokens[1:]).to_pylist() == [t.encode() for t in texts[1:]]
+    assert codec.sql is None
+    codec.encode(["ab" * bpe.LONG_WORD])
+    assert codec.sql is not None
+
+
 def test_verdicts_spread_over_links(spark):
     urls = ["http://a.net/x", "https://B.com/1?q", "http://c.com/2#top", "http://d.com/de/", "http://e.org/fr/1", "no address", None, "http://f.com/z"]
     html = ['<link rel="canonical" href="http://b.com/1?q">', '<meta http-equiv=refresh content="0; url=http://c.com/2">', None, "",
