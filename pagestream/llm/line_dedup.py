@@ -63,6 +63,14 @@ def _unlikely(share: np.ndarray | float) -> np.ndarray:
     return np.rint(-16 * np.log2(share)).astype(np.int64)
 
 
+def _by_line(words: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """The order of words within their lines; sorting by one number that holds the line and most of the word is fastest."""
+    key = ((line - line[:1]).astype(U64) << U64(40)) | (words >> U64(24))
+    order = np.argsort(key)
+    clash = (np.diff(key[order]) == 0) & (np.diff(words[order]) != 0)
+    return np.lexsort((words, line)) if clash.any() else order
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For some lines with words at a time: text ids, line numbers, the lines' distinct words in a row, and where each line begins."""
     for batch in batches:
@@ -73,7 +81,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.nd
             for words, begin in word_chunks(lines):
                 line = np.repeat(np.arange(at, at + len(begin) - 1), np.diff(begin))
                 at += len(begin) - 1
-                words = words[np.lexsort((words, line))]
+                words = words[_by_line(words, line)]
                 new = np.r_[True, (words[1:] != words[:-1]) | (line[1:] != line[:-1])][:len(words)]
                 words, line = words[new], line[new]
                 starts = np.flatnonzero(np.r_[True, line[1:] != line[:-1]][:len(line)])
@@ -216,12 +224,59 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 _AT = "struct<id:long,spot:long,sketch:long>"
-#: Bounds of sketch and size that every two similar lines keep; those that rule out most come first.
-_POSSIBLE = f"""
-    9 * bit_count(sketch_a ^ sketch_b) <= n_a + n_b
-    and 5 * least(n_a, n_b) >= 4 * greatest(n_a, n_b)
-    and (least(n_a, n_b) <= {SHORT} or 9 * (bit_count(fine_a ^ fine_b) + bit_count(sketch_a ^ sketch_b ^ fine_a ^ fine_b)) <= n_a + n_b)
-    and (id_a < id_b or id_a = id_b and spot_a < spot_b)"""
+_NEVER = (1 << 63) - 1
+_PAIR = f"a {_AT}, b {_AT}, last boolean"
+_HELD = ["signature", "id", "spot", "sketch", "n", "fine"]
+#: So many times more candidates of a line are tried when those before weren't similar.
+MORE = 64
+
+
+def _possible(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether lines keep the bounds of sketch and size that every two similar lines keep; columns are those of ``_HELD``."""
+    (_, _, _, sketch_a, n_a, fine_a), (_, _, _, sketch_b, n_b, fine_b) = a[:6], b[:6]
+    apart, fine = sketch_a ^ sketch_b, fine_a ^ fine_b
+    count = lambda x: np.bitwise_count(x.view(U64)).astype(np.int64)
+    least = np.minimum(n_a, n_b)
+    return ((9 * count(apart) <= n_a + n_b) & (5 * least >= 4 * np.maximum(n_a, n_b))
+            & ((least <= SHORT) | (9 * (count(fine) + count(apart ^ fine)) <= n_a + n_b)))
+
+
+def _behind(a: np.ndarray, id_b: np.ndarray, spot_b: np.ndarray) -> np.ndarray:
+    return (a[1] > id_b) | ((a[1] == id_b) & (a[2] > spot_b))
+
+
+def _search(most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Makes (a, b, last): for each signature of a line b, the first ``most`` lines a behind (after_id, after_spot) that may be similar.
+
+    Rows come by signature, id and spot.  The search for a line ends with its last candidate, so lines
+    that are all alike take one step each.  ``last`` marks a candidate that others may follow.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.empty((8, 0), dtype=np.int64)
+        for batch in batches:
+            if not len(batch):
+                continue
+            done = held.shape[1]
+            held = np.concatenate([held, [batch.column(c).to_numpy(zero_copy_only=False) for c in (*_HELD, "after_id", "after_spot")]], axis=1)
+            first = np.flatnonzero(np.r_[True, held[0, 1:] != held[0, :-1]])
+            begin = np.repeat(first, np.diff(np.r_[first, held.shape[1]]))
+            b = done + np.flatnonzero(held[6, done:] < _NEVER)
+            a, left = begin[b], np.full(len(b), most)
+            found = []
+            while len(b):
+                one, two = held[:, a], held[:, b]
+                fits = _possible(one, two) & _behind(two, one[1], one[2]) & _behind(one, two[6], two[7])
+                left = left - fits
+                found.append((a[fits], b[fits], left[fits] == 0))
+                a = a + 1
+                going = (left > 0) & (a < b)
+                a, b, left = a[going], b[going], left[going]
+            if found:
+                a, b, last = map(np.concatenate, zip(*found))
+                at = lambda i: pa.StructArray.from_arrays([pa.array(x) for x in held[1:4, i]], ["id", "spot", "sketch"])
+                yield pa.RecordBatch.from_arrays([at(a), at(b), pa.array(last)], ["a", "b", "last"])
+            held = held[:, begin[-1]:]
+    return run
 
 
 def _spot(line: str, name: str) -> Column:
@@ -229,11 +284,42 @@ def _spot(line: str, name: str) -> Column:
     return F.shiftleft(line, 16).bitwiseOR(F.col(name).bitwiseAND(65535))
 
 
-def _candidates(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Pairs (a, b) of possibly similar lines that share a signature, the earlier one as ``a``."""
-    side = lambda df, s: df.select("signature", *[F.col(c).alias(f"{c}_{s}") for c in df.columns if c != "signature"])
-    at = lambda s: F.struct(*[F.col(f"{c}_{s}").alias(c) for c in ("id", "spot", "sketch")]).alias(s)
-    return side(a, "a").join(side(b, "b"), "signature").where(_POSSIBLE).select(at("a"), at("b"))
+def _candidates(held: DataFrame, after: DataFrame | None, most: int) -> DataFrame:
+    """(b, edge, a) with the earliest candidates of each line b, up to ``edge``; null where there are no others.
+
+    All lines take part, or those of ``after`` (b, edge), whose candidates up to ``edge`` are known.
+    """
+    if after is None:
+        rows = held.withColumns({"after_id": F.lit(-_NEVER - 1), "after_spot": F.lit(0).cast("long")})
+    else:
+        seeking = after.select("b.*", F.col("edge.id").alias("after_id"), F.col("edge.spot").alias("after_spot"))
+        shared = cut_texts(held.join(seeking, ["id", "spot", "sketch"], "left_semi").select("signature").distinct())
+        rows = (held.join(shared, "signature", "left_semi").join(seeking, ["id", "spot", "sketch"], "left")
+                .withColumns({"after_id": F.coalesce("after_id", F.lit(_NEVER)), "after_spot": F.coalesce("after_spot", F.lit(0))}))
+    found = (rows.select(*_HELD, "after_id", "after_spot").repartition("signature").sortWithinPartitions("signature", "id", "spot")
+             .mapInArrow(_search(most), _PAIR))
+    edge = F.min(F.when(F.col("last"), F.col("a"))).alias("edge")
+    if most == 1:
+        return found.groupBy("b").agg(edge).withColumn("a", F.col("edge"))
+    return (found.groupBy("b").agg(edge, F.collect_set("a").alias("all")).select("b", "edge", F.explode("all").alias("a"))
+            .where("edge is null or a <= edge"))
+
+
+def _earliest(held: DataFrame, rows: DataFrame) -> DataFrame:
+    """(a, b) with the earliest similar line a of each line b that has one, tried in order, a few candidates at a time."""
+    matches, after, most = None, None, 1
+    while True:
+        tried = cut(_candidates(held, after, most))
+        if matches is not None and tried.isEmpty():
+            return matches
+        place = lambda s: tried.select(f"{s}.id", F.shiftright(f"{s}.spot", 16).alias("line"))
+        alike = _compare(tried.select("a", "b"), _texts(rows, place("a").union(place("b")))).where("similar").groupBy("b").agg(F.min("a").alias("a"))
+        matches = alike if matches is None else matches.union(alike)
+        # Stored as a table, whose size Spark knows: small ones are broadcast, so that the held lines aren't shuffled for them.
+        after = cut_texts(tried.where("edge is not null").select("b", "edge").distinct().join(alike, "b", "left_anti"))
+        if after.isEmpty():
+            return matches
+        most *= MORE
 
 
 def _compare(pairs: DataFrame, words: DataFrame) -> DataFrame:
@@ -252,8 +338,8 @@ def match_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     line that it matches goes, so of a chain of slowly changing lines the first one stays.
 
     Lines with the same words are taken as one for the join.  Length and a parity sketch rule out
-    most candidates before texts are fetched.  Each line is compared with its earliest candidate; only where these
-    two aren't similar, with all others.  Lines without words have no row, and belong to their text
+    most candidates before texts are fetched.  Each line is compared with its earliest candidate, and only
+    where these two aren't similar with those that follow, so many lines alike don't meet in all pairs.  Lines without words have no row, and belong to their text
     as they are; so do rows without id, and null texts have no lines.
     """
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -267,14 +353,7 @@ def match_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
            .withColumn("before", F.lag("set").over(by_signature)).withColumn("after", F.lead("set").over(by_signature))
            .where("before != set or after != set").select("signature", "set").distinct())
     held = cut_texts(met.join(firsts, "set").select("signature", at.alias("at"), "first").select("signature", "at.*", "first.n", "first.fine"))
-    sides = F.array(F.struct(F.col("b").alias("at"), F.col("a").alias("first")), F.struct(F.col("a").alias("at"), F.lit(None).cast(_AT).alias("first")))
-    touched = cut(_candidates(held, held).select(F.explode(sides).alias("side")).groupBy("side.at").agg(F.min("side.first").alias("first")))
-    words = _texts(rows, touched.select("at.id", F.shiftright("at.spot", 16).alias("line")))
-    tried = _compare(touched.where("first is not null").select(F.col("first").alias("a"), F.col("at").alias("b")), words)
-    missed = tried.where("not similar").select("a", "b")
-    unsettled = held.join(missed.select("b.*"), ["id", "spot", "sketch"], "left_semi")
-    others = cut(_candidates(held, unsettled).distinct().join(missed, ["a", "b"], "left_anti"))
-    matches = tried.union(_compare(others, words)).where("similar").groupBy("b").agg(F.min("a").alias("a"))
+    matches = _earliest(held, rows)
 
     settled = (firsts.select("set", "sketch", "first", at.alias("b")).join(matches, "b", "left")
                .select("set", "sketch", F.when(F.col("a").isNull(), F.struct("first.id", "first.line"))

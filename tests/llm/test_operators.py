@@ -113,6 +113,32 @@ def test_long_lines_match_their_earliest_like(spark):
     assert {r.doc_id: r.match_id for r in found} == want
 
 
+def test_lines_alike_do_not_meet_in_all_pairs():
+    count = 3000
+    column = lambda value: np.full(count, value, dtype=np.int64)
+    rows = [column(5), np.arange(count), column(0), column(77), column(20), column(0), column(-1), column(0)]
+    table = pa.RecordBatch.from_arrays([pa.array(x) for x in rows], [*line_dedup._HELD, "after_id", "after_spot"])
+    found = pa.Table.from_batches(line_dedup._search(1)([table.slice(0, 1000), table.slice(1000)])).to_pylist()
+    assert sorted((r["b"]["id"], r["a"]["id"]) for r in found) == [(i, 0) for i in range(1, count)]
+
+
+def test_lines_are_compared_until_one_is_similar(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MORE", 2)
+    draw = random.Random(4)
+    base = [f"w{i}" for i in range(40)]
+    texts = []
+    for i in range(150):
+        text = list(base)
+        for at in draw.sample(range(40), draw.randrange(2, 6)):
+            text[at] = f"n{draw.randrange(10_000)}"
+        texts.append(" ".join(text))
+    sets = [frozenset(words(t)) for t in texts]
+    want = {i: min(j for j, t in enumerate(sets) if similar(s, t)) for i, s in enumerate(sets)}
+    assert 5 < len(set(want.values())) < len(texts)
+    found = line_dedup.match_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.match_id for r in found} == want
+
+
 def test_unlike_lines_of_common_words_seldom_meet():
     draw = random.Random(3)
     texts = [" ".join(f"w{draw.randrange(3000)}" for _ in range(45)) for _ in range(3000)]
