@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from pagestream.llm.shingles import U64, distinct, mix, slices, word_chunks
 from pagestream.llm.storage import cut, cut_texts
@@ -25,6 +25,10 @@ from pagestream.llm.storage import cut, cut_texts
 FREQUENT = 2e-5
 #: Up to this many words, a sketch of 64 cells tells lines apart.
 SHORT = 64
+#: Signatures are compared in so many shares, and one more for every ``SHARE`` words of the corpus.
+SHARES, SHARE = 512, 2_000_000
+#: So many signatures are dealt to the shares at a time.
+DEALT = 1_000_000
 #: Bits of the filter that picks the lines to compare; it passes all of these, and few others.
 FILTER_BITS = 1 << 26
 
@@ -37,8 +41,8 @@ def _lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return split.flatten(), owner, np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
-def _frequent_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the frequent words, and how unlikely each is, in sixteenths of a bit, from all texts.
+def _frequent_words(docs: DataFrame) -> tuple[tuple[np.ndarray, np.ndarray], int]:
+    """Hashes of the frequent words, and how unlikely each is, in sixteenths of a bit, from all texts; and the number of all words.
 
     Each batch reports the words that have at least half that share in it; the order of words
     only steers the work, so what falls short here and there does no harm.
@@ -56,7 +60,7 @@ def _frequent_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     rows = counts.where((F.col("word") != 0) & (F.col("count") >= FREQUENT * total)).toPandas().sort_values("word")
     words = rows["word"].to_numpy(dtype=np.int64).view(U64)
     order = np.argsort(words)
-    return words[order], _unlikely(rows["count"].to_numpy(dtype=np.int64)[order] / max(total, 1))
+    return (words[order], _unlikely(rows["count"].to_numpy(dtype=np.int64)[order] / max(total, 1))), total
 
 
 def _unlikely(share: np.ndarray | float) -> np.ndarray:
@@ -122,7 +126,7 @@ def _first(owner: np.ndarray, unlikely: np.ndarray, count: np.ndarray) -> np.nda
 
 def _in_band(words: np.ndarray, line: np.ndarray, unlikely: np.ndarray, n: np.ndarray, band: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The first k + 1 signatures of some lines in a size band, their lines, and the lines that don't fill more than k parts."""
-    parts = np.maximum(1, 0.65 * 2.0 ** band).astype(U64)
+    parts = np.maximum(1, 0.53 * 2.0 ** band).astype(U64)
     part = ((words >> U64(32)) * parts[line]) >> U64(32)
     begin = np.flatnonzero(np.r_[True, (part[1:] != part[:-1]) | (line[1:] != line[:-1])][:len(line)])
     if not len(begin):
@@ -136,7 +140,7 @@ def _in_band(words: np.ndarray, line: np.ndarray, unlikely: np.ndarray, n: np.nd
 
 
 def _signatures(frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Makes (signature, set): what similar lines share, of equal lines close together only once.
+    """Makes (signature, set, sketch, n, fine): what similar lines share, of equal lines close together only once.
 
     A line has signatures in its own size band, a power of two, and in the next one if a similar line
     may be there.  Lines that fill too few parts, nearly all very short, meet by their most unlikely words.
@@ -144,7 +148,7 @@ def _signatures(frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Ite
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, known = frequent.value
         for _, _, words, starts in _sets(batches):
-            sets, _ = _names(words, starts)
+            sets, sketches = _names(words, starts)
             n = np.diff(np.r_[starts, len(words)])
             line = np.repeat(np.arange(len(n)), n)
             unlikely = np.full(len(words), _unlikely(FREQUENT))
@@ -160,10 +164,92 @@ def _signatures(frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Ite
             short = np.isin(line, np.concatenate(few))
             alone = np.flatnonzero(short)[_first(line[short], unlikely[short], n - -(-4 * n // 5) + 1)]
             signature = np.concatenate([*found, mix(words[alone] + U64(1))])
-            yield pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(sets[np.concatenate([*owner, line[alone]])])], ["signature", "set"])
+            owner = np.concatenate([*owner, line[alone]])
+            yield pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), *(pa.array(x[owner]) for x in (sets, sketches, n, _finer(words, starts, n)))],
+                                             ["signature", "set", "sketch", "n", "fine"])
     return run
 
 
+def _deal(frequent: Broadcast, shares: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Deals the signatures to shares by value: a row has many of one share as lists, shortest lines first, which takes little room.
+
+    32 bits of a signature tell it from others of its share, and 32 bits of a set's name from others with its sketch.
+    """
+    def rows(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        signature, name, sketch, n, fine = (np.concatenate([b.column(i).to_numpy() for b in batches]) for i in range(5))
+        share = ((signature.view(U64) >> U64(32)) * U64(shares)) >> U64(32)
+        order = np.argsort((share << U64(32)) | n.astype(U64))
+        share = share[order]
+        begin = np.flatnonzero(np.r_[True, share[1:] != share[:-1]][:len(share)])
+        offsets = pa.array(np.r_[begin, len(share)].astype(np.int32))
+        lists = (x[order] for x in (signature.astype(np.int32), name.astype(np.int32), sketch, n.astype(np.int32), fine))
+        return pa.RecordBatch.from_arrays([pa.array(share[begin].view(np.int64)), *(pa.ListArray.from_arrays(offsets, pa.array(x)) for x in lists)],
+                                          ["share", "signature", "name", "sketch", "n", "fine"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in _signatures(frequent)(batches):
+            held.append(batch)
+            if sum(map(len, held)) >= DEALT:
+                yield rows(held)
+                held = []
+        if held:
+            yield rows(held)
+    return run
+
+
+def _with_partner(begin: np.ndarray, size: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """Whether each line may be similar to another one of its group, which begins at ``begin`` and has ``size`` lines.
+
+    A line is done with its first partner, so lines that are all alike take one step each.
+    """
+    found = np.zeros(len(size), dtype=bool)
+    seeking, step = np.flatnonzero(size > 1), 1
+    while len(seeking):
+        first, count = begin[seeking], size[seeking]
+        other = first + (seeking - first + step) % count
+        # In the second half of its round, a line only meets those that were done before they came to it.
+        due = (2 * step <= count) | found[other]
+        a, b = seeking[due], other[due]
+        fits = _possible(lines[:, a], lines[:, b])
+        found[a[fits]] = True
+        found[b[fits]] = True
+        step += 1
+        seeking = seeking[~found[seeking] & (step < count)]
+    return found
+
+
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Makes (signature, name, sketch) of the lines that may be similar to another one with their signature; rows come by share."""
+    def partners(rows: pa.Table) -> pa.RecordBatch:
+        lists = [rows[c].combine_chunks() for c in ("signature", "name", "sketch", "n", "fine")]
+        share = np.repeat(rows["share"].to_numpy(), pc.list_value_length(lists[0]).to_numpy())
+        signature, name, *lines = (x.flatten().to_numpy() for x in lists)
+        signature = (share << 32) | signature.view(np.uint32)
+        order = np.lexsort((name, signature))
+        signature, name, lines = signature[order], name[order], np.array([x[order] for x in lines], dtype=np.int64)
+        new = np.r_[True, (signature[1:] != signature[:-1]) | (name[1:] != name[:-1]) | (lines[0, 1:] != lines[0, :-1])][:len(name)]
+        signature, name, lines = signature[new], name[new], lines[:, new]
+        first = np.flatnonzero(np.r_[True, signature[1:] != signature[:-1]][:len(name)])
+        size = np.diff(np.r_[first, len(name)])
+        found = _with_partner(np.repeat(first, size), np.repeat(size, size), lines)
+        return pa.RecordBatch.from_arrays([pa.array(x[found]) for x in (signature, name.view(np.uint32).astype(np.int64), lines[0])],
+                                          ["signature", "name", "sketch"])
+
+    held = None
+    for batch in batches:
+        if len(batch):
+            rows = pa.Table.from_batches([batch])
+            rows = rows if held is None else pa.concat_tables([held, rows])
+            share = rows["share"].to_numpy()
+            last = int(np.searchsorted(share, share[-1]))
+            if last:
+                yield partners(rows.slice(0, last))
+            held = rows.slice(last)
+    if held is not None:
+        yield partners(held)
+
+
 def _slots(ids: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """Each line's bit in the filter."""
     return mix(mix(ids.astype(np.int64).view(U64)) + numbers.astype(U64)) & U64(FILTER_BITS - 1)
@@ -232,13 +318,16 @@ MORE = 64
 
 
 def _possible(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether lines keep the bounds of sketch and size that every two similar lines keep; columns are those of ``_HELD``."""
-    (_, _, _, sketch_a, n_a, fine_a), (_, _, _, sketch_b, n_b, fine_b) = a[:6], b[:6]
-    apart, fine = sketch_a ^ sketch_b, fine_a ^ fine_b
+    """Whether lines keep the bounds of sketch and size that every two similar lines keep; rows are sketch, n and fine."""
+    (sketch_a, n_a, fine_a), (sketch_b, n_b, fine_b) = a, b
     count = lambda x: np.bitwise_count(x.view(U64)).astype(np.int64)
+    apart, both = sketch_a ^ sketch_b, n_a + n_b
+    near = 9 * count(apart) <= both
+    at = np.flatnonzero(near)
+    n_a, n_b, apart, both, fine = n_a[at], n_b[at], apart[at], both[at], fine_a[at] ^ fine_b[at]
     least = np.minimum(n_a, n_b)
-    return ((9 * count(apart) <= n_a + n_b) & (5 * least >= 4 * np.maximum(n_a, n_b))
-            & ((least <= SHORT) | (9 * (count(fine) + count(apart ^ fine)) <= n_a + n_b)))
+    near[at] = (5 * least >= 4 * np.maximum(n_a, n_b)) & ((least <= SHORT) | (9 * (count(fine) + count(apart ^ fine)) <= both))
+    return near
 
 
 def _behind(a: np.ndarray, id_b: np.ndarray, spot_b: np.ndarray) -> np.ndarray:
@@ -265,7 +354,7 @@ def _search(most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
             found = []
             while len(b):
                 one, two = held[:, a], held[:, b]
-                fits = _possible(one, two) & _behind(two, one[1], one[2]) & _behind(one, two[6], two[7])
+                fits = _possible(one[3:6], two[3:6]) & _behind(two, one[1], one[2]) & _behind(one, two[6], two[7])
                 left = left - fits
                 found.append((a[fits], b[fits], left[fits] == 0))
                 a = a + 1
@@ -343,16 +432,17 @@ def match_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     as they are; so do rows without id, and null texts have no lines.
     """
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_words(rows))
+    frequent, total = _frequent_words(rows)
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent)
     places = cut_texts(rows.mapInArrow(_places, "id long, line long, set long, sketch long, n long, fine long"))
     firsts = cut_texts(places.groupBy("set", "sketch").agg(F.min(F.struct("id", "line", "n", "fine")).alias("first")))
 
     at = F.struct("first.id", _spot("first.line", "set").alias("spot"), "sketch")
-    by_signature = Window.partitionBy("signature").orderBy("set")
-    met = (rows.mapInArrow(_signatures(frequent), "signature long, set long")
-           .withColumn("before", F.lag("set").over(by_signature)).withColumn("after", F.lead("set").over(by_signature))
-           .where("before != set or after != set").select("signature", "set").distinct())
-    held = cut_texts(met.join(firsts, "set").select("signature", at.alias("at"), "first").select("signature", "at.*", "first.n", "first.fine"))
+    lists = "signature array<int>, name array<int>, sketch array<long>, n array<int>, fine array<long>"
+    met = (rows.mapInArrow(_deal(frequent, SHARES + total // SHARE), f"share long, {lists}").repartition("share").sortWithinPartitions("share")
+           .mapInArrow(_meet, "signature long, name long, sketch long"))
+    named = firsts.withColumn("name", F.col("set").bitwiseAND((1 << 32) - 1))
+    held = cut_texts(met.join(named, ["sketch", "name"]).select("signature", at.alias("at"), "first").select("signature", "at.*", "first.n", "first.fine"))
     matches = _earliest(held, rows)
 
     settled = (firsts.select("set", "sketch", "first", at.alias("b")).join(matches, "b", "left")

@@ -149,6 +149,18 @@ def test_unlike_lines_of_common_words_seldom_meet():
     assert sum(n * (n - 1) // 2 for n in met.values()) < 10 * len(texts)
 
 
+def test_only_lines_that_may_be_similar_go_on():
+    draw = random.Random(6)
+    texts = ["same " + " ".join(f"w{draw.randrange(10 ** 6)}" for _ in range(draw.randrange(8, 12))) for _ in range(400)]
+    texts += ["x " * (i % 2) + "near " + " ".join(f"n{j}" for j in range(30)) for i in range(6)]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(len(texts))), "text": texts})
+    frequent = SimpleNamespace(value=(np.empty(0, np.uint64), np.empty(0, np.int64)))
+    dealt = pa.Table.from_batches(line_dedup._deal(frequent, 3)([batch])).sort_by("share")
+    found = pa.Table.from_batches(line_dedup._meet(dealt.to_batches(max_chunksize=2)))
+    sketches = pa.Table.from_batches(line_dedup._places([batch]))["sketch"].to_pylist()
+    assert set(found["sketch"].to_pylist()) == set(sketches[400:])
+
+
 def test_lines_of_repeated_ids_and_clashing_columns(spark):
     rows = [(1, "a b c", 1, 7), (1, "d e f", 2, 7), (2, "f e d", 3, 7), (2, "a b c\nnew", 4, 7), (None, "a b c", 5, 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, gone long, id long")
