@@ -41,21 +41,13 @@ def _lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return split.flatten(), owner, np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
-def _frequent_words(docs: DataFrame) -> tuple[tuple[np.ndarray, np.ndarray], int]:
-    """Hashes of the frequent words, and how unlikely each is, in sixteenths of a bit, from all texts; and the number of all words.
+def _frequent_words(counts: DataFrame) -> tuple[tuple[np.ndarray, np.ndarray], int]:
+    """Hashes of the frequent words, and how unlikely each is, in sixteenths of a bit; and the number of all words.
 
-    Each batch reports the words that have at least half that share in it; the order of words
-    only steers the work, so what falls short here and there does no harm.
+    ``counts`` has (set, n) rows of ``_often``; the order of words only steers the work, so what
+    falls short in some batches does no harm.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words, _ in word_chunks(batch.column("text")):
-                found, count = np.unique(words, return_counts=True)
-                often = count >= max(2, FREQUENT / 2 * len(words))
-                yield pa.RecordBatch.from_arrays([pa.array(np.r_[found[often], U64(0)].view(np.int64)),
-                                                  pa.array(np.r_[count[often], len(words)])], ["word", "count"])
-
-    counts = cut(docs.select("text").mapInArrow(run, "word long, count long").groupBy("word").agg(F.sum("count").alias("count")))
+    counts = cut(counts.groupBy(F.col("set").alias("word")).agg(F.sum("n").alias("count")))
     total = counts.where("word = 0").agg(F.sum("count")).first()[0] or 0
     rows = counts.where((F.col("word") != 0) & (F.col("count") >= FREQUENT * total)).toPandas().sort_values("word")
     words = rows["word"].to_numpy(dtype=np.int64).view(U64)
@@ -108,12 +100,24 @@ def _finer(words: np.ndarray, starts: np.ndarray, n: np.ndarray) -> np.ndarray:
     return np.where(n > SHORT, np.bitwise_xor.reduceat(bits, starts), U64(0)).view(np.int64)
 
 
+_PLACE = ["id", "line", "set", "sketch", "n", "fine"]
+
+
+def _often(words: np.ndarray) -> pa.RecordBatch:
+    """Rows without id that count words, as set and n: those with at least half the share of a frequent word here, and all as word 0."""
+    found, count = np.unique(words, return_counts=True)
+    often = count >= max(2, FREQUENT / 2 * len(words))
+    none = pa.nulls(int(often.sum()) + 1, pa.int64())
+    return pa.RecordBatch.from_arrays([none, none, pa.array(np.r_[found[often], U64(0)].view(np.int64)), none,
+                                       pa.array(np.r_[count[often], len(words)]), none], _PLACE)
+
+
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, line, set, sketch, n, fine) of every line that has words: its size and sketches."""
+    """(id, line, set, sketch, n, fine) of every line that has words: its size and sketches; and the rows of ``_often``."""
     for ids, numbers, words, starts in _sets(batches):
         n = np.diff(np.r_[starts, len(words)])
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, numbers, *_names(words, starts), n, _finer(words, starts, n))],
-                                         ["id", "line", "set", "sketch", "n", "fine"])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, numbers, *_names(words, starts), n, _finer(words, starts, n))], _PLACE)
+        yield _often(words)
 
 
 def _first(owner: np.ndarray, unlikely: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -147,13 +151,16 @@ def _signatures(frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Ite
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, known = frequent.value
+        # Of frequent words that begin with the same 20 bits, one counts as frequent.
+        index = np.zeros(1 << 20, dtype=np.int32)
+        index[often >> U64(44)] = np.arange(len(often))
         for _, _, words, starts in _sets(batches):
             sets, sketches = _names(words, starts)
             n = np.diff(np.r_[starts, len(words)])
             line = np.repeat(np.arange(len(n)), n)
             unlikely = np.full(len(words), _unlikely(FREQUENT))
             if len(often):
-                at = np.minimum(np.searchsorted(often, words), len(often) - 1)
+                at = index[words >> U64(44)]
                 unlikely = np.where(often[at] == words, known[at], unlikely)
             once = np.zeros(len(n), dtype=bool)
             once[np.unique(sets, return_index=True)[1]] = True
@@ -161,7 +168,9 @@ def _signatures(frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Ite
             own = once[line]
             next_too = (once & (5 * n // 4 >= 2 ** (band + 1)))[line]
             found, owner, few = zip(*(_in_band(words[some], line[some], unlikely[some], n, b) for some, b in ((own, band), (next_too, band + 1))))
-            short = np.isin(line, np.concatenate(few))
+            sparse = np.zeros(len(n), dtype=bool)
+            sparse[np.concatenate(few)] = True
+            short = sparse[line]
             alone = np.flatnonzero(short)[_first(line[short], unlikely[short], n - -(-4 * n // 5) + 1)]
             signature = np.concatenate([*found, mix(words[alone] + U64(1))])
             owner = np.concatenate([*owner, line[alone]])
@@ -226,7 +235,10 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         share = np.repeat(rows["share"].to_numpy(), pc.list_value_length(lists[0]).to_numpy())
         signature, name, *lines = (x.flatten().to_numpy() for x in lists)
         signature = (share << 32) | signature.view(np.uint32)
-        order = np.lexsort((name, signature))
+        order = np.argsort(signature)
+        same = signature[order[1:]] == signature[order[:-1]]
+        order = order[(np.r_[False, same] | np.r_[same, False])[:len(order)]]
+        order = order[np.lexsort((name[order], signature[order]))]
         signature, name, lines = signature[order], name[order], np.array([x[order] for x in lines], dtype=np.int64)
         new = np.r_[True, (signature[1:] != signature[:-1]) | (name[1:] != name[:-1]) | (lines[0, 1:] != lines[0, :-1])][:len(name)]
         signature, name, lines = signature[new], name[new], lines[:, new]
@@ -432,9 +444,10 @@ def match_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     as they are; so do rows without id, and null texts have no lines.
     """
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    frequent, total = _frequent_words(rows)
+    stored = cut_texts(rows.mapInArrow(_places, "id long, line long, set long, sketch long, n long, fine long"))
+    frequent, total = _frequent_words(stored.where("id is null"))
     frequent = docs.sparkSession.sparkContext.broadcast(frequent)
-    places = cut_texts(rows.mapInArrow(_places, "id long, line long, set long, sketch long, n long, fine long"))
+    places = stored.where("id is not null")
     firsts = cut_texts(places.groupBy("set", "sketch").agg(F.min(F.struct("id", "line", "n", "fine")).alias("first")))
 
     at = F.struct("first.id", _spot("first.line", "set").alias("spot"), "sketch")

@@ -157,7 +157,7 @@ def test_only_lines_that_may_be_similar_go_on():
     frequent = SimpleNamespace(value=(np.empty(0, np.uint64), np.empty(0, np.int64)))
     dealt = pa.Table.from_batches(line_dedup._deal(frequent, 3)([batch])).sort_by("share")
     found = pa.Table.from_batches(line_dedup._meet(dealt.to_batches(max_chunksize=2)))
-    sketches = pa.Table.from_batches(line_dedup._places([batch]))["sketch"].to_pylist()
+    sketches = pa.Table.from_batches(line_dedup._places([batch])).drop_null()["sketch"].to_pylist()
     assert set(found["sketch"].to_pylist()) == set(sketches[400:])
 
 
